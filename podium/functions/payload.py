@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_VARIANT_ARRAY = F.array().cast("array<variant>")
+
+def empty_variant_array() -> Column:
+    return F.array().cast("array<variant>")
 
 
 def _col(c: Column | str) -> Column:
@@ -58,7 +60,7 @@ def json_path_text(doc: Column, path: str) -> Column:
 
 def json_array_or_empty(doc: Column, path: str) -> Column:
     """The value at ``path`` as an array of variants when it is a JSON array, else ``[]``."""
-    return F.coalesce(F.try_variant_get(doc, path, "array<variant>"), EMPTY_VARIANT_ARRAY)
+    return F.coalesce(F.try_variant_get(doc, path, "array<variant>"), empty_variant_array())
 
 
 def strict_int(text: Column, kind: str, what: str) -> Column:

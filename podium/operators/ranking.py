@@ -25,18 +25,22 @@ from podium.session import shared_dir
 
 log = logging.getLogger(__name__)
 
-SCORE_ORDER = (F.col("score").desc(), F.col("points").desc(), F.col("bonus_items").desc())
+
+
+def score_order() -> list[Column]:
+    """Score, points and bonus items, all descending."""
+    return [F.col("score").desc(), F.col("points").desc(), F.col("bonus_items").desc()]
 PRIZE_COLUMNS = ("rank", "tokens", "usd")
 
 
 def cut_order() -> list[Column]:
     """Score, points, bonus items descending, then the id by code points, nulls first."""
-    return [*SCORE_ORDER, F.col("user_id").asc_nulls_first()]
+    return [*score_order(), F.col("user_id").asc_nulls_first()]
 
 
 def display_order_keys() -> list[Column]:
     """Score keys, then the name in root Unicode collation, then the id."""
-    return [*SCORE_ORDER, F.collate(F.col("username"), "UNICODE").asc_nulls_first(), F.col("user_id").asc_nulls_first()]
+    return [*score_order(), F.collate(F.col("username"), "UNICODE").asc_nulls_first(), F.col("user_id").asc_nulls_first()]
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

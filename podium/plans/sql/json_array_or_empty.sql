@@ -1,0 +1,9 @@
+-- json_array_or_empty: DuckDB over the contest tables registered as views under their names.
+WITH counted AS (
+  SELECT * FROM game_events
+  WHERE created_at >= TIMESTAMPTZ '2025-09-23 16:00:00+00' AND created_at < TIMESTAMPTZ '2025-09-29 16:00:00+00'
+    AND name IN ('ClaimQuestAction', 'UnlockQuestAction', 'SpendLootAction')
+)
+SELECT event_id, user_id,
+       CAST(CASE WHEN json_type(payload, '$.output') = 'ARRAY' THEN json_array_length(payload, '$.output') ELSE 0 END AS INTEGER) AS n_items
+FROM counted WHERE name = 'SpendLootAction'

@@ -1,0 +1,15 @@
+-- json_item_int: DuckDB over the contest tables registered as views under their names.
+WITH counted AS (
+  SELECT * FROM game_events
+  WHERE created_at >= TIMESTAMPTZ '2025-09-23 16:00:00+00' AND created_at < TIMESTAMPTZ '2025-09-29 16:00:00+00'
+    AND name IN ('ClaimQuestAction', 'UnlockQuestAction', 'SpendLootAction')
+),
+items AS (
+  SELECT c.event_id, c.user_id, t.i + 1 AS pos,
+         CAST(json_extract_string(json_extract(c.payload, '$.output[' || t.i || ']'), '$.rarity') AS INTEGER) AS rarity
+  FROM counted c,
+       range(0, CASE WHEN json_type(c.payload, '$.output') = 'ARRAY'
+                     THEN CAST(json_array_length(c.payload, '$.output') AS BIGINT) ELSE 0 END) AS t(i)
+  WHERE c.name = 'SpendLootAction'
+)
+SELECT event_id, CAST(pos AS INTEGER) AS pos, rarity FROM items

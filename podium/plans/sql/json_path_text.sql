@@ -1,0 +1,10 @@
+-- json_path_text: DuckDB over the contest tables registered as views under their names.
+WITH counted AS (
+  SELECT * FROM game_events
+  WHERE created_at >= TIMESTAMPTZ '2025-09-23 16:00:00+00' AND created_at < TIMESTAMPTZ '2025-09-29 16:00:00+00'
+    AND name IN ('ClaimQuestAction', 'UnlockQuestAction', 'SpendLootAction')
+)
+SELECT event_id,
+       json_extract_string(payload, '$.output.points.amount') AS direct,
+       json_extract_string(payload, '$.output.rewards.points.amount') AS nested
+FROM counted WHERE name IN ('ClaimQuestAction', 'UnlockQuestAction')

@@ -1,0 +1,15 @@
+-- route_event_types: DuckDB over the contest tables registered as views under their names.
+WITH counted AS (
+  SELECT * FROM game_events
+  WHERE created_at >= TIMESTAMPTZ '2025-09-23 16:00:00+00' AND created_at < TIMESTAMPTZ '2025-09-29 16:00:00+00'
+    AND name IN ('ClaimQuestAction', 'UnlockQuestAction', 'SpendLootAction')
+)
+SELECT event_id, user_id,
+       CASE WHEN name IN ('ClaimQuestAction', 'UnlockQuestAction') THEN 'reward' ELSE 'draw' END AS metric,
+       CASE WHEN name IN ('ClaimQuestAction', 'UnlockQuestAction') THEN COALESCE(CAST(NULLIF(json_extract_string(payload, '$.output.points.amount'), '') AS BIGINT), 0) + COALESCE(CAST(NULLIF(json_extract_string(payload, '$.output.rewards.points.amount'), '') AS BIGINT), 0) END AS points,
+       CASE WHEN name = 'SpendLootAction' THEN
+         CASE WHEN json_type(payload, '$.output') = 'ARRAY'
+              THEN CAST(len(list_filter(json_extract(payload, '$.output[*]'),
+                                        lambda x: CAST(json_extract_string(x, '$.rarity') AS INTEGER) = 2)) AS BIGINT)
+              ELSE 0 END END AS bonus_items
+FROM counted

@@ -1,0 +1,15 @@
+-- sum_points: DuckDB over the contest tables registered as views under their names.
+WITH counted AS (
+  SELECT * FROM game_events
+  WHERE created_at >= TIMESTAMPTZ '2025-09-23 16:00:00+00' AND created_at < TIMESTAMPTZ '2025-09-29 16:00:00+00'
+    AND name IN ('ClaimQuestAction', 'UnlockQuestAction', 'SpendLootAction')
+),
+points AS (
+  SELECT user_id,
+         CAST(SUM(CAST(COALESCE(CAST(NULLIF(json_extract_string(payload, '$.output.points.amount'), '') AS BIGINT), 0) AS DECIMAL(20, 0))
+                + CAST(COALESCE(CAST(NULLIF(json_extract_string(payload, '$.output.rewards.points.amount'), '') AS BIGINT), 0) AS DECIMAL(20, 0))) AS DECIMAL(29, 0)) AS points
+  FROM counted
+  WHERE name IN ('ClaimQuestAction', 'UnlockQuestAction')
+  GROUP BY user_id
+)
+SELECT user_id, points FROM points
