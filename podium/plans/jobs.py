@@ -28,7 +28,7 @@ from podium.functions.payload import (
 from podium.functions.text import age_label as age_label_expr
 from podium.functions.text import escape_html as escape_html_expr
 from podium.functions.text import utc_instant
-from podium.operators import audit, eligibility, ranking, scoring
+from podium.operators import audit, eligibility, ranking, risk, scoring
 from podium.plans import contest
 from podium.rules import DEFAULT_RULES, UTC
 from podium.session import configure, new_run_dir
@@ -661,3 +661,11 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heaviest_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.heaviest_players(_tables(spark, tables_dir).game_events, RULES)
+
+
+def ban_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every unbanned player's ban risk with a model learned from the ban list."""
+    t = _tables(spark, tables_dir)
+    scored, auc = risk.ban_risk(t.game_events, _banned(t), RULES)
+    log.info("ban risk model: held-out AUC %.3f", auc)
+    return scored.withColumn("held_out_auc", F.lit(auc))
