@@ -39,8 +39,12 @@ COUNT_KEYS = ("hour", "name")
 def event_stream(
     spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The event log as a stream of the Parquet files landing in ``folder``, oldest first."""
-    reader = spark.readStream.schema(GAME_EVENTS_SCHEMA).option("pathGlobFilter", file_pattern)
+    """The event log as a stream of the Parquet files landing in ``folder`` or below it, oldest first."""
+    reader = (
+        spark.readStream.schema(GAME_EVENTS_SCHEMA)
+        .option("pathGlobFilter", file_pattern)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
