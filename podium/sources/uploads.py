@@ -44,14 +44,29 @@ def unquote(field: Column) -> Column:
     return F.array_join(F.transform(parts, unwrap_part), "")
 
 
+def _ends_inside_quotes(record: Column) -> Column:
+    # Every quote either toggles the quoted state or pairs with the next one, so a
+    # record ends inside an open quote exactly when it holds an odd number of them.
+    quotes = F.length(record) - F.length(F.replace(record, F.lit('"'), F.lit("")))
+    return quotes % 2 == 1
+
+
+def _extract_fields(record: Column, delimiter: str) -> Column:
+    fields = F.regexp_extract_all(record, F.lit(_field_pattern(delimiter)), 0)
+    # An open quote runs to the end of the record; a delimiter it swallowed last
+    # must not start one more, empty field.
+    spurious = _ends_inside_quotes(record) & record.endswith(delimiter)
+    return F.when(spurious, F.slice(fields, 1, F.size(fields) - 1)).otherwise(fields)
+
+
 def split_fields(record: Column, delimiter: Column | str) -> Column:
     """The unquoted fields of one record, split at delimiters outside quotes."""
     if isinstance(delimiter, str):
-        raw = F.regexp_extract_all(record, F.lit(_field_pattern(delimiter)), 0)
+        raw = _extract_fields(record, delimiter)
     else:
-        raw = F.when(delimiter == ",", F.regexp_extract_all(record, F.lit(_field_pattern(",")), 0))
+        raw = F.when(delimiter == ",", _extract_fields(record, ","))
         for d in DELIMITERS[1:]:
-            raw = raw.when(delimiter == d, F.regexp_extract_all(record, F.lit(_field_pattern(d)), 0))
+            raw = raw.when(delimiter == d, _extract_fields(record, d))
     return F.transform(raw, unquote)
 
 

@@ -90,11 +90,16 @@ def test_quotes_newlines_and_blank_records(spark):
     assert rows == [["name", "score"], ['Fox "the" Quick, II', "12"], ["two\nlines", "3"], ["", ""]]
 
 
+@pytest.mark.parametrize("content", ['",', 'a,",', '"a;b";', 'x\t"\t'])
+def test_open_quote_swallowing_a_delimiter(spark, content):
+    assert spark_delimited(spark, content) == brute_delimited(content)
+
+
 def test_empty_content_gives_no_rows(spark):
     assert spark_delimited(spark, "  \r\n ") == (None, [])
 
 
-@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=150, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.text(alphabet='ab ,;\t"\n\r', min_size=1, max_size=30))
 def test_matches_brute_force(spark, content):
     assert spark_delimited(spark, content) == brute_delimited(content)
