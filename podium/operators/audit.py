@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from podium.functions.payload import json_path_text, payload_is_valid
 from podium.operators.scoring import filter_event_types, filter_time_window
 from podium.rules import ContestRules
+from podium.session import spread_small_input
 
 
 def invalid_payloads(events: DataFrame, rules: ContestRules) -> DataFrame:
@@ -18,7 +19,7 @@ def invalid_payloads(events: DataFrame, rules: ContestRules) -> DataFrame:
     ``bad_rarity`` for a draw item whose rarity is present, not null and not an
     integer. Nothing here raises, so the whole log can be screened in one pass.
     """
-    scoring = filter_event_types(events, rules.scoring_types)
+    scoring = spread_small_input(filter_event_types(events, rules.scoring_types))
     doc = F.try_parse_json(F.col("payload"))
     scoring = scoring.select("event_id", "user_id", "name", payload_is_valid("payload").alias("valid"), doc.alias("doc"))
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.rules import ContestRules
+from podium.session import spread_small_input
 
 FEATURES = (
     "log_events",
@@ -54,7 +55,7 @@ def player_features(events: DataFrame, rules: ContestRules) -> DataFrame:
     points = F.lit(0).cast("double")
     for path in rules.amount_paths:
         points = points + F.coalesce(F.try_variant_get(doc, path, "string").try_cast("double"), F.lit(0.0))
-    rows = events.where(F.col("user_id").isNotNull()).select(
+    rows = spread_small_input(events.where(F.col("user_id").isNotNull())).select(
         "user_id",
         "platform",
         F.date_trunc("hour", "created_at").alias("hour"),

@@ -26,6 +26,7 @@ from podium.functions.payload import (
     parse_payload,
 )
 from podium.rules import ContestRules
+from podium.session import spread_small_input
 
 RAW_SCORE_COLUMNS = ("user_id", "score", "points", "bonus_items")
 POINTS_TYPE = "decimal(29,0)"
@@ -58,7 +59,7 @@ def _is_draw(rules: ContestRules) -> Column:
 
 def with_parsed_payload(events: DataFrame) -> DataFrame:
     """Adds ``doc``, the payload parsed once, so later expressions share one parse."""
-    return events.withColumn("doc", parse_payload("payload"))
+    return spread_small_input(events).withColumn("doc", parse_payload("payload"))
 
 
 def score_event_rows(events: DataFrame, rules: ContestRules) -> DataFrame:

@@ -31,7 +31,7 @@ from podium.functions.text import utc_instant
 from podium.operators import audit, eligibility, ranking, risk, scoring
 from podium.plans import contest
 from podium.rules import DEFAULT_RULES, UTC
-from podium.session import configure, new_run_dir
+from podium.session import configure, new_run_dir, spread_small_input
 from podium.sources import sinks, uploads
 from podium.sources.tables import ContestTables
 
@@ -125,7 +125,7 @@ def route_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = _tables(spark, tables_dir).game_events
+    events = spread_small_input(_tables(spark, tables_dir).game_events)
     doc = F.try_parse_json("payload")
     output = json_member(doc, "$.output")
     return events.select(

@@ -6,7 +6,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every contest job needs: one UTC timeline, casts that fail instead of
 # returning null, and JSON objects whose repeated keys keep the last value.
@@ -33,6 +33,21 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads rows over the cluster when the input has fewer partitions than cores.
+
+    A table stored as one file with one row group scans as a single task, which
+    would leave the per-row JSON work to one core. Large inputs already have many
+    splits and are returned unchanged; so are streams, whose batches Spark sizes.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
