@@ -192,3 +192,28 @@ def prize_pool_totals(prizes: DataFrame, report: DataFrame, rules: ContestRules)
         F.coalesce(F.sum("a_usd").cast(EXACT), zero).alias("awarded_usd"),
         F.count_if(F.col("off_rate")).cast("bigint").alias("off_rate_ranks"),
     )
+
+
+def prize_schedule_issues(prize_rows: DataFrame, rules: ContestRules, line_column: str = "line_no") -> DataFrame:
+    """Schedule lines that do not pay as written, one row per line and issue.
+
+    ``blank``: every field empty. ``bad_rank``: the place is not a whole number
+    from 1 up, so the line is skipped. ``repeated_rank``: a later line has the
+    same rank and replaces this one. ``past_paid_ranks``: the rank is listed but
+    never paid. ``off_rate``: USD differs from tokens times the USD rate.
+    """
+    place, tokens, usd = clean_number("place"), clean_number("tokens"), clean_number("usd")
+    whole = (place >= 1) & (place == F.floor(place)) & (place <= F.lit(2**31 - 1))
+    blank = F.coalesce(
+        F.concat_ws("", "place", "tokens", "usd").rlike(r"(?U)^[\s,]*$"), F.lit(True)
+    )
+    last_line = F.max(F.when(whole, F.col(line_column))).over(Window.partitionBy(F.when(whole, place)))
+    issues = F.array_compact(F.array(
+        F.when(blank, F.lit("blank")),
+        F.when(~blank & ~whole, F.lit("bad_rank")),
+        F.when(whole & (F.col(line_column) < last_line), F.lit("repeated_rank")),
+        F.when(whole & (place > rules.paid_ranks), F.lit("past_paid_ranks")),
+        F.when(~blank & (usd != tokens * F.lit(rules.usd_rate)), F.lit("off_rate")),
+    ))
+    flagged = prize_rows.select(F.col(line_column).alias("line_no"), "place", "tokens", "usd", issues.alias("issues"))
+    return flagged.select("line_no", "place", "tokens", "usd", F.explode("issues").alias("issue"))

@@ -380,6 +380,10 @@ def read_prize_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _prizes(_tables(spark, tables_dir))
 
 
+def prize_schedule_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.prize_schedule_issues(_tables(spark, tables_dir).prize_schedule, RULES)
+
+
 def attach_prizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(_tables(spark, tables_dir)).select("rank", "user_id", "tokens", "usd")
 
