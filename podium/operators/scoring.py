@@ -26,7 +26,7 @@ from podium.functions.payload import (
     parse_payload,
 )
 from podium.rules import ContestRules
-from podium.session import spread_small_input
+from podium.session import shared_dir, spread_small_input
 
 RAW_SCORE_COLUMNS = ("user_id", "score", "points", "bonus_items")
 POINTS_TYPE = "decimal(29,0)"
@@ -62,11 +62,12 @@ def with_parsed_payload(events: DataFrame) -> DataFrame:
     return spread_small_input(events).withColumn("doc", parse_payload("payload"))
 
 
-def score_event_rows(events: DataFrame, rules: ContestRules) -> DataFrame:
+def score_event_rows(events: DataFrame, rules: ContestRules, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per counted event: its metric, its points or its items, each read only for its own type.
 
     A reward payload is never read as a draw, nor the reverse, so a bad rarity in a
-    reward event or a bad amount in a draw is not an error.
+    reward event or a bad amount in a draw is not an error. ``keep`` names input
+    columns to carry along.
     """
     doc = F.col("doc")
     items = json_array_or_empty(doc, rules.items_path)
@@ -75,6 +76,7 @@ def score_event_rows(events: DataFrame, rules: ContestRules) -> DataFrame:
         .select(
             "event_id",
             "user_id",
+            *keep,
             _is_reward(rules).alias("is_reward"),
             F.when(_is_reward(rules), event_points(doc, rules.amount_paths)).alias("points"),
             F.when(_is_draw(rules), F.size(items)).alias("n_items"),
@@ -102,6 +104,36 @@ def boosted_score(df: DataFrame, rules: ContestRules) -> DataFrame:
     return df.withColumn("score", (F.col("points").cast(POINTS_TYPE) * factor).cast(SCORE_TYPE))
 
 
+def null_side() -> Column:
+    # Second grouping key, set only for null ids, keeps their two metrics apart.
+    return F.when(F.col("user_id").isNull(), ~F.col("is_reward")).alias("null_side")
+
+
+def metric_sums(prefix: str = "", only: Column | None = None) -> list[Column]:
+    """Per-player sums and presence flags, optionally over the rows where ``only`` holds."""
+
+    def part(c: Column) -> Column:
+        return c if only is None else F.when(only, c)
+
+    return [
+        F.sum(part(F.col("points"))).alias(f"{prefix}points_sum"),
+        F.sum(part(F.col("bonus"))).alias(f"{prefix}bonus_sum"),
+        F.max(part(F.col("is_reward"))).alias(f"{prefix}has_reward"),
+        F.max(part(F.col("n_items") > 0)).alias(f"{prefix}has_items"),
+    ]
+
+
+def scores_from_sums(sums: DataFrame, rules: ContestRules, prefix: str = "") -> DataFrame:
+    """Raw score rows from per-player sums: players with a reward or a non-empty draw."""
+    present = F.coalesce(F.col(f"{prefix}has_reward"), F.lit(False)) | F.coalesce(F.col(f"{prefix}has_items"), F.lit(False))
+    kept = sums.where(present).select(
+        "user_id",
+        F.coalesce(F.col(f"{prefix}points_sum"), F.lit(0)).cast(POINTS_TYPE).alias("points"),
+        F.coalesce(F.col(f"{prefix}bonus_sum"), F.lit(0)).cast("bigint").alias("bonus_items"),
+    )
+    return boosted_score(kept, rules).select(*RAW_SCORE_COLUMNS)
+
+
 def raw_scores(events: DataFrame, rules: ContestRules) -> DataFrame:
     """Every participant's score over the window, before eligibility or bans.
 
@@ -109,25 +141,22 @@ def raw_scores(events: DataFrame, rules: ContestRules) -> DataFrame:
     empty. Rows with a null id do not merge: null-id rewards and null-id draws give
     separate rows, as an outer join on the id would.
     """
-    rows = score_event_rows(events, rules)
-    # Second grouping key, set only for null ids, keeps their two metrics apart.
-    null_side = F.when(F.col("user_id").isNull(), ~F.col("is_reward")).alias("null_side")
-    grouped = (
-        rows.groupBy("user_id", null_side)
-        .agg(
-            F.sum("points").alias("points_sum"),
-            F.sum("bonus").alias("bonus_sum"),
-            F.max("is_reward").alias("has_reward"),
-            F.max(F.col("n_items") > 0).alias("has_items"),
-        )
-        .where(F.col("has_reward") | F.coalesce(F.col("has_items"), F.lit(False)))
-        .select(
-            "user_id",
-            F.coalesce(F.col("points_sum"), F.lit(0)).cast(POINTS_TYPE).alias("points"),
-            F.coalesce(F.col("bonus_sum"), F.lit(0)).cast("bigint").alias("bonus_items"),
-        )
-    )
-    return boosted_score(grouped, rules).select(*RAW_SCORE_COLUMNS)
+    sums = score_event_rows(events, rules).groupBy("user_id", null_side()).agg(*metric_sums())
+    return scores_from_sums(sums, rules)
+
+
+def raw_scores_before_and_after(events: DataFrame, rules: ContestRules, received_before) -> tuple[DataFrame, DataFrame]:
+    """Scores counting only rows received before a time, and scores over all rows.
+
+    Both come from one scan and one aggregation: the early sums are conditional
+    sums beside the full ones. The sums are written once to the checkpoint folder,
+    so both results read that copy instead of scanning the log again.
+    """
+    rows = score_event_rows(events, rules, keep=("received_at",))
+    early = F.col("received_at") < F.lit(received_before)
+    shared_dir(events.sparkSession)
+    sums = rows.groupBy("user_id", null_side()).agg(*metric_sums(), *metric_sums("early_", early)).checkpoint(eager=True)
+    return scores_from_sums(sums, rules, "early_"), scores_from_sums(sums, rules)
 
 
 def explode_items(events: DataFrame, rules: ContestRules) -> DataFrame:

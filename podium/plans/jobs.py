@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.numbers import clean_number, decimal_or_zero, format_number_text, format_usd_text
 from podium.functions.payload import (
+    event_points,
     json_array_or_empty,
     json_item_int,
     json_member,
@@ -155,8 +156,6 @@ def strict_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from podium.functions.payload import event_points
-
     rewards = _counted_rewards(_tables(spark, tables_dir))
     return rewards.select("event_id", "user_id", event_points(F.col("doc"), RULES.amount_paths).alias("points"))
 
@@ -213,9 +212,7 @@ def raw_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     pub = sinks.Publication(spark, new_run_dir(spark, "raw_scores"))
     version = pub.new_version()
-    typed = pub.folder(version, "scores.parquet")
-    _raw(t).write.mode("errorifexists").parquet(typed)
-    scores = spark.read.parquet(typed)
+    scores = _materialize(_raw(t), pub.folder(version, "scores.parquet"))
     write_raw_export(scores, pub.folder(version, "raw_scores"))
     pub.commit(version)
     return scores
@@ -342,12 +339,14 @@ def contest_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_leaderboard(t: ContestTables, scores: DataFrame, job: str) -> DataFrame:
+    """Writes the scores once, then the leaderboard and its export, logs the counts and commits."""
     spark = t.spark
     pub = sinks.Publication(spark, new_run_dir(spark, job))
     version = pub.new_version()
-    typed = pub.folder(version, "leaderboard.parquet")
-    contest.leaderboard_from_scores(scores, _eligible(t), _banned(t), RULES).write.mode("errorifexists").parquet(typed)
-    board = spark.read.parquet(typed)
+    scores = _materialize(scores, pub.folder(version, "_work/raw_scores.parquet"))
+    board = _materialize(
+        contest.leaderboard_from_scores(scores, _eligible(t), _banned(t), RULES), pub.folder(version, "leaderboard.parquet")
+    )
     write_leaderboard_export(board, pub.folder(version, "leaderboard"))
     funnel = eligibility.exclusion_funnel(eligibility.exclusion_reasons(scores, _eligible(t), _banned(t))).first()
     log.info("leaderboard %s: kept=%s ineligible=%s blocked=%s of %s", job, funnel["kept"], funnel["ineligible"],
@@ -356,6 +355,12 @@ def publish_leaderboard(t: ContestTables, scores: DataFrame, job: str) -> DataFr
     return board
 
 
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to a new Parquet folder and reads it back, cutting its lineage."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def empty_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     rules = RULES.with_window(*EMPTY_WINDOW)
@@ -412,10 +417,11 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contest_stage_counts(t, _raw(t))
 
 
-def contest_stage_counts(t: ContestTables, scores: DataFrame) -> DataFrame:
+def contest_stage_counts(t: ContestTables, scores: DataFrame, board: DataFrame | None = None) -> DataFrame:
     """Row counts of each stage of a contest run, one row per stage."""
     eligible_ids = eligibility.keep_eligible(scores.where(F.col("user_id").isNotNull()), _eligible(t)).select("user_id").distinct()
-    board = contest.leaderboard_from_scores(scores, _eligible(t), _banned(t), RULES)
+    if board is None:
+        board = contest.leaderboard_from_scores(scores, _eligible(t), _banned(t), RULES)
     report = contest.payout_report(board, _prizes(t), RULES)
     stages = [
         ("raw_rows", scores),
@@ -483,9 +489,7 @@ def formatted_payout_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     pub = sinks.Publication(spark, new_run_dir(spark, "formatted_payout_export"))
     version = pub.new_version()
-    typed = pub.folder(version, "report.parquet")
-    formatted_report(_report(t)).write.mode("errorifexists").parquet(typed)
-    rows = spark.read.parquet(typed)
+    rows = _materialize(formatted_report(_report(t)), pub.folder(version, "report.parquet"))
     sinks.write_csv(rows, pub.folder(version, "report"), single_file=True, order=[F.col("rank")])
     pub.commit(version)
     return rows
@@ -596,17 +600,14 @@ def run_contest(t: ContestTables, pub: sinks.Publication) -> DataFrame:
     becomes visible only at the commit, so a failed run publishes nothing and a
     rerun after a stop publishes a complete new pair.
     """
-    spark = t.spark
     version = pub.new_version()
-    typed = pub.folder(version, "_work/raw_scores.parquet")
-    _raw(t).write.mode("errorifexists").parquet(typed)
-    scores = spark.read.parquet(typed)
+    scores = _materialize(_raw(t), pub.folder(version, "_work/raw_scores.parquet"))
     write_raw_export(scores, pub.folder(version, "raw_scores"))
-    board_path = pub.folder(version, "_work/leaderboard.parquet")
-    contest.leaderboard_from_scores(scores, _eligible(t), _banned(t), RULES).write.mode("errorifexists").parquet(board_path)
-    board = spark.read.parquet(board_path)
+    board = _materialize(
+        contest.leaderboard_from_scores(scores, _eligible(t), _banned(t), RULES), pub.folder(version, "_work/leaderboard.parquet")
+    )
     write_leaderboard_export(board, pub.folder(version, "leaderboard"))
-    counts = {r["stage"]: r["row_count"] for r in contest_stage_counts(t, scores).collect()}
+    counts = {r["stage"]: r["row_count"] for r in contest_stage_counts(t, scores, board).collect()}
     log.info("contest run %s stage counts: %s", version, counts)
     pub.commit(version, **counts)
     return board
@@ -614,8 +615,8 @@ def run_contest(t: ContestTables, pub: sinks.Publication) -> DataFrame:
 
 def late_event_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    before = _board(t, scoring.raw_scores(t.game_events.where(F.col("received_at") < F.lit(AS_OF)), RULES))
-    after = _board(t)
+    early, full = scoring.raw_scores_before_and_after(t.game_events, RULES, AS_OF)
+    before, after = _board(t, early), _board(t, full)
     b, a = before.alias("b"), after.alias("a")
     return b.join(a, F.col("b.user_id") == F.col("a.user_id"), "full").select(
         F.coalesce(F.col("b.user_id"), F.col("a.user_id")).alias("user_id"),

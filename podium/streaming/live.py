@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from podium.operators import eligibility
 from podium.operators.audit import event_counts_by_hour
-from podium.operators.scoring import POINTS_TYPE, RAW_SCORE_COLUMNS, boosted_score, score_event_rows
+from podium.operators.scoring import metric_sums, null_side, score_event_rows, scores_from_sums
 from podium.plans import contest
 from podium.rules import DEFAULT_RULES, ContestRules
 from podium.session import configure, new_run_dir
@@ -52,24 +52,12 @@ def event_stream(
 
 def player_metrics(events: DataFrame, rules: ContestRules) -> DataFrame:
     """Running per-player sums and flags; the same grouping as the batch raw scores."""
-    rows = score_event_rows(events, rules)
-    null_side = F.when(F.col("user_id").isNull(), ~F.col("is_reward")).alias("null_side")
-    return rows.groupBy("user_id", null_side).agg(
-        F.sum("points").alias("points_sum"),
-        F.sum("bonus").alias("bonus_sum"),
-        F.max("is_reward").alias("has_reward"),
-        F.max(F.col("n_items") > 0).alias("has_items"),
-    )
+    return score_event_rows(events, rules).groupBy("user_id", null_side()).agg(*metric_sums())
 
 
 def scores_from_metrics(metrics: DataFrame, rules: ContestRules) -> DataFrame:
     """Raw score rows from the per-player metrics table."""
-    kept = metrics.where(F.col("has_reward") | F.coalesce(F.col("has_items"), F.lit(False))).select(
-        "user_id",
-        F.coalesce(F.col("points_sum"), F.lit(0)).cast(POINTS_TYPE).alias("points"),
-        F.coalesce(F.col("bonus_sum"), F.lit(0)).cast("bigint").alias("bonus_items"),
-    )
-    return boosted_score(kept, rules).select(*RAW_SCORE_COLUMNS)
+    return scores_from_sums(metrics, rules)
 
 
 def _version_for(batch_id: int) -> str:

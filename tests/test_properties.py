@@ -104,3 +104,11 @@ def test_positions_never_move_rows_into_one_partition(spark, t):
     # The only single-partition step carries one count per partition, not rows.
     assert len(single) == 1
     assert "HashAggregate(keys=[_part" in plan[single[0] + 1]
+
+
+def test_rank_changes_read_the_log_once(spark, sf_small):
+    from podium.plans import jobs
+
+    plan = _plan(jobs.late_event_rank_changes(spark, sf_small))
+    # Both sides read the shared sums written by one scoring pass.
+    assert "payload" not in plan
