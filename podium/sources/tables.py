@@ -8,11 +8,15 @@ operator is a plain projection or predicate on these columns.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+log = logging.getLogger(__name__)
 
 GAME_EVENTS_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -87,12 +91,33 @@ def scan_uploads(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, UPLOAD_FILES_SCHEMA)
 
 
+def read_optional(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:
+    """A table that may be absent: a missing path reads as no rows, with a warning.
+
+    With ``strict`` a missing table raises instead.
+    """
+    try:
+        df = read_table(spark, path, schema)
+        df.schema  # resolves the path now, so a missing table surfaces here
+        return df
+    except AnalysisException as exc:
+        if strict or "PATH_NOT_FOUND" not in str(exc):
+            raise
+        log.warning("table %s not found, reading it as empty", path)
+        return spark.createDataFrame([], schema)
+
+
 @dataclass(frozen=True)
 class ContestTables:
-    """The five contest tables stored as ``<name>.parquet`` under one folder."""
+    """The five contest tables stored as ``<name>.parquet`` under one folder.
+
+    A missing ban list or prize schedule reads as empty (nobody banned, nothing
+    paid) unless ``strict`` is set; the event log and accounts are required.
+    """
 
     spark: SparkSession
     folder: str
+    strict: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
@@ -107,11 +132,11 @@ class ContestTables:
 
     @cached_property
     def banned_ids(self) -> DataFrame:
-        return scan_banned_ids(self.spark, self.path("banned_ids"))
+        return read_optional(self.spark, self.path("banned_ids"), BANNED_IDS_SCHEMA, self.strict)
 
     @cached_property
     def prize_schedule(self) -> DataFrame:
-        return scan_prize_rows(self.spark, self.path("prize_schedule"))
+        return read_optional(self.spark, self.path("prize_schedule"), PRIZE_SCHEDULE_SCHEMA, self.strict)
 
     @cached_property
     def upload_files(self) -> DataFrame:

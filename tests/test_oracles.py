@@ -23,3 +23,14 @@ def test_matches_duckdb(spark, sf_small, name):
     rows = job_for(name)(spark, sf_small).collect()
     extra, missing, n_spark, n_duck = diff(rows, oracle_rows(sf_small, name))
     assert not extra and not missing, f"{name}: spark {n_spark} rows, duckdb {n_duck}; only spark {extra}; only duckdb {missing}"
+
+
+@pytest.mark.parametrize("name", [n for n in NAMES if not n.startswith("live_")])
+def test_matches_duckdb_on_odd_rows(spark, data_dir, name):
+    # A copy of the tables with extra nulls, repeated rows and repeated keys, when it is present.
+    odd = data_dir / "odd"
+    if not odd.is_dir():
+        pytest.skip("no odd-rows tables beside the scale factors")
+    rows = job_for(name)(spark, str(odd)).collect()
+    extra, missing, n_spark, n_duck = diff(rows, oracle_rows(str(odd), name))
+    assert not extra and not missing, f"{name}: spark {n_spark} rows, duckdb {n_duck}; only spark {extra}; only duckdb {missing}"

@@ -98,3 +98,19 @@ def test_rules_reject_bad_parameters():
         replace(DEFAULT_RULES, top_n=-1)
     with pytest.raises(ValueError):
         replace(DEFAULT_RULES, draw_types=DEFAULT_RULES.reward_types)
+
+
+def test_missing_ban_list_and_schedule_read_as_empty(spark, sf_small, scratch):
+    import shutil
+
+    import pytest
+    from pyspark.sql.utils import AnalysisException
+
+    folder = scratch / "tables"
+    folder.mkdir()
+    for name in ("game_events", "accounts"):
+        shutil.copy(f"{sf_small}/{name}.parquet", folder / f"{name}.parquet")
+    t = ContestTables(spark, str(folder))
+    assert t.banned_ids.count() == 0 and t.prize_schedule.count() == 0
+    with pytest.raises(AnalysisException):
+        ContestTables(spark, str(folder), strict=True).banned_ids
