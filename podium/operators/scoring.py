@@ -213,3 +213,39 @@ def raw_scores_by_metric(events: DataFrame, rules: ContestRules) -> DataFrame:
     """The same rows as ``raw_scores``, computed one metric at a time and joined."""
     merged = merge_metrics(sum_points(events, rules), count_bonus_items(explode_items(events, rules), rules))
     return boosted_score(fill_missing_metrics(merged), rules).select(*RAW_SCORE_COLUMNS)
+
+
+def contest_days(rules: ContestRules) -> int:
+    """Number of contest days: whole or partial 24-hour periods from the window start."""
+    seconds = (rules.end - rules.start).total_seconds()
+    return int(-(-seconds // 86400))
+
+
+def raw_scores_by_day(events: DataFrame, rules: ContestRules) -> DataFrame:
+    """Each player's raw score at the end of every contest day, counting events up to then.
+
+    Day ``d`` covers ``start + (d - 1) days`` up to ``start + d days``. All days come
+    from one aggregation of conditional sums, so the log is scanned and shuffled once;
+    a player has a row for a day once a reward or a non-empty draw has been counted.
+    """
+    rows = score_event_rows(events, rules, keep=("created_at",))
+    start_micros = int(rules.start.timestamp()) * 1_000_000
+    day = (F.floor((F.unix_micros("created_at") - F.lit(start_micros)) / F.lit(86_400_000_000)) + 1).cast("int")
+    rows = rows.withColumn("_day", day)
+    days = range(1, contest_days(rules) + 1)
+    sums = rows.groupBy("user_id", null_side()).agg(
+        *(agg for d in days for agg in metric_sums(f"d{d}_", F.col("_day") <= d))
+    )
+    fields = ("points_sum", "bonus_sum", "has_reward", "has_items")
+    per_day = F.explode(F.array(*(
+        F.struct(F.lit(d).alias("day"), *(F.col(f"d{d}_{f}").alias(f) for f in fields)) for d in days
+    ))).alias("d")
+    stacked = sums.select("user_id", per_day).select("user_id", "d.*")
+    present = F.coalesce(F.col("has_reward"), F.lit(False)) | F.coalesce(F.col("has_items"), F.lit(False))
+    kept = stacked.where(present).select(
+        "day",
+        "user_id",
+        F.coalesce(F.col("points_sum"), F.lit(0)).cast(POINTS_TYPE).alias("points"),
+        F.coalesce(F.col("bonus_sum"), F.lit(0)).cast("bigint").alias("bonus_items"),
+    )
+    return boosted_score(kept, rules).select("day", *RAW_SCORE_COLUMNS)

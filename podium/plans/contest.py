@@ -7,12 +7,12 @@ account source) and Spark plans the whole chain at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.eligibility import distinct_ids, drop_blocked, eligible_accounts, exclusion_reasons
-from podium.operators.ranking import assign_rank, attach_prizes, display_order, top_n
-from podium.operators.scoring import RAW_SCORE_COLUMNS, raw_scores
+from podium.operators.ranking import assign_rank, attach_prizes, cut_order, display_order, top_n
+from podium.operators.scoring import RAW_SCORE_COLUMNS, raw_scores, raw_scores_by_day
 from podium.rules import ContestRules
 
 LEADERBOARD_COLUMNS = ("position", "username", "score", "points", "bonus_items", "user_id")
@@ -80,3 +80,24 @@ def custom_scoring(
     """
     board = leaderboard_from_scores(scores, eligible, banned, rules)
     return payout_report(board, prizes, rules)
+
+
+DAILY_COLUMNS = ("day", "position", "user_id", "username", "score", "points", "bonus_items")
+
+
+def daily_standings(events: DataFrame, accounts: DataFrame, banned_ids: DataFrame, rules: ContestRules) -> DataFrame:
+    """The published leaderboard as it stood at the end of each contest day.
+
+    Same rules as the leaderboard: eligible and unbanned players, cut by score
+    with the id as final tie-break, the first ``top_n`` per day. The per-day cut
+    is a row-number filter, which Spark plans as a partial top-k in every task
+    before the shuffle by day, so no day's full player list meets in one task.
+    """
+    spark = events.sparkSession
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(key, "1000")) < rules.top_n:
+        spark.conf.set(key, str(rules.top_n))  # lets the planner keep the partial top-k per task
+    scores = raw_scores_by_day(events, rules)
+    kept = drop_blocked(scores.join(eligible_accounts(accounts, rules), "user_id", "inner"), distinct_ids(banned_ids))
+    position = F.row_number().over(Window.partitionBy("day").orderBy(*cut_order()))
+    return kept.withColumn("position", position).where(F.col("position") <= rules.top_n).select(*DAILY_COLUMNS)

@@ -361,6 +361,11 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def daily_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return contest.daily_standings(t.game_events, t.accounts, t.banned_ids, RULES)
+
+
 def empty_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     rules = RULES.with_window(*EMPTY_WINDOW)

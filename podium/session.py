@@ -25,11 +25,19 @@ ADAPTIVE_CONF = {
 }
 
 
+# Per-group cuts up to this many rows (such as a top-N per contest day) are
+# planned with a partial limit in every task before the shuffle.
+WINDOW_GROUP_LIMIT = 10_000
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the contest jobs depend on to a running session."""
     for key, value in {**REQUIRED_CONF, **ADAPTIVE_CONF}.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(key, "1000")) < WINDOW_GROUP_LIMIT:
+        spark.conf.set(key, str(WINDOW_GROUP_LIMIT))
     return spark
 
 

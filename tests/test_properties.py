@@ -112,3 +112,16 @@ def test_rank_changes_read_the_log_once(spark, sf_small):
     plan = _plan(jobs.late_event_rank_changes(spark, sf_small))
     # Both sides read the shared sums written by one scoring pass.
     assert "payload" not in plan
+
+
+def test_last_day_standings_equal_the_leaderboard(t):
+    daily = contest.daily_standings(t.game_events, t.accounts, t.banned_ids, RULES)
+    last = daily.where(F.col("day") == scoring.contest_days(RULES)).drop("day")
+    board = contest.contest_leaderboard(t.game_events, t.accounts, t.banned_ids, RULES)
+    cols = ["position", "user_id", "username", "score", "points", "bonus_items"]
+    assert rows(last.select(*cols)) == rows(board.select(*cols))
+
+
+def test_daily_cut_is_a_partial_top_k(t):
+    plan = _plan(contest.daily_standings(t.game_events, t.accounts, t.banned_ids, RULES))
+    assert "WindowGroupLimit" in plan and plan.count("FileScan parquet [user_id") >= 1
