@@ -30,7 +30,6 @@ log = logging.getLogger(__name__)
 def score_order() -> list[Column]:
     """Score, points and bonus items, all descending."""
     return [F.col("score").desc(), F.col("points").desc(), F.col("bonus_items").desc()]
-PRIZE_COLUMNS = ("rank", "tokens", "usd")
 
 
 def cut_order() -> list[Column]:

@@ -56,15 +56,6 @@ UPLOAD_FILES_SCHEMA = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
-SCHEMAS = {
-    "game_events": GAME_EVENTS_SCHEMA,
-    "accounts": ACCOUNTS_SCHEMA,
-    "banned_ids": BANNED_IDS_SCHEMA,
-    "prize_schedule": PRIZE_SCHEDULE_SCHEMA,
-    "upload_files": UPLOAD_FILES_SCHEMA,
-}
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

@@ -163,9 +163,6 @@ def _first_header_index(header: Column, groups: tuple[tuple[str, ...], ...]) ->
     return F.coalesce(*(_header_index(header, g) for g in groups))
 
 
-STANDINGS_COLUMNS = ("path", "row_no", "username", "score", "points", "bonus_items", "user_id")
-
-
 def read_standings(uploads: DataFrame) -> DataFrame:
     """Typed leaderboard rows from standings CSVs, tolerating missing columns.
 

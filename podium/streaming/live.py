@@ -34,6 +34,20 @@ from podium.sources.tables import GAME_EVENTS_SCHEMA, ContestTables
 
 SCORE_KEYS = ("user_id", "null_side")
 COUNT_KEYS = ("hour", "name")
+# State kept in RocksDB on local disk, with snapshots in the checkpoint, rather
+# than on the JVM heap: per-player state grows with the number of players.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Chooses the RocksDB state store unless the session already picked one.
+
+    A query keeps the provider it started with, so this only affects new checkpoints.
+    """
+    current = spark.conf.get(STATE_STORE_KEY, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, STATE_STORE)
 
 
 def event_stream(
@@ -129,6 +143,7 @@ def start_live_scores(
             top.write.mode("errorifexists").parquet(board_table.folder(attempt))
             board_table.commit(attempt)
 
+    use_disk_state(events.sparkSession)
     writer = (
         player_metrics(events, rules)
         .writeStream.outputMode("update")
@@ -145,6 +160,7 @@ def start_live_event_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Starts the stream of scoring-event counts per UTC hour and type."""
+    use_disk_state(events.sparkSession)
     writer = (
         event_counts_by_hour(events, rules)
         .writeStream.outputMode("update")
