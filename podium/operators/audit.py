@@ -47,13 +47,15 @@ def invalid_payloads(events: DataFrame, rules: ContestRules) -> DataFrame:
 def repeated_events(events: DataFrame) -> DataFrame:
     """Event ids stored more than once, with the number of copies and of distinct rows.
 
-    Rows are compared whole, nulls equal. One shuffle keyed by event id carries
-    each row once; exact copies inside a partition are merged before it.
+    Rows are compared whole, nulls equal. The first aggregation is keyed by the
+    whole row, so exact copies merge on the map side and even a group of copies
+    holding a large share of the log spreads over every task; the second, keyed
+    by event id, only adds up one partial count per distinct row.
     """
-    row = F.struct(*events.columns)
+    per_row = events.groupBy(F.struct(*events.columns).alias("row")).agg(F.count(F.lit(1)).alias("n"))
     return (
-        events.groupBy("event_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("copies"), F.count_distinct(row).cast("bigint").alias("distinct_rows"))
+        per_row.groupBy(F.col("row.event_id").alias("event_id"))
+        .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
         .where(F.col("copies") > 1)
     )
 
