@@ -32,7 +32,7 @@ from podium.functions.text import utc_instant
 from podium.operators import audit, eligibility, ranking, risk, scoring
 from podium.plans import contest
 from podium.rules import DEFAULT_RULES, UTC
-from podium.session import configure, new_run_dir, spread_small_input
+from podium.session import configure, job_dir, spread_small_input
 from podium.sources import sinks, uploads
 from podium.sources.tables import ContestTables
 
@@ -210,7 +210,7 @@ def boosted_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every participant and publishes the raw export; returns the scores."""
     t = _tables(spark, tables_dir)
-    pub = sinks.Publication(spark, new_run_dir(spark, "raw_scores"))
+    pub = sinks.Publication(spark, job_dir(spark, "raw_scores", tables_dir))
     version = pub.new_version()
     scores = _materialize(_raw(t), pub.folder(version, "scores.parquet"))
     write_raw_export(scores, pub.folder(version, "raw_scores"))
@@ -250,7 +250,7 @@ def last_value_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts the account export into the current-accounts table and returns it."""
     t = _tables(spark, tables_dir)
-    table = sinks.Publication(spark, new_run_dir(spark, "current_accounts"))
+    table = sinks.Publication(spark, job_dir(spark, "current_accounts", tables_dir))
     return upsert_current_accounts(table, t.accounts)
 
 
@@ -335,13 +335,11 @@ def top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contest_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the leaderboard CSV and logs the exclusion counts; returns the rows."""
     t = _tables(spark, tables_dir)
-    return publish_leaderboard(t, _raw(t), "contest_leaderboard")
+    return publish_leaderboard(t, _raw(t), sinks.Publication(spark, job_dir(spark, "contest_leaderboard", tables_dir)))
 
 
-def publish_leaderboard(t: ContestTables, scores: DataFrame, job: str) -> DataFrame:
+def publish_leaderboard(t: ContestTables, scores: DataFrame, pub: sinks.Publication) -> DataFrame:
     """Writes the scores once, then the leaderboard and its export, logs the counts and commits."""
-    spark = t.spark
-    pub = sinks.Publication(spark, new_run_dir(spark, job))
     version = pub.new_version()
     scores = _materialize(scores, pub.folder(version, "_work/raw_scores.parquet"))
     board = _materialize(
@@ -349,7 +347,7 @@ def publish_leaderboard(t: ContestTables, scores: DataFrame, job: str) -> DataFr
     )
     write_leaderboard_export(board, pub.folder(version, "leaderboard"))
     funnel = eligibility.exclusion_funnel(eligibility.exclusion_reasons(scores, _eligible(t), _banned(t))).first()
-    log.info("leaderboard %s: kept=%s ineligible=%s blocked=%s of %s", job, funnel["kept"], funnel["ineligible"],
+    log.info("leaderboard %s: kept=%s ineligible=%s blocked=%s of %s", version, funnel["kept"], funnel["ineligible"],
              funnel["blocked"], funnel["raw_rows"])
     pub.commit(version, **funnel.asDict())
     return board
@@ -369,7 +367,8 @@ def daily_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def empty_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     rules = RULES.with_window(*EMPTY_WINDOW)
-    return publish_leaderboard(t, scoring.raw_scores(t.game_events, rules), "empty_leaderboard")
+    pub = sinks.Publication(spark, job_dir(spark, "empty_leaderboard", tables_dir))
+    return publish_leaderboard(t, scoring.raw_scores(t.game_events, rules), pub)
 
 
 def project_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,7 +491,7 @@ def formatted_report(report: DataFrame) -> DataFrame:
 def formatted_payout_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the display-text report as one CSV in rank order and returns its rows."""
     t = _tables(spark, tables_dir)
-    pub = sinks.Publication(spark, new_run_dir(spark, "formatted_payout_export"))
+    pub = sinks.Publication(spark, job_dir(spark, "formatted_payout_export", tables_dir))
     version = pub.new_version()
     rows = _materialize(formatted_report(_report(t)), pub.folder(version, "report.parquet"))
     sinks.write_csv(rows, pub.folder(version, "report"), single_file=True, order=[F.col("rank")])
@@ -574,7 +573,7 @@ def write_leaderboard_export(board: DataFrame, folder: str) -> str:
 def write_raw_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports all raw scores and returns them as read back from the written files."""
     t = _tables(spark, tables_dir)
-    pub = sinks.Publication(spark, new_run_dir(spark, "write_raw_scores"))
+    pub = sinks.Publication(spark, job_dir(spark, "write_raw_scores", tables_dir))
     version = pub.new_version()
     folder = write_raw_export(_raw(t), pub.folder(version, "raw_scores"))
     pub.commit(version)
@@ -584,7 +583,7 @@ def write_raw_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the leaderboard as one file and returns it as read back."""
     t = _tables(spark, tables_dir)
-    pub = sinks.Publication(spark, new_run_dir(spark, "write_leaderboard"))
+    pub = sinks.Publication(spark, job_dir(spark, "write_leaderboard", tables_dir))
     version = pub.new_version()
     folder = write_leaderboard_export(_board(t), pub.folder(version, "leaderboard"))
     pub.commit(version)
@@ -593,7 +592,7 @@ def write_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return run_contest(t, sinks.Publication(spark, new_run_dir(spark, "contest_run")))
+    return run_contest(t, sinks.Publication(spark, job_dir(spark, "contest_run", tables_dir)))
 
 
 def run_contest(t: ContestTables, pub: sinks.Publication) -> DataFrame:
@@ -650,7 +649,7 @@ def custom_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the failing scoring events to a quarantine table and returns them."""
     t = _tables(spark, tables_dir)
-    pub = sinks.Publication(spark, new_run_dir(spark, "invalid_payloads"))
+    pub = sinks.Publication(spark, job_dir(spark, "invalid_payloads", tables_dir))
     version = pub.new_version()
     audit.invalid_payloads(t.game_events, RULES).write.mode("errorifexists").parquet(pub.folder(version))
     pub.commit(version)

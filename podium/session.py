@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -78,6 +79,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of one job over one input folder, under the shared folder.
+
+    Every run of the job over the same input publishes there, so a rerun adds a
+    newer version beside the previous one instead of starting somewhere else.
+    """
+    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/podium/{job}/{digest}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no earlier run has used, under the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
