@@ -40,7 +40,7 @@ log = logging.getLogger(__name__)
 
 RULES = DEFAULT_RULES
 EVENT_COLUMNS = ("event_id", "user_id", "created_at", "name", "payload", "received_at")
-# Reference time for file ages and update times in the reports.
+# Fixed "now" for file ages and update times in the reports, so they repeat.
 REPORT_NOW = datetime(2025, 10, 5, 0, 0, tzinfo=UTC)
 SEARCH_TERM = "ka"
 AS_OF = datetime(2025, 9, 29, 16, 0, tzinfo=UTC)

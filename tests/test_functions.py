@@ -27,6 +27,7 @@ def raw(spark, rows):
     return scoring.raw_scores(b.events(spark, rows), DEFAULT_RULES).collect()
 
 
+# Made-up corrupted payloads for the test.
 @pytest.mark.parametrize("bad", ["{bad", "", '{"output":{"points":{"amount":1.5}}}', b.direct("x"), b.direct(True),
                                  b.nested("1.5"), b.direct(" ")])
 def test_bad_reward_payload_fails_the_run(spark, bad):

@@ -16,6 +16,7 @@ RULES = replace(DEFAULT_RULES, paid_ranks=4)
 
 @pytest.fixture(scope="module")
 def tables(spark):
+    # Made-up players, names and payloads, some deliberately corrupted.
     ev = b.events(spark, [
         ("10", "ClaimQuestAction", b.both(60, "40"), b.START),            # start is inclusive; both paths add
         ("10", "SpendLootAction", '{"output":[{"rarity":2},{"rarity":"2"},{"rarity":1},7,null]}'),

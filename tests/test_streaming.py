@@ -67,6 +67,7 @@ def test_live_leaderboard_republishes_each_batch(spark, scratch, arrivals):
 
 def test_malformed_counted_payload_stops_the_stream(spark, scratch):
     landing = str(scratch / "landing")
+    # A made-up corrupted payload for the test.
     land(b.events(spark, [("1", "ClaimQuestAction", "{bad")]), landing, "part0")
     query = live.start_live_scores(live.event_stream(spark, landing), Publication(spark, str(scratch / "m")), str(scratch / "cp"))
     with pytest.raises((PySparkException, Py4JJavaError)):

@@ -18,7 +18,7 @@ from . import builders as b
 
 
 def brute_delimited(content: str):
-    """Reference parse: trim, pick the delimiter from the first line, then one pass over characters."""
+    """Brute-force parse: trim, pick the delimiter from the first line, then one pass over characters."""
     text = content.replace("\r", "").strip(" \t\n\x0b\x0c﻿ ")
     if not text:
         return None, []
@@ -117,6 +117,7 @@ def brute_ids(content: str) -> set[str]:
     return {r[column].strip() for r in rows[1:] if len(r) > column and r[column].strip()}
 
 
+# Made-up ban-list files for the test.
 ID_FILES = {
     "bom_alias": '﻿x,"User ID"\n a, 007 \nb,\n,\nc,007\n',
     "no_header": "1\n2\n3\n",
