@@ -95,9 +95,13 @@ def attach_names(scores: DataFrame, accounts: DataFrame, rules: ContestRules) ->
     return scores.join(names, "user_id", "left").withColumn("username", F.coalesce("name", "user_id"))
 
 
-def exclusion_reasons(scores: DataFrame, eligible: DataFrame, banned: DataFrame) -> DataFrame:
-    """Each score row labelled kept, ineligible or blocked; ineligible wins over blocked."""
-    flags_e = eligible.select("user_id", F.lit(True).alias("is_eligible"))
+def label_scores(scores: DataFrame, eligible: DataFrame, banned: DataFrame) -> DataFrame:
+    """Each score row with its display name (when eligible) and its status.
+
+    ``status`` is ineligible, blocked or kept; ineligible wins over blocked. Both
+    lookups are unique per id, so no row is multiplied.
+    """
+    flags_e = eligible.select("user_id", "username", F.lit(True).alias("is_eligible"))
     flags_b = banned.select("user_id", F.lit(True).alias("is_banned"))
     labelled = scores.join(flags_e, "user_id", "left").join(flags_b, "user_id", "left")
     status = (
@@ -108,6 +112,11 @@ def exclusion_reasons(scores: DataFrame, eligible: DataFrame, banned: DataFrame)
     return labelled.withColumn("status", status).drop("is_eligible", "is_banned")
 
 
+def exclusion_reasons(scores: DataFrame, eligible: DataFrame, banned: DataFrame) -> DataFrame:
+    """Each score row labelled kept, ineligible or blocked; ineligible wins over blocked."""
+    return label_scores(scores, eligible, banned).drop("username")
+
+
 def exclusion_funnel(reasons: DataFrame) -> DataFrame:
     """One row of counts: raw rows, kept, ineligible and blocked."""
     return reasons.agg(

@@ -43,6 +43,11 @@ def leaderboard_from_scores(
     return top_n(kept, rules.top_n).select(*LEADERBOARD_COLUMNS)
 
 
+def leaderboard_from_labels(labelled: DataFrame, rules: ContestRules) -> DataFrame:
+    """Top ``rules.top_n`` of score rows already labelled by ``label_scores``."""
+    return top_n(labelled.where(F.col("status") == "kept"), rules.top_n).select(*LEADERBOARD_COLUMNS)
+
+
 def contest_leaderboard(
     events: DataFrame, accounts: DataFrame, banned_ids: DataFrame, rules: ContestRules
 ) -> DataFrame:

@@ -339,14 +339,13 @@ def contest_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_leaderboard(t: ContestTables, scores: DataFrame, pub: sinks.Publication) -> DataFrame:
-    """Writes the scores once, then the leaderboard and its export, logs the counts and commits."""
+    """Writes the scores and their labels once, then the leaderboard and its export, logs the counts and commits."""
     version = pub.new_version()
     scores = _materialize(scores, pub.folder(version, "_work/raw_scores.parquet"))
-    board = _materialize(
-        contest.leaderboard_from_scores(scores, _eligible(t), _banned(t), RULES), pub.folder(version, "leaderboard.parquet")
-    )
+    labelled = _materialize(eligibility.label_scores(scores, _eligible(t), _banned(t)), pub.folder(version, "_work/labels.parquet"))
+    board = _materialize(contest.leaderboard_from_labels(labelled, RULES), pub.folder(version, "leaderboard.parquet"))
     write_leaderboard_export(board, pub.folder(version, "leaderboard"))
-    funnel = eligibility.exclusion_funnel(eligibility.exclusion_reasons(scores, _eligible(t), _banned(t))).first()
+    funnel = eligibility.exclusion_funnel(labelled).first()
     log.info("leaderboard %s: kept=%s ineligible=%s blocked=%s of %s", version, funnel["kept"], funnel["ineligible"],
              funnel["blocked"], funnel["raw_rows"])
     pub.commit(version, **funnel.asDict())
@@ -421,11 +420,14 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contest_stage_counts(t, _raw(t))
 
 
-def contest_stage_counts(t: ContestTables, scores: DataFrame, board: DataFrame | None = None) -> DataFrame:
+def contest_stage_counts(t: ContestTables, scores: DataFrame, labelled: DataFrame | None = None,
+                         board: DataFrame | None = None) -> DataFrame:
     """Row counts of each stage of a contest run, one row per stage."""
-    eligible_ids = eligibility.keep_eligible(scores.where(F.col("user_id").isNotNull()), _eligible(t)).select("user_id").distinct()
+    if labelled is None:
+        labelled = eligibility.label_scores(scores, _eligible(t), _banned(t))
     if board is None:
-        board = contest.leaderboard_from_scores(scores, _eligible(t), _banned(t), RULES)
+        board = contest.leaderboard_from_labels(labelled, RULES)
+    eligible_ids = labelled.where(F.col("user_id").isNotNull() & (F.col("status") != "ineligible")).select("user_id").distinct()
     report = contest.payout_report(board, _prizes(t), RULES)
     stages = [
         ("raw_rows", scores),
@@ -607,11 +609,10 @@ def run_contest(t: ContestTables, pub: sinks.Publication) -> DataFrame:
     version = pub.new_version()
     scores = _materialize(_raw(t), pub.folder(version, "_work/raw_scores.parquet"))
     write_raw_export(scores, pub.folder(version, "raw_scores"))
-    board = _materialize(
-        contest.leaderboard_from_scores(scores, _eligible(t), _banned(t), RULES), pub.folder(version, "_work/leaderboard.parquet")
-    )
+    labelled = _materialize(eligibility.label_scores(scores, _eligible(t), _banned(t)), pub.folder(version, "_work/labels.parquet"))
+    board = _materialize(contest.leaderboard_from_labels(labelled, RULES), pub.folder(version, "_work/leaderboard.parquet"))
     write_leaderboard_export(board, pub.folder(version, "leaderboard"))
-    counts = {r["stage"]: r["row_count"] for r in contest_stage_counts(t, scores, board).collect()}
+    counts = {r["stage"]: r["row_count"] for r in contest_stage_counts(t, scores, labelled, board).collect()}
     log.info("contest run %s stage counts: %s", version, counts)
     pub.commit(version, **counts)
     return board
