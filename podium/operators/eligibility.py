@@ -125,3 +125,26 @@ def exclusion_funnel(reasons: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "ineligible").cast("bigint").alias("ineligible"),
         F.count_if(F.col("status") == "blocked").cast("bigint").alias("blocked"),
     )
+
+
+def reconcile_ban_lists(uploaded: DataFrame, banned: DataFrame) -> DataFrame:
+    """Every id from uploaded ban-list files or the ban table, and where it is listed.
+
+    ``uploaded`` holds (path, user_id) pairs, ``banned`` the table's distinct ids.
+    ``status`` is ``new`` for an id only in files, ``listed`` for one in both and
+    ``table_only`` for one only in the table; ``files`` counts the files naming it.
+    """
+    per_id = uploaded.groupBy("user_id").agg(F.count_distinct("path").cast("bigint").alias("files"))
+    table = banned.select("user_id", F.lit(True).alias("in_table"))
+    joined = per_id.join(table, "user_id", "full")
+    status = (
+        F.when(F.col("in_table").isNull(), "new")
+        .when(F.col("files").isNull(), "table_only")
+        .otherwise("listed")
+    )
+    return joined.select(
+        "user_id",
+        F.coalesce(F.col("files"), F.lit(0).cast("bigint")).alias("files"),
+        F.coalesce(F.col("in_table"), F.lit(False)).alias("in_table"),
+        status.alias("status"),
+    )

@@ -518,6 +518,13 @@ def read_id_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.read_id_list(files.where(F.col("path").startswith("bans/")))
 
 
+def uploaded_ban_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconciles the ids of uploaded ban-list files with the ban table."""
+    t = _tables(spark, tables_dir)
+    uploaded = uploads.read_id_list(t.upload_files.where(F.col("path").startswith("bans/")))
+    return eligibility.reconcile_ban_lists(uploaded, _banned(t))
+
+
 def read_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _tables(spark, tables_dir).upload_files
     return uploads.read_standings(files.where(F.col("path").startswith("standings/")))

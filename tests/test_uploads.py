@@ -188,3 +188,25 @@ def test_source_last_modified(spark):
     assert row["source"] == "standings/result_data.csv"
     none = uploads.source_last_modified(files.limit(0), "p", "f", now).first()
     assert none["source"] is None and none["updated_at"].replace(tzinfo=timezone.utc) == now
+
+
+def test_uploaded_ban_ids_match_a_brute_force_reconciliation(spark, sf_small):
+    import pyarrow.parquet as pq
+
+    from podium.plans.jobs import uploaded_ban_ids
+
+    files = pq.read_table(f"{sf_small}/upload_files.parquet").to_pylist()
+    per_id = {}
+    for f in files:
+        if f["path"].startswith("bans/"):
+            for uid in brute_ids(f["content"]):
+                per_id.setdefault(uid, set()).add(f["path"])
+    table = {v.strip() for v in pq.read_table(f"{sf_small}/banned_ids.parquet").column("userid").to_pylist()
+             if v is not None and v.strip()}
+    expected = set()
+    for uid in set(per_id) | table:
+        n = len(per_id.get(uid, ()))
+        status = "new" if uid not in table else ("table_only" if n == 0 else "listed")
+        expected.add((uid, n, uid in table, status))
+    got = {tuple(r) for r in uploaded_ban_ids(spark, sf_small).collect()}
+    assert got == expected
