@@ -114,3 +114,23 @@ def test_missing_ban_list_and_schedule_read_as_empty(spark, sf_small, scratch):
     assert t.banned_ids.count() == 0 and t.prize_schedule.count() == 0
     with pytest.raises(AnalysisException):
         ContestTables(spark, str(folder), strict=True).banned_ids
+
+
+def test_formatted_export_is_one_file_in_rank_order(spark, sf_small):
+    import csv
+    import io
+
+    from podium.plans import jobs
+    from podium.session import job_dir
+
+    rows = jobs.formatted_payout_export(spark, sf_small).collect()
+    pub = sinks.Publication(spark, job_dir(spark, "formatted_payout_export", sf_small))
+    folder = pub.folder(pub.latest(), "report").removeprefix("file:")
+    parts = files(folder)
+    assert len(parts) == 1
+    text = parts[0].read_bytes().decode("utf-8")
+    table = list(csv.reader(io.StringIO(text)))
+    assert table[0] == ["rank", "username_html", "score_text", "points_text", "bonus_items_text", "tokens_text", "usd_text"]
+    ranks = [int(r[0]) for r in table[1:]]
+    assert ranks == sorted(ranks) == list(range(1, len(rows) + 1))
+    assert all("<" not in r[1] and ">" not in r[1] for r in table[1:])
