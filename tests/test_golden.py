@@ -121,3 +121,20 @@ def test_display_cap_applies_after_the_cut(tables):
     board = contest.contest_leaderboard(ev, acc, bans, rules)
     report = contest.payout_report(board, ranking.read_prize_schedule(prizes), rules)
     assert report.count() == 3
+
+
+def test_missing_scoring_column_fails_by_name(spark):
+    scores = spark.createDataFrame([("1", 2)], "user_id string, points bigint")
+    with pytest.raises(ValueError, match="score.*bonus_items|bonus_items.*score"):
+        contest.require_columns(scores, ("user_id", "score", "points", "bonus_items"))
+
+
+def test_unreadable_schedule_pays_nothing(spark, tables):
+    ev, acc, bans, _ = tables
+    wrong = spark.createDataFrame([(2, "1", "100")], "line_no bigint, place string, tokens string")  # no usd column
+    prizes = ranking.prize_schedule_or_empty(lambda: wrong, spark)
+    assert prizes.count() == 0
+    report = contest.payout_report(contest.contest_leaderboard(ev, acc, bans, RULES), prizes, RULES).collect()
+    assert len(report) == 6 and all(r["tokens"] == 0 and r["usd"] == 0 for r in report)
+    with pytest.raises(Exception):
+        ranking.prize_schedule_or_empty(lambda: wrong, spark, strict=True)
