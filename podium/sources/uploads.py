@@ -225,6 +225,25 @@ def read_prize_file(uploads: DataFrame) -> DataFrame:
     )
 
 
+def read_upload_folder(spark, folder: str) -> DataFrame:
+    """Files under ``folder`` as upload rows: file_id, path, modified_at, content.
+
+    Each file is read whole as UTF-8 text; ``path`` is relative to ``folder``
+    (such as ``bans/black_list.csv``), ``modified_at`` is the file's modification
+    time and ``file_id`` a stable hash of the path. Spark's file sources do not
+    list zero-byte files, so an empty upload yields no row.
+    """
+    root = folder.rstrip("/")
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    relative = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?\Q" + root + r"\E/", "")
+    return files.select(
+        F.xxhash64(relative).alias("file_id"),
+        relative.alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def latest_file(uploads: DataFrame, path: str) -> DataFrame:
     """The most recently modified upload with exactly this path."""
     rows = uploads.where(F.col("path") == path)

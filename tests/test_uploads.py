@@ -210,3 +210,22 @@ def test_uploaded_ban_ids_match_a_brute_force_reconciliation(spark, sf_small):
         expected.add((uid, n, uid in table, status))
     got = {tuple(r) for r in uploaded_ban_ids(spark, sf_small).collect()}
     assert got == expected
+
+
+def test_upload_folder_reads_files_as_upload_rows(spark, scratch):
+    from datetime import datetime, timezone
+
+    # Made-up uploaded files for the test.
+    (scratch / "bans").mkdir()
+    (scratch / "bans" / "list.csv").write_text('\ufeffnote,"User ID"\r\nx, 7 \r\n', encoding="utf-8")
+    (scratch / "standings").mkdir()
+    (scratch / "standings" / "result_data.csv").write_text("username,score\nAmy,10\n", encoding="utf-8")
+    files = uploads.read_upload_folder(spark, str(scratch))
+    rows = {r["path"]: r for r in files.collect()}
+    assert set(rows) == {"bans/list.csv", "standings/result_data.csv"}
+    assert rows["standings/result_data.csv"]["content"] == "username,score\nAmy,10\n"
+    assert {r["user_id"] for r in uploads.read_id_list(files.where("path like 'bans/%'")).collect()} == {"7"}
+    now = datetime(2100, 1, 1, tzinfo=timezone.utc)
+    latest = uploads.source_last_modified(files, "standings/result1_data.csv", "standings/result_data.csv", now).first()
+    assert latest["source"] == "standings/result_data.csv"
+    assert latest["updated_at"] == rows["standings/result_data.csv"]["modified_at"]
