@@ -2,35 +2,43 @@
 
 These two queries compute the same rows as the built-in operators, in the form
 a contest organiser would hand in their own: SQL over the registered
-``game_events`` and ``accounts`` views, returning the required columns.
+``game_events`` and ``accounts`` views, returning the required columns. Every
+contest constant is a named parameter; ``sql_args`` binds them from a
+``ContestRules``, so ``spark.sql(SCORING_SQL, args=sql_args(rules))`` runs it.
 """
 
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from podium.rules import ContestRules
+
 SCORING_SQL = """
 WITH counted AS (
   SELECT user_id, name, parse_json(payload) AS doc
   FROM game_events
-  WHERE created_at >= TIMESTAMP '2025-09-23 16:00:00+00:00'
-    AND created_at < TIMESTAMP '2025-09-29 16:00:00+00:00'
-    AND name IN ('ClaimQuestAction', 'UnlockQuestAction', 'SpendLootAction')
+  WHERE created_at >= :start AND created_at < :end
+    AND (array_contains(:reward_types, name) OR array_contains(:draw_types, name))
 ),
 points AS (
   SELECT user_id,
-         CAST(SUM(CAST(COALESCE(CAST(NULLIF(variant_get(doc, '$.output.points.amount', 'string'), '') AS BIGINT), 0) AS DECIMAL(20, 0))
-                + CAST(COALESCE(CAST(NULLIF(variant_get(doc, '$.output.rewards.points.amount', 'string'), '') AS BIGINT), 0) AS DECIMAL(20, 0)))
+         CAST(SUM(CAST(COALESCE(CAST(NULLIF(variant_get(doc, :direct_path, 'string'), '') AS BIGINT), 0) AS DECIMAL(20, 0))
+                + CAST(COALESCE(CAST(NULLIF(variant_get(doc, :nested_path, 'string'), '') AS BIGINT), 0) AS DECIMAL(20, 0)))
               AS DECIMAL(29, 0)) AS points
   FROM counted
-  WHERE name IN ('ClaimQuestAction', 'UnlockQuestAction')
+  WHERE array_contains(:reward_types, name)
   GROUP BY user_id
 ),
 bonus AS (
-  SELECT c.user_id, COUNT_IF(CAST(variant_get(item, '$.rarity', 'string') AS INT) = 2) AS bonus_items
+  SELECT c.user_id, COUNT_IF(CAST(variant_get(item, :item_path, 'string') AS INT) = :item_value) AS bonus_items
   FROM counted c
-  LATERAL VIEW explode(COALESCE(try_variant_get(c.doc, '$.output', 'array<variant>'), CAST(array() AS ARRAY<VARIANT>))) t AS item
-  WHERE c.name = 'SpendLootAction'
+  LATERAL VIEW explode(COALESCE(try_variant_get(c.doc, :items_path, 'array<variant>'), CAST(array() AS ARRAY<VARIANT>))) t AS item
+  WHERE array_contains(:draw_types, c.name)
   GROUP BY c.user_id
 )
 SELECT COALESCE(p.user_id, b.user_id) AS user_id,
-       CAST(CAST(COALESCE(p.points, 0) AS DECIMAL(29, 0)) * (1 + 0.10 * CAST(COALESCE(b.bonus_items, 0) AS DECIMAL(20, 0))) AS DECIMAL(38, 2)) AS score,
+       CAST(CAST(COALESCE(p.points, 0) AS DECIMAL(29, 0))
+            * (1 + :bonus_step * CAST(COALESCE(b.bonus_items, 0) AS DECIMAL(20, 0))) AS DECIMAL(38, 2)) AS score,
        CAST(COALESCE(p.points, 0) AS DECIMAL(29, 0)) AS points,
        CAST(COALESCE(b.bonus_items, 0) AS BIGINT) AS bonus_items
 FROM points p FULL OUTER JOIN bonus b ON p.user_id = b.user_id
@@ -43,8 +51,35 @@ WITH current AS (
   GROUP BY user_id
 )
 SELECT user_id,
-       CASE WHEN row.username IS NULL OR row.username IN ('', 'Hidden Hero') THEN user_id ELSE row.username END AS username
+       CASE WHEN row.username IS NULL OR row.username = '' OR array_contains(:placeholder_names, row.username)
+            THEN user_id ELSE row.username END AS username
 FROM current
-WHERE row.created_at < TIMESTAMP_NTZ '2025-09-13 00:00:00'
-  AND lower(left(user_id, 4)) <> 'line'
+WHERE row.created_at < CAST(:created_before AS TIMESTAMP_NTZ)
+  AND lower(left(user_id, :prefix_length)) <> :excluded_prefix
 """
+
+
+def sql_args(rules: ContestRules) -> dict:
+    """Named parameters of the two queries, taken from ``rules``."""
+    if len(rules.amount_paths) != 2:
+        raise ValueError("the SQL form reads exactly two amount paths")
+
+    def strings(values):
+        return F.array(*(F.lit(v) for v in values)) if values else F.array().cast("array<string>")
+
+    return {
+        "start": rules.start,
+        "end": rules.end,
+        "reward_types": strings(rules.reward_types),
+        "draw_types": strings(rules.draw_types),
+        "direct_path": rules.amount_paths[0],
+        "nested_path": rules.amount_paths[1],
+        "items_path": rules.items_path,
+        "item_path": f"$.{rules.item_field}",
+        "item_value": rules.item_value,
+        "bonus_step": rules.bonus_step,
+        "placeholder_names": strings(rules.placeholder_names),
+        "created_before": rules.created_before.strftime("%Y-%m-%d %H:%M:%S.%f"),
+        "prefix_length": len(rules.excluded_prefix),
+        "excluded_prefix": rules.excluded_prefix.lower(),
+    }

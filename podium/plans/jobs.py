@@ -30,7 +30,7 @@ from podium.functions.text import age_label as age_label_expr
 from podium.functions.text import escape_html as escape_html_expr
 from podium.functions.text import utc_instant
 from podium.operators import audit, eligibility, ranking, risk, scoring
-from podium.plans import contest
+from podium.plans import contest, custom
 from podium.rules import DEFAULT_RULES, UTC
 from podium.session import configure, job_dir, spread_small_input
 from podium.sources import sinks, uploads
@@ -641,13 +641,12 @@ def late_event_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def custom_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaderboard and report steps run on SQL scoring and eligibility queries."""
-    from podium.plans.custom import ELIGIBILITY_SQL, SCORING_SQL
-
     t = _tables(spark, tables_dir)
     t.game_events.createOrReplaceTempView("game_events")
     t.accounts.createOrReplaceTempView("accounts")
-    scores = spark.sql(SCORING_SQL)
-    eligible = spark.sql(ELIGIBILITY_SQL)
+    args = custom.sql_args(RULES)
+    scores = spark.sql(custom.SCORING_SQL, args=args)
+    eligible = spark.sql(custom.ELIGIBILITY_SQL, args=args)
     return contest.custom_scoring(scores, eligible, _banned(t), _prizes(t), RULES)
 
 
