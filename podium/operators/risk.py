@@ -49,9 +49,10 @@ def player_features(events: DataFrame, rules: ContestRules) -> DataFrame:
     in_window = (F.col("created_at") >= F.lit(rules.start)) & (F.col("created_at") < F.lit(rules.end))
     lag = F.unix_micros("received_at") - F.unix_micros("created_at")
     items = F.coalesce(F.try_variant_get(doc, rules.items_path, "array<variant>"), F.array().cast("array<variant>"))
-    bonus = F.size(
-        F.filter(items, lambda x: F.try_variant_get(x, f"$.{rules.item_field}", "string").try_cast("int") == rules.item_value)
-    )
+    def is_bonus(item):
+        return F.try_variant_get(item, f"$.{rules.item_field}", "string").try_cast("int") == rules.item_value
+
+    bonus = F.size(F.filter(items, is_bonus))
     points = F.lit(0).cast("double")
     for path in rules.amount_paths:
         points = points + F.coalesce(F.try_variant_get(doc, path, "string").try_cast("double"), F.lit(0.0))

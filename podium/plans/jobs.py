@@ -342,7 +342,8 @@ def publish_leaderboard(t: ContestTables, scores: DataFrame, pub: sinks.Publicat
     """Writes the scores and their labels once, then the leaderboard and its export, logs the counts and commits."""
     version = pub.new_version()
     scores = _materialize(scores, pub.folder(version, "_work/raw_scores.parquet"))
-    labelled = _materialize(eligibility.label_scores(scores, _eligible(t), _banned(t)), pub.folder(version, "_work/labels.parquet"))
+    labels = eligibility.label_scores(scores, _eligible(t), _banned(t))
+    labelled = _materialize(labels, pub.folder(version, "_work/labels.parquet"))
     board = _materialize(contest.leaderboard_from_labels(labelled, RULES), pub.folder(version, "leaderboard.parquet"))
     write_leaderboard_export(board, pub.folder(version, "leaderboard"))
     funnel = eligibility.exclusion_funnel(labelled).first()
@@ -427,7 +428,8 @@ def contest_stage_counts(t: ContestTables, scores: DataFrame, labelled: DataFram
         labelled = eligibility.label_scores(scores, _eligible(t), _banned(t))
     if board is None:
         board = contest.leaderboard_from_labels(labelled, RULES)
-    eligible_ids = labelled.where(F.col("user_id").isNotNull() & (F.col("status") != "ineligible")).select("user_id").distinct()
+    eligible = F.col("user_id").isNotNull() & (F.col("status") != "ineligible")
+    eligible_ids = labelled.where(eligible).select("user_id").distinct()
     report = contest.payout_report(board, _prizes(t), RULES)
     stages = [
         ("raw_rows", scores),
@@ -616,7 +618,8 @@ def run_contest(t: ContestTables, pub: sinks.Publication) -> DataFrame:
     version = pub.new_version()
     scores = _materialize(_raw(t), pub.folder(version, "_work/raw_scores.parquet"))
     write_raw_export(scores, pub.folder(version, "raw_scores"))
-    labelled = _materialize(eligibility.label_scores(scores, _eligible(t), _banned(t)), pub.folder(version, "_work/labels.parquet"))
+    labels = eligibility.label_scores(scores, _eligible(t), _banned(t))
+    labelled = _materialize(labels, pub.folder(version, "_work/labels.parquet"))
     board = _materialize(contest.leaderboard_from_labels(labelled, RULES), pub.folder(version, "_work/leaderboard.parquet"))
     write_leaderboard_export(board, pub.folder(version, "leaderboard"))
     counts = {r["stage"]: r["row_count"] for r in contest_stage_counts(t, scores, labelled, board).collect()}

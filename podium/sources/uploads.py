@@ -99,7 +99,9 @@ def normalized_content(content: Column) -> Column:
 def read_delimited(uploads: DataFrame) -> DataFrame:
     """One row per field of every file: path, delimiter, row_no, col_no, value."""
     files = uploads.select("path", normalized_content(F.col("content")).alias("text"))
-    files = files.select("path", detect_delimiter(F.col("text")).alias("delimiter"), split_records(F.col("text")).alias("records"))
+    files = files.select(
+        "path", detect_delimiter(F.col("text")).alias("delimiter"), split_records(F.col("text")).alias("records")
+    )
     records = files.select("path", "delimiter", F.posexplode("records").alias("r0", "record"))
     fields = records.select(
         "path", "delimiter", (F.col("r0") + 1).cast("int").alias("row_no"),

@@ -207,9 +207,8 @@ def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     current = current_table(board_table)
     if current is None:
-        return spark.createDataFrame(
-            [], "position int, username string, score decimal(38,2), points decimal(29,0), bonus_items bigint, user_id string"
-        )
+        schema = "position int, username string, score decimal(38,2), points decimal(29,0), bonus_items bigint, user_id string"
+        return spark.createDataFrame([], schema)
     return current.select(*contest.LEADERBOARD_COLUMNS)
 
 
