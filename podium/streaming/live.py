@@ -94,6 +94,11 @@ def upsert(table: Publication, changed: DataFrame, keys: tuple[str, ...], versio
     return spark.read.parquet(table.folder(version))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _attempt(version: str) -> str:
     import uuid
 
@@ -134,8 +139,10 @@ def start_live_scores(
     after = None
     if board is not None:
         board_table, accounts, banned_ids = board
-        eligible = eligibility.eligible_accounts(accounts, rules)
-        banned = eligibility.distinct_ids(banned_ids)
+        # Accounts and bans are static for the stream: written once here, read by every batch.
+        static = f"{board_table.root}/_static/{_attempt('start')}"
+        eligible = _written(eligibility.eligible_accounts(accounts, rules), f"{static}/eligible.parquet")
+        banned = _written(eligibility.distinct_ids(banned_ids), f"{static}/banned.parquet")
 
         def after(current: DataFrame, attempt: str) -> None:
             scores = scores_from_metrics(current, rules)
