@@ -139,13 +139,17 @@ class BanRiskModel:
 
 
 def train_ban_risk(features: DataFrame, banned: DataFrame) -> BanRiskModel:
-    """Fits on four folds of labelled players and reports the AUC on the fifth."""
+    """Measures the AUC of a fit on four folds against the fifth, then fits on every player.
+
+    The held-out fold only measures accuracy; the returned model learns from all
+    labelled players.
+    """
     data = labelled_players(features, banned)
     train, test = held_out(data)
-    model = risk_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    auc = evaluator.evaluate(model.transform(test)) if test.where(F.col("label") == 1.0).limit(1).count() else float("nan")
-    return BanRiskModel(model, auc)
+    has_positive = test.where(F.col("label") == 1.0).limit(1).count() > 0
+    auc = evaluator.evaluate(risk_pipeline().fit(train).transform(test)) if has_positive else float("nan")
+    return BanRiskModel(risk_pipeline().fit(data), auc)
 
 
 def ban_risk(events: DataFrame, banned: DataFrame, rules: ContestRules) -> tuple[DataFrame, float]:
