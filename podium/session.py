@@ -42,6 +42,27 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def cluster_settings(total_cores: int, partition_bytes: str = "512m") -> dict[str, str]:
+    """Suggested settings for a large cluster, to pass to ``SparkSession.builder.config``.
+
+    Input splits of ``partition_bytes`` keep scan tasks few and long enough; the
+    shuffle starts with three partitions per core and adaptive execution merges
+    them towards the advisory size, so the per-player shuffle after partial
+    aggregation neither spills nor runs thousands of near-empty tasks.
+    """
+    if total_cores < 1:
+        raise ValueError("total_cores must be positive")
+    return {
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.shuffle.partitions": str(3 * total_cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+        **REQUIRED_CONF,
+        **ADAPTIVE_CONF,
+    }
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spreads rows over the cluster when the input has fewer partitions than cores.
 

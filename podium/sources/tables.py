@@ -9,6 +9,7 @@ operator is a plain projection or predicate on these columns.
 from __future__ import annotations
 
 import logging
+from datetime import timezone
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 log = logging.getLogger(__name__)
+UTC = timezone.utc
 
 GAME_EVENTS_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -82,6 +84,19 @@ def scan_uploads(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, UPLOAD_FILES_SCHEMA)
 
 
+def prune_to_window(events: DataFrame, rules, date_column: str) -> DataFrame:
+    """Adds the date-range filter implied by the scoring window on a date partition column.
+
+    For an event log stored partitioned by the UTC date of ``created_at``, this
+    lets the scan skip every partition outside the window; the rows kept are the
+    same, since the window filter implies the date range.
+    """
+    from pyspark.sql import functions as F
+
+    first, last = rules.start.astimezone(UTC).date(), rules.end.astimezone(UTC).date()
+    return events.where((F.col(date_column) >= F.lit(first)) & (F.col(date_column) <= F.lit(last)))
+
+
 def read_optional(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:
     """A table that may be absent: a missing path reads as no rows, with a warning.
 

@@ -125,3 +125,25 @@ def test_last_day_standings_equal_the_leaderboard(t):
 def test_daily_cut_is_a_partial_top_k(t):
     plan = _plan(contest.daily_standings(t.game_events, t.accounts, t.banned_ids, RULES))
     assert "WindowGroupLimit" in plan and plan.count("FileScan parquet [user_id") >= 1
+
+
+def test_date_partitions_outside_the_window_are_pruned(spark, t, scratch):
+    from pyspark.sql import types as T
+
+    from podium.sources.tables import GAME_EVENTS_SCHEMA, prune_to_window
+
+    folder = str(scratch / "by_date")
+    t.game_events.withColumn("created_date", F.to_date("created_at")).write.partitionBy("created_date").parquet(folder)
+    schema = T.StructType(GAME_EVENTS_SCHEMA.fields + [T.StructField("created_date", T.DateType())])
+    stored = spark.read.schema(schema).parquet(folder)
+    pruned = prune_to_window(stored, RULES, "created_date")
+    assert rows(scoring.raw_scores(pruned, RULES)) == rows(scoring.raw_scores(t.game_events, RULES))
+    plan = _plan(scoring.raw_scores(pruned, RULES))
+    assert "PartitionFilters: [isnotnull(created_date" in plan and "created_date" in plan
+
+
+def test_cluster_settings():
+    from podium.session import cluster_settings
+
+    conf = cluster_settings(8000)
+    assert conf["spark.sql.shuffle.partitions"] == "24000" and conf["spark.sql.adaptive.enabled"] == "true"
