@@ -58,7 +58,20 @@ UPLOAD_FILES_SCHEMA = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
+class MissingColumns(ValueError):
+    """A stored table lacks columns its schema declares."""
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` read with ``schema``; fails naming any declared column it lacks.
+
+    A declared column missing from the files would otherwise read as nulls. The
+    check reads the stored schema from file footers, not the data.
+    """
+    stored = set(spark.read.parquet(path).columns)
+    missing = [name for name in schema.names if name not in stored]
+    if missing:
+        raise MissingColumns(f"{path} lacks column(s): {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)
 
 
@@ -98,19 +111,21 @@ def prune_to_window(events: DataFrame, rules, date_column: str) -> DataFrame:
 
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:
-    """A table that may be absent: a missing path reads as no rows, with a warning.
+    """A table that may be absent: a missing path or column reads as no rows, with a warning.
 
-    With ``strict`` a missing table raises instead.
+    With ``strict`` a missing table or column raises instead.
     """
     try:
-        df = read_table(spark, path, schema)
-        df.schema  # resolves the path now, so a missing table surfaces here
-        return df
+        return read_table(spark, path, schema)
     except AnalysisException as exc:
         if strict or "PATH_NOT_FOUND" not in str(exc):
             raise
         log.warning("table %s not found, reading it as empty", path)
-        return spark.createDataFrame([], schema)
+    except MissingColumns as exc:
+        if strict:
+            raise
+        log.warning("%s; reading it as empty", exc)
+    return spark.createDataFrame([], schema)
 
 
 @dataclass(frozen=True)

@@ -134,3 +134,19 @@ def test_formatted_export_is_one_file_in_rank_order(spark, sf_small):
     ranks = [int(r[0]) for r in table[1:]]
     assert ranks == sorted(ranks) == list(range(1, len(rows) + 1))
     assert all("<" not in r[1] and ">" not in r[1] for r in table[1:])
+
+
+def test_tables_missing_columns(spark, sf_small, scratch):
+    import pytest
+
+    from podium.sources.tables import MissingColumns
+
+    folder = scratch / "thin"
+    spark.read.parquet(f"{sf_small}/prize_schedule.parquet").drop("usd").write.parquet(str(folder / "prize_schedule.parquet"))
+    spark.read.parquet(f"{sf_small}/game_events.parquet").drop("payload").write.parquet(str(folder / "game_events.parquet"))
+    t = ContestTables(spark, str(folder))
+    assert t.prize_schedule.count() == 0  # a schedule without USD pays nothing
+    with pytest.raises(MissingColumns, match="payload"):
+        t.game_events
+    with pytest.raises(MissingColumns, match="usd"):
+        ContestTables(spark, str(folder), strict=True).prize_schedule
