@@ -146,3 +146,28 @@ def test_utc_instant_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     expected = datetime(2025, 9, 13, 1, 2, 3, 456789, tzinfo=timezone.utc)
     assert micros == int(expected.timestamp()) * 1_000_000 + 456789
+
+
+# Made-up payloads, several deliberately corrupted, for the test.
+TRICKY = [
+    b.direct(5), b.direct("5"), b.direct(" -3 "), b.direct(""), b.direct(None), b.direct(1.5), b.direct("1.5"),
+    b.direct(True), b.direct("abc"), b.direct(2**63), b.direct({"a": 1}), b.nested("7"), b.nested("x"),
+    '{"output":[1,2]}', '{"output":null}', "{bad", "", "null", "[]", None,
+    b.items(2, "2", None), b.items(""), b.items("x"), b.items(2.5), b.items({"a": 1}), b.items(" 3 "),
+    '{"output":[7,null,{"itemId":"a"}]}', '{"output":{"rarity":"x"}}', '{"output":[{"rarity":true}]}',
+]
+
+
+@pytest.mark.parametrize("name", ["ClaimQuestAction", "SpendLootAction"])
+def test_quarantine_flags_exactly_what_fails_scoring(spark, name):
+    from podium.operators import audit
+
+    for p in TRICKY:
+        events = b.events(spark, [("1", name, p)])
+        flagged = audit.invalid_payloads(events, DEFAULT_RULES).count() > 0
+        try:
+            scoring.raw_scores(events, DEFAULT_RULES).collect()
+            failed = False
+        except RUN_FAILED:
+            failed = True
+        assert flagged == failed, (name, p)
