@@ -92,19 +92,23 @@ def _counted_draws(t: ContestTables) -> DataFrame:
 
 
 def scan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log as stored: every row, nothing parsed or filtered."""
     return _tables(spark, tables_dir).game_events.select(*EVENT_COLUMNS)
 
 
 def scan_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account export rows with id, name and zoneless creation time."""
     return _tables(spark, tables_dir).accounts.select("user_id", "username", "created_at")
 
 
 def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scoring input bound by exact column names; fails naming a missing one."""
     events = _tables(spark, tables_dir).game_events
     return contest.require_columns(events, ("user_id", "created_at", "name", "payload"))
 
 
 def utc_instants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account creation times as UTC instants, whatever the session time zone."""
     accounts = _tables(spark, tables_dir).accounts
     return accounts.select("user_id", utc_instant("created_at").alias("created_utc"))
 
@@ -113,19 +117,23 @@ def utc_instants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events created inside the contest window, start inclusive, end exclusive."""
     return scoring.filter_time_window(_tables(spark, tables_dir).game_events, RULES).select(*EVENT_COLUMNS)
 
 
 def filter_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of the scoring types, at any time, names compared exactly."""
     events = _tables(spark, tables_dir).game_events
     return scoring.filter_event_types(events, RULES.scoring_types).select(*EVENT_COLUMNS)
 
 
 def route_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each counted event with its metric: points for rewards, bonus items for draws."""
     return scoring.route_event_types(_tables(spark, tables_dir).game_events, RULES)
 
 
 def parse_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each payload is valid JSON, and the JSON type of its output member."""
     events = spread_small_input(_tables(spark, tables_dir).game_events)
     doc = F.try_parse_json("payload")
     output = json_member(doc, "$.output")
@@ -137,6 +145,7 @@ def parse_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_path_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text at both amount paths of every counted reward event."""
     rewards = _counted_rewards(_tables(spark, tables_dir))
     direct, nested = RULES.amount_paths
     return rewards.select(
@@ -147,6 +156,7 @@ def json_path_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both amounts of every counted reward event as 64-bit integers; junk fails the run."""
     texts = json_path_text_job(spark, tables_dir)
     return texts.select(
         "event_id",
@@ -156,21 +166,25 @@ def strict_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of every counted reward event: both amounts added."""
     rewards = _counted_rewards(_tables(spark, tables_dir))
     return rewards.select("event_id", "user_id", event_points(F.col("doc"), RULES.amount_paths).alias("points"))
 
 
 def json_array_or_empty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of drawn items of every counted draw event, 0 when output is no array."""
     draws = _counted_draws(_tables(spark, tables_dir))
     items = json_array_or_empty(F.col("doc"), RULES.items_path)
     return draws.select("event_id", "user_id", F.size(items).cast("int").alias("n_items"))
 
 
 def explode_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per drawn item of every counted draw event, with its rarity."""
     return scoring.explode_items(_tables(spark, tables_dir).game_events, RULES)
 
 
 def json_item_int_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rarity of every drawn item as an integer."""
     draws = _counted_draws(_tables(spark, tables_dir))
     exploded = draws.select("event_id", F.posexplode(json_array_or_empty(F.col("doc"), RULES.items_path)).alias("p", "item"))
     return exploded.select(
@@ -182,15 +196,18 @@ def json_item_int_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sum_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points per player over the counted reward events."""
     return scoring.sum_points(_tables(spark, tables_dir).game_events, RULES)
 
 
 def count_bonus_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bonus-rarity items per player over the counted draw events."""
     events = _tables(spark, tables_dir).game_events
     return scoring.count_bonus_items(scoring.explode_items(events, RULES), RULES)
 
 
 def merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-player points and bonus items joined in full; a missing side is null."""
     events = _tables(spark, tables_dir).game_events
     return scoring.merge_metrics(
         scoring.sum_points(events, RULES), scoring.count_bonus_items(scoring.explode_items(events, RULES), RULES)
@@ -198,10 +215,12 @@ def merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_missing_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged metrics with a missing side as zero."""
     return scoring.fill_missing_metrics(merge_metrics(spark, tables_dir))
 
 
 def boosted_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged metrics with the boosted score."""
     return scoring.boosted_score(fill_missing_metrics(spark, tables_dir), RULES).select(
         "user_id", "points", "bonus_items", "score"
     )
@@ -219,6 +238,7 @@ def raw_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scores_as_of_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw scores as a run at the cutoff would have seen them: rows received before it."""
     events = _tables(spark, tables_dir).game_events.where(F.col("received_at") < F.lit(AS_OF))
     return scoring.raw_scores(events, RULES)
 
@@ -227,23 +247,28 @@ def scores_as_of_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_account_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account rows created strictly before the eligibility cutoff."""
     return eligibility.filter_account_age(_tables(spark, tables_dir).accounts, RULES)
 
 
 def filter_id_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account rows whose id does not start with the excluded prefix, in any case."""
     return eligibility.filter_id_prefix(_tables(spark, tables_dir).accounts, RULES)
 
 
 def display_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name to show for every account row."""
     return eligibility.display_names(_tables(spark, tables_dir).accounts, RULES)
 
 
 def escape_html(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usernames escaped for HTML."""
     accounts = _tables(spark, tables_dir).accounts
     return accounts.select("user_id", escape_html_expr("username").alias("username_html"))
 
 
 def last_value_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last recorded username of every account id."""
     return eligibility.last_value_per_key(_tables(spark, tables_dir).accounts)
 
 
@@ -272,39 +297,47 @@ def upsert_current_accounts(table: sinks.Publication, accounts: DataFrame) -> Da
 
 
 def normalize_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ban entries with their ids trimmed of outer white space."""
     return eligibility.normalize_keys(_tables(spark, tables_dir).banned_ids)
 
 
 def distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The set of banned ids."""
     return _banned(_tables(spark, tables_dir))
 
 
 def join_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account row of every scored player."""
     t = _tables(spark, tables_dir)
     return eligibility.join_users(_raw(t), t.accounts)
 
 
 def keep_eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw scores of eligible players."""
     t = _tables(spark, tables_dir)
     return eligibility.keep_eligible(_raw(t), _eligible(t))
 
 
 def drop_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw scores of players not on the ban list."""
     t = _tables(spark, tables_dir)
     return eligibility.drop_blocked(_raw(t), _banned(t))
 
 
 def attach_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw scores with display names."""
     t = _tables(spark, tables_dir)
     return eligibility.attach_names(_raw(t), t.accounts, RULES).select("user_id", "username", "score")
 
 
 def exclusion_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw score row labelled kept, ineligible or blocked."""
     t = _tables(spark, tables_dir)
     return contest.exclusions(t.game_events, t.accounts, t.banned_ids, RULES).select("user_id", "score", "status")
 
 
 def exclusion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of raw score rows kept, ineligible and blocked."""
     return eligibility.exclusion_funnel(exclusion_reasons(spark, tables_dir))
 
 
@@ -312,14 +345,17 @@ def exclusion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sort_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw score row with its position in score order, numbered across partitions."""
     return ranking.sort_scores(_raw(_tables(spark, tables_dir)))
 
 
 def assign_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw score row numbered in the cut order."""
     return ranking.assign_ordinal(_raw(_tables(spark, tables_dir)))
 
 
 def restore_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible players in candidate order, gaps left by removed rows kept."""
     t = _tables(spark, tables_dir)
     ordinals = ranking.assign_ordinal(_raw(t))
     eligible = _eligible(t)
@@ -327,6 +363,7 @@ def restore_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first raw scores in the cut order, before any exclusion."""
     return ranking.top_n(_raw(_tables(spark, tables_dir)), RULES.top_n).select(
         "position", "user_id", "score", "points", "bonus_items"
     )
@@ -360,11 +397,13 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def daily_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published leaderboard as it stood at the end of every contest day."""
     t = _tables(spark, tables_dir)
     return contest.daily_standings(t.game_events, t.accounts, t.banned_ids, RULES)
 
 
 def empty_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaderboard for a window without events: no rows, a header-only export."""
     t = _tables(spark, tables_dir)
     rules = RULES.with_window(*EMPTY_WINDOW)
     pub = sinks.Publication(spark, job_dir(spark, "empty_leaderboard", tables_dir))
@@ -372,36 +411,44 @@ def empty_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaderboard in its five published columns."""
     return contest.published_projection(_board(_tables(spark, tables_dir)))
 
 
 def display_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaderboard re-sorted for display with the name tie-break."""
     board = _board(_tables(spark, tables_dir))
     return ranking.display_order(board, RULES.display_n).select("position", "user_id", "username", "score")
 
 
 def assign_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display ranks of the published players."""
     board = _board(_tables(spark, tables_dir))
     return ranking.assign_rank(ranking.display_order(board, RULES.display_n)).select("rank", "user_id")
 
 
 def read_prize_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One prize per rank from the raw schedule lines."""
     return _prizes(_tables(spark, tables_dir))
 
 
 def prize_schedule_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule lines that do not pay as written, with the issue."""
     return ranking.prize_schedule_issues(_tables(spark, tables_dir).prize_schedule, RULES)
 
 
 def attach_prizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prize of every display rank."""
     return _report(_tables(spark, tables_dir)).select("rank", "user_id", "tokens", "usd")
 
 
 def payout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display ranks, names, scores and prizes of the published players."""
     return _report(_tables(spark, tables_dir))
 
 
 def search_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows whose name contains the search term, ranks kept."""
     report = _report(_tables(spark, tables_dir))
     return search_report(report, SEARCH_TERM).select("rank", "user_id", "username", "score", "tokens", "usd")
 
@@ -412,11 +459,13 @@ def search_report(report: DataFrame, term: str) -> DataFrame:
 
 
 def prize_pool_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled and awarded prize totals and schedule lines off the USD rate."""
     t = _tables(spark, tables_dir)
     return ranking.prize_pool_totals(_prizes(t), _report(t), RULES)
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of every stage of a contest run."""
     t = _tables(spark, tables_dir)
     return contest_stage_counts(t, _raw(t))
 
@@ -449,11 +498,13 @@ def contest_stage_counts(t: ContestTables, scores: DataFrame, labelled: DataFram
 
 
 def decimal_or_zero_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule token amounts read as exact decimals, 0 for junk."""
     prizes = _tables(spark, tables_dir).prize_schedule
     return prizes.select("line_no", decimal_or_zero("tokens").alias("tokens_num"))
 
 
 def clean_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule fields read as loosely written numbers."""
     prizes = _tables(spark, tables_dir).prize_schedule
     return prizes.select(
         "line_no",
@@ -464,6 +515,7 @@ def clean_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report numbers as display text with thousands separators."""
     report = _report(_tables(spark, tables_dir))
     return report.select(
         "rank",
@@ -475,6 +527,7 @@ def format_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report USD prizes as display text."""
     report = _report(_tables(spark, tables_dir))
     return report.select("rank", format_usd_text("usd").alias("usd_text"))
 
@@ -504,6 +557,7 @@ def formatted_payout_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def age_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long ago every uploaded file was modified, in coarse units."""
     files = _tables(spark, tables_dir).upload_files
     return files.select("file_id", age_label_expr("modified_at", REPORT_NOW).alias("label"))
 
@@ -512,10 +566,12 @@ def age_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of every uploaded CSV file, delimiter detected per file."""
     return uploads.read_delimited(_tables(spark, tables_dir).upload_files)
 
 
 def read_id_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of every uploaded ban-list file."""
     files = _tables(spark, tables_dir).upload_files
     return uploads.read_id_list(files.where(F.col("path").startswith("bans/")))
 
@@ -528,11 +584,13 @@ def uploaded_ban_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of every uploaded standings file."""
     files = _tables(spark, tables_dir).upload_files
     return uploads.read_standings(files.where(F.col("path").startswith("standings/")))
 
 
 def source_last_modified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the published standings were last updated."""
     files = _tables(spark, tables_dir).upload_files
     return uploads.source_last_modified(
         files, "standings/result1_data.csv", "standings/result_data.csv", REPORT_NOW
@@ -540,6 +598,7 @@ def source_last_modified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_from_uploaded_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payout report built from an uploaded standings file and prize file."""
     files = _tables(spark, tables_dir).upload_files
     return standings_report(files, "standings/result_data.csv", "prizes/schedule.csv")
 
@@ -602,6 +661,7 @@ def write_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores, publishes raw scores and leaderboard as one committed pair; returns the leaderboard."""
     t = _tables(spark, tables_dir)
     return run_contest(t, sinks.Publication(spark, job_dir(spark, "contest_run", tables_dir)))
 
@@ -629,6 +689,7 @@ def run_contest(t: ContestTables, pub: sinks.Publication) -> DataFrame:
 
 
 def late_event_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How rows received after the window end move players on the leaderboard."""
     t = _tables(spark, tables_dir)
     early, full = scoring.raw_scores_before_and_after(t.game_events, RULES, AS_OF)
     before, after = _board(t, early), _board(t, full)
@@ -667,18 +728,22 @@ def invalid_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids stored more than once, with copies and distinct rows."""
     return audit.repeated_events(_tables(spark, tables_dir).game_events.select(*EVENT_COLUMNS, "platform"))
 
 
 def approx_player_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct players per scoring event type in the window."""
     return audit.approx_player_counts(_tables(spark, tables_dir).game_events, RULES)
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw score values at fixed quantiles."""
     return audit.approx_score_quantiles(_raw(_tables(spark, tables_dir)))
 
 
 def approx_heaviest_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten players with the most events in the window."""
     return audit.heaviest_players(_tables(spark, tables_dir).game_events, RULES)
 
 
