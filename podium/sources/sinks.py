@@ -104,3 +104,16 @@ class Publication:
     def latest(self) -> str | None:
         row = self.committed().agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
+
+    def read_latest(self, part: str = "", fmt: str = "parquet") -> DataFrame | None:
+        """The newest committed version (or one part of it), or None when nothing is published.
+
+        ``fmt="csv"`` reads an export back in the published dialect, every column as text.
+        """
+        version = self.latest()
+        if version is None:
+            return None
+        folder = self.folder(version, part)
+        if fmt == "csv":
+            return self.spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(folder)
+        return self.spark.read.format(fmt).load(folder)

@@ -150,3 +150,13 @@ def test_tables_missing_columns(spark, sf_small, scratch):
         t.game_events
     with pytest.raises(MissingColumns, match="usd"):
         ContestTables(spark, str(folder), strict=True).prize_schedule
+
+
+def test_read_latest_publication(spark, sf_small, scratch):
+    t = ContestTables(spark, sf_small)
+    pub = sinks.Publication(spark, str(scratch / "published"))
+    assert pub.read_latest("leaderboard", "csv") is None
+    board = run_contest(t, pub)
+    published = pub.read_latest("leaderboard", "csv")
+    assert published.columns == list(contest.PUBLISHED_HEADER)
+    assert {r["userId"] for r in published.collect()} == {r["user_id"] for r in board.collect()}
