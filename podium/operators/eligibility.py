@@ -42,8 +42,11 @@ def current_accounts(accounts: DataFrame) -> DataFrame:
     id exported many times costs one partial row per input partition.
     """
     order = F.struct("updated_at", "username", "created_at")
-    latest = F.max_by(F.struct(*ACCOUNT_COLUMNS), order).alias("row")
-    return accounts.groupBy("user_id").agg(latest).select(*(F.col(f"row.{c}").alias(c) for c in ACCOUNT_COLUMNS))
+    rest = [c for c in ACCOUNT_COLUMNS if c != "user_id"]
+    latest = F.max_by(F.struct(*rest), order).alias("row")
+    # The grouping key itself is returned, so the result stays partitioned by id
+    # and a later join on the id needs no further shuffle.
+    return accounts.groupBy("user_id").agg(latest).select("user_id", *(F.col(f"row.{c}").alias(c) for c in rest))
 
 
 def last_value_per_key(accounts: DataFrame) -> DataFrame:

@@ -134,6 +134,30 @@ def scores_from_sums(sums: DataFrame, rules: ContestRules, prefix: str = "") ->
     return boosted_score(kept, rules).select(*RAW_SCORE_COLUMNS)
 
 
+def split_null_group(sums: DataFrame, prefix: str = "") -> DataFrame:
+    """Turns the one null-id group into its reward row and its draw row.
+
+    Null ids do not merge: an outer join on the id would keep null-id rewards and
+    null-id draws apart. A null id's reward events carry only points and its draw
+    events only items, so the group's sums split cleanly. Grouping by the id alone
+    keeps the result partitioned by id, so later joins on the id need no shuffle.
+    """
+    names = [f"{prefix}{n}" for n in ("points_sum", "bonus_sum", "has_reward", "has_items")]
+    points, bonus, reward, items = (F.col(n) for n in names)
+    none = F.lit(None)
+    whole = F.struct(points.alias("p"), bonus.alias("b"), reward.alias("r"), items.alias("i"))
+    reward_row = F.struct(points.alias("p"), none.cast("long").alias("b"), reward.alias("r"), none.cast("boolean").alias("i"))
+    draw_row = F.struct(none.cast(points_sum_type(sums, names[0])).alias("p"), bonus.alias("b"),
+                        none.cast("boolean").alias("r"), items.alias("i"))
+    parts = F.when(F.col("user_id").isNull(), F.array(reward_row, draw_row)).otherwise(F.array(whole))
+    exploded = sums.select("user_id", F.explode(parts).alias("_m"))
+    return exploded.select("user_id", *(F.col(f"_m.{k}").alias(n) for k, n in zip("pbri", names)))
+
+
+def points_sum_type(df: DataFrame, column: str) -> str:
+    return df.schema[column].dataType.simpleString()
+
+
 def raw_scores(events: DataFrame, rules: ContestRules) -> DataFrame:
     """Every participant's score over the window, before eligibility or bans.
 
@@ -141,8 +165,8 @@ def raw_scores(events: DataFrame, rules: ContestRules) -> DataFrame:
     empty. Rows with a null id do not merge: null-id rewards and null-id draws give
     separate rows, as an outer join on the id would.
     """
-    sums = score_event_rows(events, rules).groupBy("user_id", null_side()).agg(*metric_sums())
-    return scores_from_sums(sums, rules)
+    sums = score_event_rows(events, rules).groupBy("user_id").agg(*metric_sums())
+    return scores_from_sums(split_null_group(sums), rules)
 
 
 def raw_scores_before_and_after(events: DataFrame, rules: ContestRules, received_before) -> tuple[DataFrame, DataFrame]:

@@ -147,3 +147,21 @@ def test_cluster_settings():
 
     conf = cluster_settings(8000)
     assert conf["spark.sql.shuffle.partitions"] == "24000" and conf["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_joins_with_accounts_reuse_the_aggregations_partitioning(spark, t):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    previous = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        labelled = eligibility.label_scores(
+            scoring.raw_scores(t.game_events, RULES), eligibility.eligible_accounts(t.accounts, RULES),
+            eligibility.distinct_ids(t.banned_ids),
+        )
+        plan = _plan(labelled)
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    # Scores by player, accounts by id and ban ids: one shuffle each, none for the joins.
+    assert plan.count("Exchange hashpartitioning") == 3 and plan.count("SortMergeJoin") == 2
