@@ -165,3 +165,13 @@ def test_joins_with_accounts_reuse_the_aggregations_partitioning(spark, t):
             spark.conf.set(k, v)
     # Scores by player, accounts by id and ban ids: one shuffle each, none for the joins.
     assert plan.count("Exchange hashpartitioning") == 3 and plan.count("SortMergeJoin") == 2
+
+
+def test_one_pass_early_scores_equal_scoring_the_early_rows(t):
+    from datetime import datetime, timezone
+
+    as_of = datetime(2025, 9, 29, 16, tzinfo=timezone.utc)
+    early, full = scoring.raw_scores_before_and_after(t.game_events, RULES, as_of)
+    received = t.game_events.where(F.col("received_at") < F.lit(as_of))
+    assert rows(early) == rows(scoring.raw_scores(received, RULES))
+    assert rows(full) == rows(scoring.raw_scores(t.game_events, RULES))
