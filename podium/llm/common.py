@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 import sys
 import uuid
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,9 +36,9 @@ def split_words(col: Column, separators: str = SPACE) -> Column:
     return F.array_remove(F.split(F.coalesce(col, F.lit("")), separators), "")
 
 
-def row_hash(*cols: Column) -> Column:
-    """64-bit hash that, with the document id, tells rows of a repeated id apart."""
-    return F.xxhash64(*cols)
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, also when lambdas use it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

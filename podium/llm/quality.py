@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.common import read_table, split_words
+from podium.llm.common import let, read_table, split_words
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -65,15 +65,10 @@ def _repeat_words(words: Column) -> Column:
     def repeats(h: Column) -> Column:
         windows = F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i")))
         return F.when(
-            F.size(F.array_distinct(h)) < F.size(h), _let(_let(F.sort_array(windows), repeated_starts), covered)
+            F.size(F.array_distinct(h)) < F.size(h), let(let(F.sort_array(windows), repeated_starts), covered)
         ).otherwise(F.lit(0).cast("long"))
 
-    return _let(hashes, repeats)
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluates ``value`` once and hands it to ``body``, inside the projection."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+    return let(hashes, repeats)
 
 
 def measures(text: Column) -> Column:
@@ -88,13 +83,13 @@ def measures(text: Column) -> Column:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             symbols.cast("long").alias("n_symbols"),
-            _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeat_words(words).alias("n_repeat_words"),
             F.size(stops).cast("long").alias("n_stop_words"),
             F.size(lines).cast("long").alias("n_lines"),
         )
 
-    return _let(split_words(text), counts)
+    return let(split_words(text), counts)
 
 
 def _metric(name: str, m: Column) -> Column:
