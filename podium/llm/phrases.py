@@ -129,6 +129,12 @@ def is_contaminated(found: Column) -> Column:
     return (found["n_hit"] > 0) & (20 * found["n_hit"] >= found["n_words"])
 
 
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns included, that are not contaminated."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return find_phrases(rows, benchmark).filter(~is_contaminated(F.col("found"))).select("row.*")
+
+
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: word counts, items found, their digest, and the verdict."""
     found = F.col("found")

@@ -136,7 +136,7 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows of ``docs``, all columns included, whose text breaks no rule."""
-    return docs.filter(F.size(failed_rules(measures(docs["text"]), rules)) == 0)
+    return docs.filter(let(measures(docs["text"]), lambda m: F.size(failed_rules(m, rules)) == 0))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

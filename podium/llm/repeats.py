@@ -212,6 +212,26 @@ def _with_ranges(docs: DataFrame) -> DataFrame:
     return rows.join(repeated_ranges(docs), F.col("of") == F.col("key"), "left").select("row", "ranges")
 
 
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns included, their ``text`` without repeated strings.
+
+    A character of which a byte is removed goes as a whole. Null texts stay null.
+    """
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(names, batch.column("row").flatten(), strict=True))
+            cut = [
+                t if t is None or not r else b"".join(kept_parts(t.encode(), r)[0]).decode("utf-8", "ignore")
+                for t, r in zip(columns["text"].to_pylist(), batch.column("ranges").to_pylist(), strict=True)
+            ]
+            columns["text"] = pa.array(cut, columns["text"].type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names)
+
+    return _with_ranges(docs).mapInArrow(run, docs.schema)
+
+
 def _per_text(work: Callable[[bytes, list[dict]], tuple], names: list[str], kinds: list[pa.DataType]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,15 +30,20 @@ def _fingerprint(text: str, size: int) -> int:
     return int.from_bytes(np.packbits(2 * set_bits > len(raw)).tobytes(), "big", signed=True)
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprints(docs: DataFrame, size: int = 3) -> DataFrame:
-    """``doc_id`` and the SimHash ``bits`` of every document (texts without words: zero)."""
+    """``doc_id``, a ``row_key`` and the SimHash ``bits`` of every document (without words: zero)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [_fingerprint(t.as_py() or "", size) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.int64())], ["doc_id", "bits"])
+            bits = pa.array([_fingerprint(t.as_py() or "", size) for t in batch.column("text")], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), bits], ["doc_id", "row_key", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bits long")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, bits long"
+    return docs.select("doc_id", _row_key().alias("row_key"), "text").mapInArrow(run, schema)
 
 
 def _popcounts(bits: Column) -> Column:
@@ -86,6 +91,16 @@ def near_pairs(points: DataFrame, distance: int = 3) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, size: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' fingerprints, and the distinct ones with the ``root`` of their group."""
+    prints = stored(fingerprints(docs, size), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    classes = stored(prints.groupBy("bits").agg(first, F.count("*").alias("n")), "classes")
+    roots = connected_components(near_pairs(classes, distance))
+    rooted = classes.join(roots, classes["bits"] == roots["node"], "left")
+    return prints, rooted.select(F.col("bits").alias("of"), "first", "n", F.coalesce("root", "bits").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 3) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint``, ``component_id``, ``n_documents``.
 
@@ -95,18 +110,23 @@ def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 3) -> DataFr
     a group of copies costs one point. Null and blank texts have fingerprint zero
     and link like others; rows without an id are grouped too but never name a group.
     """
-    prints = stored(fingerprints(docs, size), "fingerprints")
-    classes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "classes")
-    roots = connected_components(near_pairs(classes, distance))
-    rooted = classes.join(roots, classes["bits"] == roots["node"], "left")
-    rooted = rooted.select("bits", "first_id", "n", F.coalesce("root", "bits").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("n").alias("n_documents"))
-    groups = rooted.select(F.col("bits").alias("of"), "root").join(named, "root").drop("root")
-    return prints.join(groups, prints["bits"] == groups["of"]).select(
+    prints, rooted = _grouped(docs, size, distance)
+    named = rooted.groupBy("root").agg(F.min("first")["doc_id"].alias("component_id"), F.sum("n").alias("n_documents"))
+    groups = rooted.select("of", "root").join(named, "root").drop("root")
+    return prints.join(groups, F.col("bits") == F.col("of")).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "n_documents"
     )
 
 
+def keep_one_of_each(docs: DataFrame, size: int = 3, distance: int = 3) -> DataFrame:
+    """The rows of ``docs``, all columns included, with the smallest id of each near-duplicate group."""
+    _, rooted = _grouped(docs, size, distance)
+    keep = stored(rooted.groupBy("root").agg(F.min("first")["row_key"].alias("kept_key")).select("kept_key"), "kept")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _row_key().alias("key"))
+    kept = rows.join(keep, F.col("key") == F.col("kept_key"), "left_semi")
+    return kept.dropDuplicates(["key", "id"]).select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints and near-duplicate groups of all rows of the ``documents`` table."""
     return near_duplicates(read_table(spark, folder, "documents"))
