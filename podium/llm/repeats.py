@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,12 @@ SPAN = LENGTH - ANCHOR + 1
 REACH = LENGTH - ANCHOR
 WIDTH = ANCHOR + 2 * REACH
 CHUNK_BYTES = 1_000_000
-# Suffixes around anchors that are merged at a time, and at most for one anchor.
+# Suffixes that are merged at a time.
 MERGED = 40_000
+# An anchor with more places than this is split by what stands next to it.
+OFTEN = 5_000
+# A string of LENGTH bytes has at least this many on one side of its anchor.
+SIDE = REACH // 2
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 WHOLE = 2**31 - 1
 
@@ -123,7 +128,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each anchor of each text; copies that follow each other count once."""
+    """The bytes around each anchor of each text; copies that follow each other count once.
+
+    Places of one anchor form a group. For a frequent anchor, a repeated string also has
+    the SIDE bytes before or after the anchor in common, so each place joins two groups,
+    one for either side, and no group has to hold all places.
+    """
     before = None
     for batch in batches:
         keys, groups, spots, rows = [], [], [], []
@@ -132,11 +142,15 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 continue
             before, padded = key, b"\xfe" * REACH + text.as_py().encode() + b"\xff" * REACH
             for place in places.as_py():
-                keys.append(key)
-                groups.append(place["group"])
-                spots.append(place["at"])
-                rows.append(padded[place["at"]:place["at"] + WIDTH])
-        columns = [pa.array(groups, pa.string()), pa.array(keys, pa.binary()), pa.array(spots, pa.int32()), pa.array(rows, pa.binary())]
+                around, sides = padded[place["at"]:place["at"] + WIDTH], [b""]
+                if place["often"]:
+                    sides = [b"<" + around[REACH - SIDE:REACH], b">" + around[REACH + ANCHOR:REACH + ANCHOR + SIDE]]
+                for side in sides:
+                    keys.append(key)
+                    groups.append(xxhash.xxh64_intdigest(side, place["anchor"] % 2**64) - 2**63)
+                    spots.append(place["at"])
+                    rows.append(around)
+        columns = [pa.array(groups, pa.int64()), pa.array(keys, pa.binary()), pa.array(spots, pa.int32()), pa.array(rows, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["group", "key", "at", "around"])
 
 
@@ -157,7 +171,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = pa.Table.from_batches([batch])
         held = new if held is None else pa.concat_tables([held, new])
         if held.num_rows >= MERGED:
-            groups = held.column("group").to_numpy(zero_copy_only=False)
+            groups = held.column("group").to_numpy()
             cut = int(np.flatnonzero(groups == groups[-1])[0])  # the last group may go on
             if cut:
                 yield ranges(held.slice(0, cut))
@@ -179,15 +193,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     places = copies.select("key", F.inline("found")).select("key", "at", "anchor")
     often = places.groupBy("anchor").agg(F.count("*").alias("places")).filter("places > 1")
     shared = places.join(often.withColumnRenamed("anchor", "of"), F.col("anchor") == F.col("of"))
-    # An anchor with very many places is merged two blocks at a time, each pair once.
-    blocks = F.ceil(2 * F.col("places") / MERGED).cast("int")
-    own = F.pmod(F.xxhash64("key", "at"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    shared = shared.select("key", "at", "anchor", own.alias("own"), other)
-    group = F.concat_ws(":", "anchor", F.least("own", "other"), F.greatest("own", "other"))
-    spots = shared.groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("at", group.alias("group"))).alias("places"))
+    place = F.struct("at", "anchor", (F.col("places") > OFTEN).alias("often"))
+    spots = shared.groupBy(F.col("key").alias("of")).agg(F.collect_list(place).alias("places"))
     around = texts.join(spots, F.col("key") == F.col("of")).select("key", "text", "places").mapInArrow(
-        _surroundings, "group string, key binary, at int, around binary"
+        _surroundings, "group long, key binary, at int, around binary"
     )
     merged = around.repartition("group").sortWithinPartitions("group").mapInArrow(_merged, "key binary, start int, end int")
     whole = copies.filter("n > 1").select("key", F.lit(0).alias("start"), F.lit(WHOLE).alias("end"))
