@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -88,8 +89,9 @@ def level(lengths: list[int], capacity: int) -> tuple[np.ndarray, int]:
 class WordIds:
     """Token ids of texts as little-endian 32-bit integers, by way of distinct words.
 
-    The tokenizer never joins text across a space or a newline, so a text's ids are
-    the ids of its pieces between them, and each distinct piece is encoded once.
+    The tokenizer lower-cases and never joins text across a space, a newline, or a
+    letter and a punctuation mark. So texts are split there, and each distinct piece
+    is encoded once.
     """
 
     def __init__(self, tokenizer: str):
@@ -97,32 +99,34 @@ class WordIds:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer, self.bytes = Tokenizer.from_str(tokenizer), ByteLevel(add_prefix_space=False, use_regex=False)
-        self.model, self.words, self.runs = self.tokenizer.model, {"": b""}, {}
+        self.model, self.words = self.tokenizer.model, {"": b""}
+        self.marks = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
+
+    def split(self, text: str) -> list[str]:
+        # The tokenizer lower-cases each character alone, without a form for word ends.
+        plain = text.replace("\u03a3", "\u03c3").lower()
+        return self.marks.sub(r" \1", plain).replace("\n", " ").split(" ")
 
     def learn(self, new: list[str]) -> None:
-        """Encodes new words; lower-cased letters with a last stop or comma are two runs."""
-        tokenize, runs, other = self.model.tokenize, self.runs, []
+        """Encodes new words: plain letters by the model alone, others by the whole tokenizer."""
+        tokenize, other = self.model.tokenize, []
         for word in new:
-            plain = word.lower()
-            parts = (plain[:-1], plain[-1]) if plain[-1] in ".," else (plain,)
-            # Lower case of these two capitals depends on the library.
-            if not parts[0].isalpha() or not (word.isascii() or is_normalized("NFC", word)) or "Σ" in word or "İ" in word:
+            if word.isascii() and word.isalpha():
+                self.words[word] = array("I", [t.id for t in tokenize(word)]).tobytes()
+            elif word.isalpha() and is_normalized("NFC", word):
+                letters = self.bytes.pre_tokenize_str(word)[0][0]
+                self.words[word] = array("I", [t.id for t in tokenize(letters)]).tobytes()
+            else:
                 other.append(word)
-                continue
-            for part in parts:
-                if part not in runs:
-                    letters = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
-                    runs[part] = array("I", [t.id for t in tokenize(letters)]).tobytes()
-            self.words[word] = b"".join(map(runs.__getitem__, parts))
         encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
         self.words.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, encoded, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [self.split(text) for text in texts]
         distinct = set().union(*split)
         new = [w for w in distinct if w not in self.words]
         if len(self.words) + len(new) > REMEMBERED:
-            self.words, self.runs, new = {"": b""}, {}, [w for w in distinct if w]
+            self.words, new = {"": b""}, [w for w in distinct if w]
         self.learn(new)
         return (b"".join(map(self.words.__getitem__, words)) for words in split)
 
