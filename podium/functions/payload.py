@@ -12,6 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Follows a payload while it is parsed, to show where the JSON value ends.
+END_MARK = "end-of-payload"
+
+
 def empty_variant_array() -> Column:
     return F.array().cast("array<variant>")
 
@@ -20,15 +24,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _single_value(parsed: Column, otherwise: Column) -> Column:
+    """The value from an array of it and the end mark, if that is what was parsed."""
+    items = F.variant_get(parsed, "$", "array<variant>")
+    end = F.try_variant_get(F.get(items, F.lit(1)), "$", "string")
+    return F.when((F.size(items) == 2) & (end == END_MARK), F.get(items, F.lit(0))).otherwise(otherwise)
+
+
+def _with_end(payload: Column) -> Column:
+    # The parser stops after the first value; inside an array, text that follows it
+    # is an error or one more element.
+    return F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]'))
+
+
 def parse_payload(payload: Column | str) -> Column:
-    """Payload text as a variant; null stays null and malformed JSON fails the query."""
-    return F.parse_json(_col(payload))
+    """Payload text as a variant; null stays null and malformed JSON fails the query.
+
+    Text after the JSON value makes it malformed.
+    """
+    p = _col(payload)
+    fail = F.raise_error(F.concat(F.lit("malformed JSON payload: "), F.substring(p, 1, 200))).cast("variant")
+    return F.when(p.isNotNull(), _single_value(F.parse_json(_with_end(p)), fail))
 
 
 def payload_is_valid(payload: Column | str) -> Column:
     """Null for a null payload, else whether the text is one well-formed JSON value."""
     p = _col(payload)
-    return F.when(p.isNotNull(), F.try_parse_json(p).isNotNull())
+    value = _single_value(F.try_parse_json(_with_end(p)), F.lit(None).cast("variant"))
+    return F.when(p.isNotNull(), value.isNotNull())
 
 
 def json_type(value: Column) -> Column:
@@ -55,7 +78,14 @@ def json_path_text(doc: Column, path: str) -> Column:
 
     Null when the path is missing, leads through a non-object or holds JSON null.
     """
-    return F.variant_get(doc, path, "string")
+    return _number_as_written(F.variant_get(doc, path, "variant"))
+
+
+def _number_as_written(value: Column) -> Column:
+    """A variant as text. A short number of a fraction type was written with a fraction."""
+    text = F.variant_get(value, "$", "string")
+    fraction = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE|FLOAT)") & text.rlike("^-?[0-9]{1,18}$")
+    return F.when(fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def json_array_or_empty(doc: Column, path: str) -> Column:
@@ -81,7 +111,7 @@ def json_item_int(item: Column, field: str) -> Column:
     Null when the element is not an object, lacks the member or holds JSON null;
     a JSON integer and integer text read alike; any other value fails the query.
     """
-    return strict_int(F.variant_get(item, f"$.{field}", "string"), "int", field)
+    return strict_int(_number_as_written(F.variant_get(item, f"$.{field}", "variant")), "int", field)
 
 
 def strict_amount(text: Column) -> Column:

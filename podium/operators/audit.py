@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from podium.functions.payload import json_path_text, payload_is_valid
 from podium.operators.scoring import filter_event_types, filter_time_window
 from podium.rules import ContestRules
-from podium.session import spread_small_input
 
 
 def invalid_payloads(events: DataFrame, rules: ContestRules) -> DataFrame:
@@ -19,7 +18,7 @@ def invalid_payloads(events: DataFrame, rules: ContestRules) -> DataFrame:
     ``bad_rarity`` for a draw item whose rarity is present, not null and not an
     integer. Nothing here raises, so the whole log can be screened in one pass.
     """
-    scoring = spread_small_input(filter_event_types(events, rules.scoring_types))
+    scoring = filter_event_types(events, rules.scoring_types)
     doc = F.try_parse_json(F.col("payload"))
     scoring = scoring.select("event_id", "user_id", "name", payload_is_valid("payload").alias("valid"), doc.alias("doc"))
 
@@ -47,16 +46,15 @@ def invalid_payloads(events: DataFrame, rules: ContestRules) -> DataFrame:
 def repeated_events(events: DataFrame) -> DataFrame:
     """Event ids stored more than once, with the number of copies and of distinct rows.
 
-    Rows are compared whole, nulls equal. The first aggregation is keyed by the
-    whole row, so exact copies merge on the map side and even a group of copies
-    holding a large share of the log spreads over every task; the second, keyed
-    by event id, only adds up one partial count per distinct row.
+    Ids are counted first, which shuffles nothing but ids. Only rows of repeated ids
+    are then compared whole, nulls equal; keyed by the whole row, exact copies merge
+    on the map side, so even a very large group of copies spreads over every task.
     """
-    per_row = events.groupBy(F.struct(*events.columns).alias("row")).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_row.groupBy(F.col("row.event_id").alias("event_id"))
-        .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-        .where(F.col("copies") > 1)
+    repeated = events.groupBy(F.col("event_id").alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rows = events.join(repeated, F.col("event_id").eqNullSafe(F.col("of")), "left_semi")
+    per_row = rows.groupBy(F.struct(*events.columns).alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    return per_row.groupBy(F.col("row.event_id").alias("event_id")).agg(
+        F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows")
     )
 
 

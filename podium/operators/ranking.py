@@ -164,18 +164,27 @@ def attach_prizes(ranked: DataFrame, prizes: DataFrame, paid_ranks: int) -> Data
     )
 
 
+def off_rate(tokens: Column, usd: Column, rules: ContestRules) -> Column:
+    """Whether USD differs from tokens times the rate, with no digit of the product rounded.
+
+    The rate is split into a whole number and a power of ten, which go to either side.
+    """
+    digits = -rules.usd_rate.as_tuple().exponent
+    whole = int(rules.usd_rate.scaleb(digits))
+    return usd * F.lit(10**digits) != tokens * F.lit(whole)
+
+
 def prize_pool_totals(prizes: DataFrame, report: DataFrame, rules: ContestRules) -> DataFrame:
     """Scheduled and awarded totals, and how many schedule rows are off the USD rate.
 
     Both inputs are stacked and totalled in one aggregation, one output row.
     """
-    rate = F.lit(rules.usd_rate)
     none = F.lit(None).cast(EXACT)
     paid = F.col("rank") <= rules.paid_ranks
     schedule_rows = prizes.select(
         F.when(paid, F.col("tokens")).alias("s_tokens"),
         F.when(paid, F.col("usd")).alias("s_usd"),
-        (F.col("usd") != F.col("tokens") * rate).alias("off_rate"),
+        off_rate(F.col("tokens"), F.col("usd"), rules).alias("off_rate"),
         none.alias("a_tokens"),
         none.alias("a_usd"),
     )
@@ -212,7 +221,7 @@ def prize_schedule_issues(prize_rows: DataFrame, rules: ContestRules, line_colum
         F.when(~blank & ~whole, F.lit("bad_rank")),
         F.when(whole & (F.col(line_column) < last_line), F.lit("repeated_rank")),
         F.when(whole & (place > rules.paid_ranks), F.lit("past_paid_ranks")),
-        F.when(~blank & (usd != tokens * F.lit(rules.usd_rate)), F.lit("off_rate")),
+        F.when(~blank & off_rate(tokens, usd, rules), F.lit("off_rate")),
     ))
     flagged = prize_rows.select(F.col(line_column).alias("line_no"), "place", "tokens", "usd", issues.alias("issues"))
     return flagged.select("line_no", "place", "tokens", "usd", F.explode("issues").alias("issue"))

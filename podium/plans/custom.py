@@ -1,10 +1,10 @@
 """Scoring and eligibility written as Spark SQL, for ``custom_scoring``.
 
 These two queries compute the same rows as the built-in operators, in the form
-a contest organiser would hand in their own: SQL over the registered
-``game_events`` and ``accounts`` views, returning the required columns. Every
-contest constant is a named parameter; ``sql_args`` binds them from a
-``ContestRules``, so ``spark.sql(SCORING_SQL, args=sql_args(rules))`` runs it.
+a contest organiser would hand in their own: SQL over ``{events}`` and
+``{accounts}``, returning the required columns. Every contest constant is a named
+parameter; ``sql_args`` binds them from a ``ContestRules``, so
+``spark.sql(SCORING_SQL, args=sql_args(rules), events=events)`` runs it.
 """
 
 from __future__ import annotations
@@ -14,40 +14,34 @@ from pyspark.sql import functions as F
 from podium.rules import ContestRules
 
 SCORING_SQL = """
-WITH counted AS (
-  SELECT user_id, name, parse_json(payload) AS doc
-  FROM game_events
-  WHERE created_at >= :start AND created_at < :end
-    AND (array_contains(:reward_types, name) OR array_contains(:draw_types, name))
-),
-points AS (
+SELECT user_id,
+       CAST(points * (1 + :bonus_step * CAST(bonus_items AS DECIMAL(20, 0))) AS DECIMAL(38, 2)) AS score,
+       points,
+       bonus_items
+FROM (
   SELECT user_id,
-         CAST(SUM(CAST(COALESCE(CAST(NULLIF(variant_get(doc, :direct_path, 'string'), '') AS BIGINT), 0) AS DECIMAL(20, 0))
-                + CAST(COALESCE(CAST(NULLIF(variant_get(doc, :nested_path, 'string'), '') AS BIGINT), 0) AS DECIMAL(20, 0)))
-              AS DECIMAL(29, 0)) AS points
-  FROM counted
-  WHERE array_contains(:reward_types, name)
-  GROUP BY user_id
-),
-bonus AS (
-  SELECT c.user_id, COUNT_IF(CAST(variant_get(item, :item_path, 'string') AS INT) = :item_value) AS bonus_items
-  FROM counted c
-  LATERAL VIEW explode(COALESCE(try_variant_get(c.doc, :items_path, 'array<variant>'), CAST(array() AS ARRAY<VARIANT>))) t AS item
-  WHERE array_contains(:draw_types, c.name)
-  GROUP BY c.user_id
+         CAST(COALESCE(SUM(amount), 0) AS DECIMAL(29, 0)) AS points,
+         COALESCE(SUM(SIZE(FILTER(drawn, i -> CAST(variant_get(i, :item_path, 'string') AS INT) = :item_value))), 0) AS bonus_items
+  FROM (
+    SELECT user_id, is_reward,
+           CASE WHEN is_reward THEN AGGREGATE(
+             TRANSFORM(ARRAY(variant_get(doc, :direct_path, 'string'), variant_get(doc, :nested_path, 'string')),
+                       a -> CAST(CAST(NULLIF(a, '') AS BIGINT) AS DECIMAL(20, 0))),
+             CAST(0 AS DECIMAL(29, 0)), (total, a) -> CAST(total + COALESCE(a, 0) AS DECIMAL(29, 0))) END AS amount,
+           CASE WHEN NOT is_reward THEN try_variant_get(doc, :items_path, 'array<variant>') END AS drawn
+    FROM (SELECT user_id, array_contains(:reward_types, name) AS is_reward, parse_json(payload) AS doc
+          FROM {events}
+          WHERE created_at >= :start AND created_at < :end AND array_contains(concat(:reward_types, :draw_types), name))
+  )
+  WHERE is_reward OR SIZE(drawn) > 0
+  GROUP BY user_id, CASE WHEN user_id IS NULL THEN is_reward END
 )
-SELECT COALESCE(p.user_id, b.user_id) AS user_id,
-       CAST(CAST(COALESCE(p.points, 0) AS DECIMAL(29, 0))
-            * (1 + :bonus_step * CAST(COALESCE(b.bonus_items, 0) AS DECIMAL(20, 0))) AS DECIMAL(38, 2)) AS score,
-       CAST(COALESCE(p.points, 0) AS DECIMAL(29, 0)) AS points,
-       CAST(COALESCE(b.bonus_items, 0) AS BIGINT) AS bonus_items
-FROM points p FULL OUTER JOIN bonus b ON p.user_id = b.user_id
 """
 
 ELIGIBILITY_SQL = """
 WITH current AS (
   SELECT user_id, max_by(struct(username, created_at), struct(updated_at, username, created_at)) AS row
-  FROM accounts
+  FROM {accounts}
   GROUP BY user_id
 )
 SELECT user_id,

@@ -32,7 +32,7 @@ from podium.functions.text import utc_instant
 from podium.operators import audit, eligibility, ranking, risk, scoring
 from podium.plans import contest, custom
 from podium.rules import DEFAULT_RULES, UTC
-from podium.session import configure, job_dir, spread_small_input
+from podium.session import configure, job_dir
 from podium.sources import sinks, uploads
 from podium.sources.tables import ContestTables
 
@@ -134,7 +134,7 @@ def route_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each payload is valid JSON, and the JSON type of its output member."""
-    events = spread_small_input(_tables(spark, tables_dir).game_events)
+    events = _tables(spark, tables_dir).game_events
     doc = F.try_parse_json("payload")
     output = json_member(doc, "$.output")
     return events.select(
@@ -706,11 +706,9 @@ def late_event_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def custom_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaderboard and report steps run on SQL scoring and eligibility queries."""
     t = _tables(spark, tables_dir)
-    t.game_events.createOrReplaceTempView("game_events")
-    t.accounts.createOrReplaceTempView("accounts")
     args = custom.sql_args(RULES)
-    scores = spark.sql(custom.SCORING_SQL, args=args)
-    eligible = spark.sql(custom.ELIGIBILITY_SQL, args=args)
+    scores = spark.sql(custom.SCORING_SQL, args=args, events=t.game_events)
+    eligible = spark.sql(custom.ELIGIBILITY_SQL, args=args, accounts=t.accounts)
     return contest.custom_scoring(scores, eligible, _banned(t), _prizes(t), RULES)
 
 

@@ -1,41 +1,22 @@
 -- assign_ordinal: DuckDB over the contest tables registered as views under their names.
-WITH counted AS (
-  SELECT * FROM game_events
-  WHERE created_at >= TIMESTAMPTZ '2025-09-23 16:00:00+00' AND created_at < TIMESTAMPTZ '2025-09-29 16:00:00+00'
+WITH graded AS (
+  SELECT user_id, name = 'SpendLootAction' AS is_draw,
+         list_sum(list_transform(json_extract_string(payload, ['$.output.points.amount', '$.output.rewards.points.amount']),
+                                 lambda a: CAST(NULLIF(a, '') AS BIGINT))) AS amount,
+         CASE WHEN json_type(payload, '$.output') = 'ARRAY' THEN json_array_length(payload, '$.output') ELSE 0 END AS n_drawn,
+         len(list_filter(json_extract_string(payload, '$.output[*].rarity'), lambda r: CAST(r AS INTEGER) = 2)) AS n_rare
+  FROM game_events
+  WHERE created_at BETWEEN TIMESTAMPTZ '2025-09-23 16:00:00+00' AND TIMESTAMPTZ '2025-09-29 15:59:59.999999+00'
     AND name IN ('ClaimQuestAction', 'UnlockQuestAction', 'SpendLootAction')
 ),
-points AS (
-  SELECT user_id,
-         CAST(SUM(CAST(COALESCE(CAST(NULLIF(json_extract_string(payload, '$.output.points.amount'), '') AS BIGINT), 0) AS DECIMAL(20, 0))
-                + CAST(COALESCE(CAST(NULLIF(json_extract_string(payload, '$.output.rewards.points.amount'), '') AS BIGINT), 0) AS DECIMAL(20, 0))) AS DECIMAL(29, 0)) AS points
-  FROM counted
-  WHERE name IN ('ClaimQuestAction', 'UnlockQuestAction')
-  GROUP BY user_id
-),
-items AS (
-  SELECT c.event_id, c.user_id, t.i + 1 AS pos,
-         CAST(json_extract_string(json_extract(c.payload, '$.output[' || t.i || ']'), '$.rarity') AS INTEGER) AS rarity
-  FROM counted c,
-       range(0, CASE WHEN json_type(c.payload, '$.output') = 'ARRAY'
-                     THEN CAST(json_array_length(c.payload, '$.output') AS BIGINT) ELSE 0 END) AS t(i)
-  WHERE c.name = 'SpendLootAction'
-),
-bonus AS (
-  SELECT user_id, CAST(COUNT(*) FILTER (WHERE rarity = 2) AS BIGINT) AS bonus_items
-  FROM items
-  GROUP BY user_id
-),
-merged AS (
-  SELECT COALESCE(p.user_id, b.user_id) AS user_id, p.points, b.bonus_items
-  FROM points p FULL OUTER JOIN bonus b ON p.user_id = b.user_id
-),
 raw AS (
-  SELECT user_id,
-         CAST(CAST(COALESCE(points, 0) AS DECIMAL(20, 0))
-              * CAST(1 + COALESCE(bonus_items, 0) * 0.10 AS DECIMAL(18, 2)) AS DECIMAL(38, 2)) AS score,
-         CAST(COALESCE(points, 0) AS DECIMAL(29, 0)) AS points,
-         CAST(COALESCE(bonus_items, 0) AS BIGINT) AS bonus_items
-  FROM merged
+  SELECT user_id, CAST(points * (10 + bonus_items) / 10.0 AS DECIMAL(38, 2)) AS score, points, bonus_items
+  FROM (SELECT user_id,
+               CAST(COALESCE(SUM(amount) FILTER (NOT is_draw), 0) AS DECIMAL(29, 0)) AS points,
+               CAST(COALESCE(SUM(n_rare) FILTER (is_draw), 0) AS BIGINT) AS bonus_items
+        FROM graded
+        WHERE NOT is_draw OR n_drawn > 0
+        GROUP BY user_id, user_id IS NULL AND is_draw)
 )
 SELECT CAST(row_number() OVER (ORDER BY score DESC, points DESC, bonus_items DESC, user_id ASC NULLS FIRST) AS BIGINT) AS ord, user_id, score
 FROM raw

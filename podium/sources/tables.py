@@ -62,14 +62,17 @@ class MissingColumns(ValueError):
     """A stored table lacks columns its schema declares."""
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path`` read with ``schema``; fails naming any declared column it lacks.
+def read_table(
+    spark: SparkSession, path: str, schema: T.StructType, required: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The table at ``path`` read with ``schema``; fails naming any required column it lacks.
 
-    A declared column missing from the files would otherwise read as nulls. The
+    All columns are required unless ``required`` names some; others that the files
+    lack read as nulls. The
     check reads the stored schema from file footers, not the data.
     """
     stored = set(spark.read.parquet(path).columns)
-    missing = [name for name in schema.names if name not in stored]
+    missing = [name for name in required or schema.names if name not in stored]
     if missing:
         raise MissingColumns(f"{path} lacks column(s): {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)
@@ -110,19 +113,23 @@ def prune_to_window(events: DataFrame, rules, date_column: str) -> DataFrame:
     return events.where((F.col(date_column) >= F.lit(first)) & (F.col(date_column) <= F.lit(last)))
 
 
-def read_optional(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:
-    """A table that may be absent: a missing path or column reads as no rows, with a warning.
+def read_optional(
+    spark: SparkSession, path: str, schema: T.StructType, strict: bool = False, required: tuple[str, ...] | None = None
+) -> DataFrame:
+    """A table that may be absent: a missing path reads as no rows, with a warning.
 
-    With ``strict`` a missing table or column raises instead.
+    So does a missing column, unless ``required`` names those that matter: then only
+    they are checked, and a table that is there but lacks one always raises. With
+    ``strict`` a missing table or column raises too.
     """
     try:
-        return read_table(spark, path, schema)
+        return read_table(spark, path, schema, required)
     except AnalysisException as exc:
         if strict or "PATH_NOT_FOUND" not in str(exc):
             raise
         log.warning("table %s not found, reading it as empty", path)
     except MissingColumns as exc:
-        if strict:
+        if strict or required:
             raise
         log.warning("%s; reading it as empty", exc)
     return spark.createDataFrame([], schema)
@@ -153,7 +160,7 @@ class ContestTables:
 
     @cached_property
     def banned_ids(self) -> DataFrame:
-        return read_optional(self.spark, self.path("banned_ids"), BANNED_IDS_SCHEMA, self.strict)
+        return read_optional(self.spark, self.path("banned_ids"), BANNED_IDS_SCHEMA, self.strict, ("userid",))
 
     @cached_property
     def prize_schedule(self) -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from podium.functions.numbers import EXACT, clean_number, strip_outer_space
 
-# A double-quoted stretch; an unclosed quote runs to the end of the text.
-QUOTED = r'"(?:[^"]|"")*(?:"|\z)'
+# The patterns take runs of characters without giving any back, so that a field or
+# line of any length needs no stack. A double-quoted stretch; an unclosed quote runs to the end of the text.
+QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)'
 # A record: quoted stretches (which may hold newlines) or any non-newline text.
-RECORD = rf'(?:{QUOTED}|[^"\n])+'
+RECORD = rf'(?:{QUOTED}|[^"\n]++)++'
 # Candidate delimiters in order of preference when counts tie.
 DELIMITERS = (",", "\t", ";")
 BLANK = r"(?U)^\s*$"
@@ -28,7 +29,7 @@ BLANK = r"(?U)^\s*$"
 
 def _field_pattern(delimiter: str) -> str:
     d = {"\t": r"\t"}.get(delimiter, delimiter)
-    return rf'(?:^|(?<={d}))(?:{QUOTED}|[^"{d}])*'
+    return rf'(?:^|(?<={d}))(?:{QUOTED}|[^"{d}]++)*+'
 
 
 def unquote(field: Column) -> Column:
@@ -37,7 +38,7 @@ def unquote(field: Column) -> Column:
 
     def unwrap_part(part: Column) -> Column:
         inner = F.substring(part, 2, 1 << 30)
-        closed = inner.rlike(r'^(?:[^"]|"")*"\z')
+        closed = inner.rlike(r'^(?:[^"]++|"")*+"\z')
         body = F.when(closed, F.substring(inner, F.lit(1), F.length(inner) - 1)).otherwise(inner)
         return F.when(part.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(part)
 
@@ -135,7 +136,7 @@ def read_id_list(uploads: DataFrame) -> DataFrame:
     text = F.replace(F.regexp_replace(F.col("content"), r"^\x{FEFF}", ""), F.lit("\r"), F.lit(""))
     files = uploads.select("path", text.alias("text")).select(
         "path",
-        F.col("text").startswith("\n").alias("blank_first"),
+        F.col("text").rlike(r"(?U)\A[\s&&[^\n]]*\n").alias("blank_first"),
         F.transform(split_records(F.col("text")), lambda r: split_fields(r, ",")).alias("rows"),
     )
     header = F.transform(

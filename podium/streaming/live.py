@@ -50,18 +50,12 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, STATE_STORE)
 
 
-def event_stream(
-    spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The event log as a stream of the Parquet files landing in ``folder`` or below it, oldest first."""
-    reader = (
-        spark.readStream.schema(GAME_EVENTS_SCHEMA)
-        .option("pathGlobFilter", file_pattern)
-        .option("recursiveFileLookup", "true")
-    )
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The event log as a stream of the Parquet files in the folders that ``path`` names, oldest first."""
+    reader = spark.readStream.schema(GAME_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def player_metrics(events: DataFrame, rules: ContestRules) -> DataFrame:
@@ -185,7 +179,9 @@ def current_table(table: Publication) -> DataFrame | None:
 
 
 def _stream_source(t: ContestTables) -> DataFrame:
-    return event_stream(t.spark, t.folder, "game_events.parquet", max_files_per_trigger=1)
+    # A stream's path must be a folder or a pattern; this pattern matches the table
+    # alone, whether it is one file or a folder of part files.
+    return event_stream(t.spark, t.path("game_events")[:-1] + "[t]")
 
 
 def live_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

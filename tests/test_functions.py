@@ -171,3 +171,17 @@ def test_quarantine_flags_exactly_what_fails_scoring(spark, name):
         except RUN_FAILED:
             failed = True
         assert flagged == failed, (name, p)
+
+
+def test_text_after_a_json_value_is_malformed(spark):
+    texts = ['{"a":1}', '{"a":1} x', '{"a":1}{"b":2}', "1 2", '1,"end-of-payload"', "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "p string")
+    assert [r[0] for r in df.select(payload.payload_is_valid("p")).collect()] == [True, False, False, False, False, False, None]
+
+
+def test_amounts_with_a_fraction_are_not_integers(spark):
+    df = spark.createDataFrame([('{"a":5.0}',)], "p string")
+    text = payload.json_path_text(payload.parse_payload("p"), "$.a")
+    assert df.select(text).first()[0] == "5.0"
+    with pytest.raises(Exception, match="invalid amount"):
+        df.select(payload.strict_amount(text)).collect()

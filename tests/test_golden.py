@@ -144,11 +144,10 @@ def test_sql_scoring_runs_through_the_same_report(spark, tables):
     from podium.plans import custom
 
     ev, acc, bans, prizes = tables
-    ev.createOrReplaceTempView("game_events")
-    acc.createOrReplaceTempView("accounts")
     for rules in (RULES, replace(RULES, bonus_step=Decimal("0.25"), top_n=4, placeholder_names=("Hidden Hero", "amy"))):
         args = custom.sql_args(rules)
-        scores, eligible = spark.sql(custom.SCORING_SQL, args=args), spark.sql(custom.ELIGIBILITY_SQL, args=args)
+        scores = spark.sql(custom.SCORING_SQL, args=args, events=ev)
+        eligible = spark.sql(custom.ELIGIBILITY_SQL, args=args, accounts=acc)
         schedule = ranking.read_prize_schedule(prizes)
         got = contest.custom_scoring(scores, eligible, eligibility.distinct_ids(bans), schedule, rules).collect()
         want = contest.payout_report(contest.contest_leaderboard(ev, acc, bans, rules), schedule, rules).collect()

@@ -229,3 +229,15 @@ def test_upload_folder_reads_files_as_upload_rows(spark, scratch):
     latest = uploads.source_last_modified(files, "standings/result1_data.csv", "standings/result_data.csv", now).first()
     assert latest["source"] == "standings/result_data.csv"
     assert latest["updated_at"] == rows["standings/result_data.csv"]["modified_at"]
+
+
+def test_long_fields_and_lines_parse(spark):
+    long = "x" * 100_000
+    for content, want in ((f'a,"{long}"\nb,c', 4), (f"a,{long}\nb,c", 4), (f'a,"{long}', 2)):
+        rows = uploads.read_delimited(spark.createDataFrame([("f.csv", content)], "path string, content string")).collect()
+        assert len(rows) == want and max(len(r["value"]) for r in rows) == len(long)
+
+
+def test_first_line_of_spaces_loses_no_id(spark):
+    files = spark.createDataFrame([("bans.csv", "  \n11\n22\n")], "path string, content string")
+    assert {r["user_id"] for r in uploads.read_id_list(files).collect()} == {"11", "22"}
