@@ -158,7 +158,8 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated ranges of the texts, from places sorted by group."""
 
     def ranges(table: pa.Table) -> pa.RecordBatch:
-        table = table.group_by(["group", "key", "at"]).aggregate([("around", "min")])
+        # A place can be there for two groups, and must not match itself.
+        table = table.group_by(["key", "at"]).aggregate([("around", "min")])
         around = np.frombuffer(b"".join(table.column("around_min").to_pylist()), np.uint8).reshape(-1, WIDTH)
         first, last = merge_suffixes(around)
         hit = np.flatnonzero(last >= 0)
