@@ -50,9 +50,16 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, STATE_STORE)
 
 
-def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event log as a stream of the Parquet files in the folders that ``path`` names, oldest first."""
+def event_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, below: bool = True
+) -> DataFrame:
+    """The event log as a stream of the Parquet files in the folders that ``path`` names, oldest first.
+
+    Files in folders below them belong to the stream too, unless ``below`` is false.
+    """
     reader = spark.readStream.schema(GAME_EVENTS_SCHEMA)
+    if below:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -181,7 +188,7 @@ def current_table(table: Publication) -> DataFrame | None:
 def _stream_source(t: ContestTables) -> DataFrame:
     # A stream's path must be a folder or a pattern; this pattern matches the table
     # alone, whether it is one file or a folder of part files.
-    return event_stream(t.spark, t.path("game_events")[:-1] + "[t]")
+    return event_stream(t.spark, t.path("game_events")[:-1] + "[t]", below=False)
 
 
 def live_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

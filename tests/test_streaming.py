@@ -81,3 +81,11 @@ def test_live_counts_put_late_rows_in_their_own_hour(spark, scratch, arrivals):
         live.start_live_event_counts(live.event_stream(spark, landing), table, str(scratch / "cp")).awaitTermination()
     got = {(r["name"], r["events"]) for r in live.current_table(table).collect()}
     assert got == {("ClaimQuestAction", 4), ("SpendLootAction", 4), ("UnlockQuestAction", 1)}
+
+
+def test_a_table_of_part_files_is_read_once(spark, data_dir, scratch):
+    events = spark.read.parquet(str(data_dir / "sf0.001" / "game_events.parquet"))
+    events.repartition(3).write.parquet(str(scratch / "game_events.parquet"))
+    events.write.parquet(str(scratch / "old" / "game_events.parquet"))
+    counted = {tuple(r) for r in live.live_event_counts(spark, str(scratch)).collect()}
+    assert counted == {tuple(r) for r in live.live_event_counts(spark, str(data_dir / "sf0.001")).collect()} and counted
