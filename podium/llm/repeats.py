@@ -192,8 +192,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     copies = found.groupBy("key").agg(F.count("*").alias("n"), F.first(F.arrays_zip("at", "anchor")).alias("found"))
     copies = stored(copies, "texts")
     places = copies.select("key", F.inline("found")).select("key", "at", "anchor")
-    often = places.groupBy("anchor").agg(F.count("*").alias("places")).filter("places > 1")
-    shared = places.join(often.withColumnRenamed("anchor", "of"), F.col("anchor") == F.col("of"))
+    often = places.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("places")).filter("places > 1")
+    # Written first, so that the join shuffles both sides itself and can split a frequent anchor.
+    shared = places.join(stored(often, "shared-anchors"), F.col("anchor") == F.col("of"))
     place = F.struct("at", "anchor", (F.col("places") > OFTEN).alias("often"))
     spots = shared.groupBy(F.col("key").alias("of")).agg(F.collect_list(place).alias("places"))
     around = texts.join(spots, F.col("key") == F.col("of")).select("key", "text", "places").mapInArrow(
