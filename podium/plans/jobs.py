@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +31,11 @@ from podium.functions.payload import (
 from podium.functions.text import age_label as age_label_expr
 from podium.functions.text import escape_html as escape_html_expr
 from podium.functions.text import utc_instant
-from podium.operators import audit, eligibility, ranking, risk, scoring
-from podium.plans import contest, custom
-from podium.rules import DEFAULT_RULES, UTC
-from podium.session import configure, job_dir
-from podium.sources import sinks, uploads
+from podium.operators import audit, eligibility, profiles, ranking, risk, scoring
+from podium.plans import contest, custom, payouts
+from podium.rules import DEFAULT_RULES, UTC, ContestRules
+from podium.session import configure, job_dir, shared_dir
+from podium.sources import archive, sinks, uploads
 from podium.sources.tables import ContestTables
 
 log = logging.getLogger(__name__)
@@ -44,6 +46,16 @@ EVENT_COLUMNS = ("event_id", "user_id", "created_at", "name", "payload", "receiv
 REPORT_NOW = datetime(2025, 10, 5, 0, 0, tzinfo=UTC)
 SEARCH_TERM = "ka"
 AS_OF = datetime(2025, 9, 29, 16, 0, tzinfo=UTC)
+# Contests that are run together over one event log, each under its own rules.
+SERIES = {
+    "opening": ContestRules(
+        start=datetime(2025, 9, 23, 16, 0, tzinfo=UTC), end=datetime(2025, 9, 25, 16, 0, tzinfo=UTC), top_n=500
+    ),
+    "weekend": ContestRules(
+        start=datetime(2025, 9, 27, 0, 0, tzinfo=UTC), end=datetime(2025, 9, 29, 0, 0, tzinfo=UTC), top_n=100,
+        created_before=datetime(2025, 9, 20, 0, 0), item_value=4, bonus_step=Decimal("0.25"),
+    ),
+}
 # A window that holds no events, to publish an empty leaderboard.
 EMPTY_WINDOW = (datetime(2025, 10, 10, 0, 0, tzinfo=UTC), datetime(2025, 10, 11, 0, 0, tzinfo=UTC))
 
@@ -57,8 +69,8 @@ def _raw(t: ContestTables) -> DataFrame:
     return scoring.raw_scores(t.game_events, RULES)
 
 
-def _eligible(t: ContestTables) -> DataFrame:
-    return eligibility.eligible_accounts(t.accounts, RULES)
+def _eligible(t: ContestTables, rules: ContestRules = RULES) -> DataFrame:
+    return eligibility.eligible_accounts(t.accounts, rules)
 
 
 def _banned(t: ContestTables) -> DataFrame:
@@ -273,10 +285,10 @@ def last_value_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upserts the account export into the current-accounts table and returns it."""
+    """Upserts the account export into the current-accounts table; returns the export's own current rows."""
     t = _tables(spark, tables_dir)
-    table = sinks.Publication(spark, job_dir(spark, "current_accounts", tables_dir))
-    return upsert_current_accounts(table, t.accounts)
+    upsert_current_accounts(sinks.Publication(spark, job_dir(spark, "current_accounts", tables_dir)), t.accounts)
+    return eligibility.current_accounts(t.accounts)
 
 
 def upsert_current_accounts(table: sinks.Publication, accounts: DataFrame) -> DataFrame:
@@ -375,13 +387,14 @@ def contest_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_leaderboard(t, _raw(t), sinks.Publication(spark, job_dir(spark, "contest_leaderboard", tables_dir)))
 
 
-def publish_leaderboard(t: ContestTables, scores: DataFrame, pub: sinks.Publication) -> DataFrame:
-    """Writes the scores and their labels once, then the leaderboard and its export, logs the counts and commits."""
+def publish_leaderboard(
+    t: ContestTables, scores: DataFrame, pub: sinks.Publication, rules: ContestRules = RULES
+) -> DataFrame:
+    """Writes the labelled scores once, then the leaderboard and its export, logs the counts and commits."""
     version = pub.new_version()
-    scores = _materialize(scores, pub.folder(version, "_work/raw_scores.parquet"))
-    labels = eligibility.label_scores(scores, _eligible(t), _banned(t))
+    labels = eligibility.label_scores(scores, _eligible(t, rules), _banned(t))
     labelled = _materialize(labels, pub.folder(version, "_work/labels.parquet"))
-    board = _materialize(contest.leaderboard_from_labels(labelled, RULES), pub.folder(version, "leaderboard.parquet"))
+    board = _materialize(contest.leaderboard_from_labels(labelled, rules), pub.folder(version, "leaderboard.parquet"))
     write_leaderboard_export(board, pub.folder(version, "leaderboard"))
     funnel = eligibility.exclusion_funnel(labelled).first()
     log.info("leaderboard %s: kept=%s ineligible=%s blocked=%s of %s", version, funnel["kept"], funnel["ineligible"],
@@ -407,7 +420,7 @@ def empty_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     rules = RULES.with_window(*EMPTY_WINDOW)
     pub = sinks.Publication(spark, job_dir(spark, "empty_leaderboard", tables_dir))
-    return publish_leaderboard(t, scoring.raw_scores(t.game_events, rules), pub)
+    return publish_leaderboard(t, scoring.raw_scores(t.game_events, rules), pub, rules)
 
 
 def project_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,21 +480,20 @@ def prize_pool_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of every stage of a contest run."""
     t = _tables(spark, tables_dir)
-    return contest_stage_counts(t, _raw(t))
+    shared_dir(spark)
+    labelled = eligibility.label_scores(_raw(t), _eligible(t), _banned(t)).checkpoint(eager=True)
+    return contest_stage_counts(t, labelled, contest.leaderboard_from_labels(labelled, RULES))
 
 
-def contest_stage_counts(t: ContestTables, scores: DataFrame, labelled: DataFrame | None = None,
-                         board: DataFrame | None = None) -> DataFrame:
-    """Row counts of each stage of a contest run, one row per stage."""
-    if labelled is None:
-        labelled = eligibility.label_scores(scores, _eligible(t), _banned(t))
-    if board is None:
-        board = contest.leaderboard_from_labels(labelled, RULES)
+def contest_stage_counts(
+    t: ContestTables, labelled: DataFrame, board: DataFrame, rules: ContestRules = RULES
+) -> DataFrame:
+    """Row counts of each stage of a contest run, one row per stage, from its labelled scores."""
     eligible = F.col("user_id").isNotNull() & (F.col("status") != "ineligible")
     eligible_ids = labelled.where(eligible).select("user_id").distinct()
-    report = contest.payout_report(board, _prizes(t), RULES)
+    report = contest.payout_report(board, _prizes(t), rules)
     stages = [
-        ("raw_rows", scores),
+        ("raw_rows", labelled),
         ("eligible_ids", eligible_ids),
         ("blocked_ids", _banned(t)),
         ("written_rows", board),
@@ -621,8 +633,8 @@ RAW_EXPORT_HEADER = ("userId", "score", "points", "bonus_items")
 
 
 def write_raw_export(scores: DataFrame, folder: str) -> str:
-    """All raw scores as CSV, highest score first, in as many files as partitions."""
-    out = scores.orderBy(*ranking.cut_order()).select(
+    """All raw scores as CSV, in as many files as partitions, each highest score first."""
+    out = scores.sortWithinPartitions(*ranking.cut_order()).select(
         F.col("user_id").alias("userId"), "score", "points", "bonus_items"
     )
     out.write.mode("errorifexists").options(**sinks.CSV_WRITE_OPTIONS).csv(folder)
@@ -666,28 +678,73 @@ def contest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_contest(t, sinks.Publication(spark, job_dir(spark, "contest_run", tables_dir)))
 
 
-def run_contest(t: ContestTables, pub: sinks.Publication) -> DataFrame:
+def run_contest(
+    t: ContestTables, pub: sinks.Publication, rules: ContestRules = RULES, events: DataFrame | None = None
+) -> DataFrame:
     """Scores, exports raw scores, publishes the leaderboard, then commits both.
 
-    The raw scores are written once as typed Parquet, which cuts the lineage:
+    ``events`` stands in for the event log, such as the filed days of the window.
+    The labelled scores are written once as typed Parquet, which cuts the lineage:
     the export, the leaderboard and the counts all read that copy, so the event
     log is scanned once and a lost executor never re-runs the scoring. The pair
     becomes visible only at the commit, so a failed run publishes nothing and a
     rerun after a stop publishes a complete new pair.
     """
     version = pub.new_version()
-    scores = _materialize(_raw(t), pub.folder(version, "_work/raw_scores.parquet"))
-    write_raw_export(scores, pub.folder(version, "raw_scores"))
-    labels = eligibility.label_scores(scores, _eligible(t), _banned(t))
+    scores = scoring.raw_scores(t.game_events if events is None else events, rules)
+    labels = eligibility.label_scores(scores, _eligible(t, rules), _banned(t))
     labelled = _materialize(labels, pub.folder(version, "_work/labels.parquet"))
-    board = _materialize(contest.leaderboard_from_labels(labelled, RULES), pub.folder(version, "_work/leaderboard.parquet"))
+    write_raw_export(labelled, pub.folder(version, "raw_scores"))
+    board = _materialize(contest.leaderboard_from_labels(labelled, rules), pub.folder(version, "_work/leaderboard.parquet"))
     write_leaderboard_export(board, pub.folder(version, "leaderboard"))
-    counts = {r["stage"]: r["row_count"] for r in contest_stage_counts(t, scores, labelled, board).collect()}
+    counts = {r["stage"]: r["row_count"] for r in contest_stage_counts(t, labelled, board, rules).collect()}
     log.info("contest run %s stage counts: %s", version, counts)
     pub.commit(version, **counts)
     return board
 
 
+def contest_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs each contest of the series under its own rules; returns all leaderboards."""
+    return run_series(_tables(spark, tables_dir), job_dir(spark, "contest_series", tables_dir), SERIES)
+
+
+def run_series(t: ContestTables, folder: str, series: dict[str, ContestRules]) -> DataFrame:
+    """Publishes every contest in a place of its own below ``folder``, where a rerun replaces it."""
+    boards = [
+        run_contest(t, sinks.Publication(t.spark, f"{folder}/{name}"), rules).select(
+            F.lit(name).alias("contest"), *contest.LEADERBOARD_COLUMNS
+        )
+        for name, rules in series.items()
+    ]
+    return reduce(DataFrame.unionByName, boards)
+
+
+def event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files the event log by UTC day and reports the filed days."""
+    t = _tables(spark, tables_dir)
+    filed = sinks.Publication(spark, job_dir(spark, "event_archive", tables_dir))
+    archive.file_events(filed, t.game_events)
+    return archive.day_report(archive.filed_events(filed))
+
+
+def score_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event by event, how each prize winner's score came about."""
+    t = _tables(spark, tables_dir)
+    return payouts.score_statement(t.game_events, _report(t), RULES)
+
+
+def payout_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What players are owed or must return once events and bans after the window end count."""
+    t = _tables(spark, tables_dir)
+    return payouts.payout_corrections(t.game_events, t.accounts, t.banned_ids, _prizes(t), RULES, AS_OF)
+
+
+def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity, account and ban status of every player in the event log."""
+    t = _tables(spark, tables_dir)
+    return profiles.player_profiles(t.game_events, t.accounts, _banned(t))
+
+
 def late_event_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How rows received after the window end move players on the leaderboard."""
     t = _tables(spark, tables_dir)
