@@ -91,7 +91,8 @@ class WordIds:
 
     The tokenizer lower-cases and never joins text across a space, a newline, or a
     letter and a punctuation mark. So texts are split there, and each distinct piece
-    is encoded once.
+    is encoded once. Texts that may spell a special token are encoded whole, since such
+    tokens are matched before anything is lower-cased.
     """
 
     def __init__(self, tokenizer: str):
@@ -122,13 +123,17 @@ class WordIds:
         self.words.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, encoded, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [self.split(text) for text in texts]
+        whole = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if "<|" in t}
+        split = [[] if i in whole else self.split(text) for i, text in enumerate(texts)]
         distinct = set().union(*split)
         new = [w for w in distinct if w not in self.words]
         if len(self.words) + len(new) > REMEMBERED:
             self.words, new = {"": b""}, [w for w in distinct if w]
         self.learn(new)
-        return (b"".join(map(self.words.__getitem__, words)) for words in split)
+        return (
+            array("I", whole[i]).tobytes() if i in whole else b"".join(map(self.words.__getitem__, words))
+            for i, words in enumerate(split)
+        )
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> DataFrame:
