@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -72,29 +73,41 @@ def noisy_or(logits: np.ndarray) -> float:
     return float(-np.expm1(-np.logaddexp(0.0, logits).sum()))
 
 
-def fit(documents: list[list[set[bytes]]], toxic: list[int], steps: int = STEPS) -> Model:
-    """Fits word weights so that the noisy-or over a document's sentences gives its label."""
+def fit(documents: Iterable[list[set[bytes]]], toxic: list[int], steps: int = STEPS) -> Model:
+    """Fits word weights so that the noisy-or over a document's sentences gives its label.
+
+    Documents are read once. What stays in memory is a number for each word of each sentence.
+    """
     seen: dict[bytes, int] = {}
-    for document in documents:
-        for word in {f for w in set().union(*document) for f in features(w)}:
-            seen[word] = seen.get(word, 0) + 1
-    known = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= MIN_DOCUMENTS))}
-    rows = [[known[f] for w in words for f in features(w) if f in known] for document in documents for words in document]
-    sentence = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    word = np.fromiter((i for r in rows for i in r), np.int64, len(sentence))
-    owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    label, n, k = np.array(toxic, float), len(documents), len(known)
+    numbers: dict[bytes, int] = {}
+    words, sizes, owners = array("q"), array("q"), array("q")
+    for place, document in enumerate(documents):
+        for found in document:
+            words.extend(numbers.setdefault(w, len(numbers)) for w in found)
+            sizes.append(len(found))
+            owners.append(place)
+        for f in {f for w in set().union(*document) for f in features(w)}:
+            seen[f] = seen.get(f, 0) + 1
+    known = {f: i for i, f in enumerate(sorted(f for f, n in seen.items() if n >= MIN_DOCUMENTS))}
+    # Which features each distinct word has.
+    pairs = [(i, known[f]) for w, i in numbers.items() for f in features(w) if f in known]
+    holder, feature = np.array(pairs, np.int64).reshape(-1, 2).T
+    word, owner = np.asarray(words), np.asarray(owners)
+    sentence = np.repeat(np.arange(len(sizes)), np.asarray(sizes))
+    label, n, k = np.array(toxic, float), len(toxic), len(known)
     if not len(owner) or len(set(toxic)) < 2:
         return Model(-20.0, {})
     weights, bias = np.zeros(k), -6.0
     mean, square = np.zeros(k + 1), np.zeros(k + 1)
     for step in range(1, steps + 1):
-        z = bias + np.bincount(sentence, weights[word], len(rows))
+        by_word = np.bincount(holder, weights[feature], len(numbers))
+        z = bias + np.bincount(sentence, by_word[word], len(sizes))
         total = np.bincount(owner, np.logaddexp(0.0, z), n)
         # Slope of the loss by a document's summed softplus: 1 if clean, else -1 / (e^total - 1).
         slope = np.where(label == 1, -1.0 / np.expm1(np.clip(total, 1e-6, 50)), 1.0)
         by_sentence = slope[owner] / (1.0 + np.exp(-z)) / n
-        gradient = np.append(np.bincount(word, by_sentence[sentence], k) + 5e-5 * weights, by_sentence.sum())
+        by_word = np.bincount(word, by_sentence[sentence], len(numbers))
+        gradient = np.append(np.bincount(feature, by_word[holder], k) + 5e-5 * weights, by_sentence.sum())
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -118,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_CLASS)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, toxic int, sentences array<binary>"
     table = rows.select("doc_id", "text", "toxic").mapInArrow(read, schema).toArrow().sort_by("doc_id")
-    documents = [[set(s.split()) for s in d] for d in table.column("sentences").to_pylist()]
+    documents = ([set(s.split()) for s in d.as_py()] for d in table.column("sentences"))
     return fit(documents, table.column("toxic").to_pylist())
 
 
