@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +13,14 @@ from pyspark.sql import functions as F
 
 from podium.llm.common import read_table, stored
 
-# Words and word pairs that make up at least this share of all tokens are part of
-# the automaton. So it has at most 500,000 of each, whatever the corpus.
-SHARE = 2e-6
+# A pair of words seen this often has an arc of its own, whatever the size of the corpus.
+SEEN = 2
+# Weights sent to every task: those of the most frequent words and pairs. All others
+# are joined to the texts that need them.
+SENT = 2_000_000
 DISCOUNT = 0.5
 TEXTS = 500
-# The token after a text's last word.
+# The token after a text's last word. It is also the state in which the next text starts.
 END = b""
 
 
@@ -38,88 +39,93 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
             yield part, *_hashes([t or "" for t in part.column("text").to_pylist()])
 
 
-def _summed(keys: list[np.ndarray]) -> pa.RecordBatch:
-    found, n = np.unique(np.concatenate(keys), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["key", "n"])
+def _arcs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of whole texts, the state before it and the key of the arc from there."""
+    # The token before a text's first one is the end of another text.
+    before = np.roll(hashes, 1)
+    bits = before.view(np.uint64)
+    turned = (bits << np.uint64(1)) | (bits >> np.uint64(63))
+    return before, turned.view(np.int64) ^ hashes
 
 
-def _counted(texts: DataFrame, keys_of) -> DataFrame:
-    """Counts of the integer keys of all texts, summed in every task before the shuffle."""
+def _arc_key(before: Column, word: Column) -> Column:
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
+
+
+def _summed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of all words, whose ``before`` is null, and of all pairs."""
+    before, hashes, keys = (np.concatenate(x) for x in zip(*held, strict=True))
+    found, n = np.unique(hashes, return_counts=True)
+    columns = [pa.nulls(len(found), pa.int64()), pa.array(found), pa.array(n.astype(np.int64))]
+    yield pa.RecordBatch.from_arrays(columns, ["before", "word", "n"])
+    _, at, n = np.unique(keys, return_index=True, return_counts=True)
+    columns = [pa.array(before[at]), pa.array(hashes[at]), pa.array(n.astype(np.int64))]
+    yield pa.RecordBatch.from_arrays(columns, ["before", "word", "n"])
+
+
+def _counted(texts: DataFrame) -> DataFrame:
+    """Counts of the words and pairs of all texts, summed in every task before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for _, hashes, lengths in _batches(batches):
-            held.append(keys_of(hashes, lengths))
-            size += len(held[-1])
-            if size >= 8_000_000:
-                yield _summed(held)
+        for _, hashes, _ in _batches(batches):
+            before, keys = _arcs(hashes)
+            held.append((before, hashes, keys))
+            size += len(hashes)
+            if size >= 4_000_000:
+                yield from _summed(held)
                 held, size = [], 0
         if held:
-            yield _summed(held)
+            yield from _summed(held)
+
+    counts = texts.select("text").mapInArrow(run, "before long, word long, n long")
+    return counts.groupBy("before", "word").agg(F.sum("n").alias("n"))
+
 
-    return texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _share(n: Column | int, tokens: int, distinct: int) -> Column:
+    """The add-half unigram probability of a word seen ``n`` times."""
+    return (n + F.lit(0.5)) / F.lit(tokens + 0.5 * (distinct + 1))
 
 
-class Automaton(NamedTuple):
-    """States are the frequent words, the start of a text (1) and the root (0).
+def build_automaton(texts: DataFrame) -> tuple[DataFrame, int, int]:
+    """The automaton of all ``texts`` as a table of weights, their tokens and distinct words.
 
-    ``arcs`` has the log-probability of a word from a state, by state * words + word.
-    Where there is none, the failure arc costs ``fail[state]`` and leads to the root,
-    whose arcs are ``root``. Each word leads to its own state, others to the root.
+    Every word is a state, reached by reading it. Where a state has no arc for a word,
+    the failure arc leads to the root, which has an arc for every word. So a text's
+    log-probability is that of the path over all failure arcs, plus what each arc of
+    its own (a pair seen SEEN times or more) gains over the way through the root.
+
+    Rows have ``n``, how often a word or pair occurs, and ``key``, the hash of either.
+    ``root`` and ``fail`` are a word's log-probability from the root and the cost of
+    its failure arc; for a pair, ``root`` is 0 and ``fail`` is the gain.
     """
+    counts = stored(_counted(texts).filter(F.col("before").isNull() | (F.col("n") >= SEEN)), "counts")
+    words = counts.filter(F.col("before").isNull()).select(F.col("word").alias("key"), "n")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    words = words.withColumn("share", _share(F.col("n"), tokens, distinct))
+    pairs = counts.filter(F.col("before").isNotNull()).select("before", "word", F.col("n").alias("together"))
+    pairs = stored(pairs.join(words, F.col("word") == F.col("key")).select("before", "word", "together", "share"), "pairs")
+    arcs = pairs.groupBy("before").agg(F.sum(F.col("together") - DISCOUNT).alias("taken"), F.sum("share").alias("other"))
+    left = lambda c: F.greatest(1 - c, F.lit(1e-12))
+    fail = F.coalesce(F.log10(left(F.col("taken") / F.col("n")) / left(F.col("other"))), F.lit(0.0))
+    states = words.join(arcs, F.col("key") == F.col("before"), "left")
+    states = stored(states.select("key", "n", F.log10("share").alias("root"), fail.alias("fail")), "states")
+    gain = F.log10((F.col("together") - DISCOUNT) / F.col("n") / F.col("share")) - F.col("fail")
+    gains = pairs.join(states, F.col("before") == F.col("key")).select(
+        _arc_key(F.col("before"), F.col("word")).alias("key"), F.col("together").alias("n"), F.lit(0.0).alias("root"), gain.alias("fail")
+    )
+    weights = states.withColumn("is_word", F.lit(1)).union(gains.withColumn("is_word", F.lit(0)))
+    return stored(weights, "weights"), tokens, distinct
+
 
-    hashes: np.ndarray
-    root: np.ndarray
-    fail: np.ndarray
-    arcs: dict[int, float]
-
-    def words(self, hashes: np.ndarray) -> np.ndarray:
-        """The numbers of the words, from 2 on; 0 where the automaton lacks them."""
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at + 2, 0)
-
-    def traverse(self, words: list[int], root: list[float], fail: list[float]) -> float:
-        """Log-probability of one text, but for the words that the automaton lacks."""
-        state, total, width, arc = 1, 0.0, len(root), self.arcs.get
-        for word in words:
-            found = arc(state * width + word)
-            total += fail[state] + root[word] if found is None else found
-            state = word
-        return total
-
-
-def _log_share(n, tokens: int, distinct: int):
-    """The add-half unigram log-probability of a word seen ``n`` times."""
-    return np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
-
-
-def build_automaton(texts: DataFrame, counts: DataFrame, tokens: int, distinct: int) -> Automaton:
-    """The automaton of the frequent words and pairs of all ``texts``, from its word ``counts``."""
-    frequent = counts.filter(F.col("n") >= SHARE * tokens).toArrow().sort_by("key")
-    hashes, n = frequent.column("key").to_numpy(), frequent.column("n").to_numpy()
-    root = np.concatenate([[0.0, 0.0], _log_share(n, tokens, distinct)])
-    bare = Automaton(hashes, root, np.zeros(len(root)), {})
-    shared = texts.sparkSession.sparkContext.broadcast(hashes)
-
-    def pairs(found: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        words = Automaton(shared.value, None, None, None).words(found)
-        before = np.roll(words, 1)
-        before[np.cumsum(lengths) - lengths] = 1
-        return (before * (len(shared.value) + 2) + words)[(before > 0) & (words > 0)]
-
-    kept = _counted(texts, pairs).filter(F.col("n") >= F.greatest(F.lit(2.0), F.lit(SHARE * tokens))).toArrow()
-    key, together = kept.column("key").to_numpy(), kept.column("n").to_numpy()
-    state, word = np.divmod(key, len(root))
-    end = bare.words(np.array([xxhash.xxh64_intdigest(END)], np.uint64).view(np.int64))[0]
-    # How often each state is left: a word as often as it occurs, the start once a text.
-    left = np.concatenate([[1, n[end - 2] if end else 1], n])
-    share = (together - DISCOUNT) / left[state]
-    spare = 1 - np.bincount(state, share, len(root))
-    other = 1 - np.bincount(state, 10 ** root[word], len(root))
-    fail = np.log10(np.maximum(spare, 1e-12) / np.maximum(other, 1e-12))
-    return Automaton(hashes, root, fail, dict(zip(key.tolist(), np.log10(share).tolist(), strict=True)))
+def _least_sent(weights: DataFrame) -> int:
+    """The count from which on weights are sent to every task: a power of two, for at most SENT weights."""
+    sizes = dict(weights.groupBy(F.length(F.bin("n"))).count().collect())
+    bits, sent = 64, 0
+    while bits and sent + sizes.get(bits, 0) <= SENT:
+        sent += sizes.get(bits, 0)
+        bits -= 1
+    return 2**bits
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -129,47 +135,60 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     is the automaton's; ``base_score`` that of the unigrams alone. A null text is
     empty: it has only the end token. Repeated rows count and are scored repeatedly.
 
-    Words outside the automaton are too many to send to every task. Their counts are
-    joined to where they occur and summed up per document.
+    The automaton grows with the corpus, beyond what fits in a task. Its most frequent
+    part is sent to every task; the other weights are joined to where they are needed
+    and summed up per document.
     """
     rows = docs.select("doc_id", "text", held_out.alias("held_out"))
-    training = rows.filter(~F.col("held_out"))
-    counts = stored(_counted(training, lambda hashes, _: hashes), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = build_automaton(training, counts, tokens, distinct)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    weights, tokens, distinct = build_automaton(rows.filter(~F.col("held_out")))
+    least = _least_sent(weights)
+    sent = weights.filter(F.col("n") >= least).select("key", "root", "fail").toArrow().sort_by("key")
+    everything = least == 1
+    shared = docs.sparkSession.sparkContext.broadcast([sent.column(k).to_numpy() for k in range(3)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, row = Automaton(*shared.value), TaskContext.get().partitionId() << 40
-        root, fail = automaton.root.tolist(), automaton.fail.tolist()
+        row = TaskContext.get().partitionId() << 40
+        # One more weight, of nothing, is for what was not sent.
+        keys, root, fail = shared.value[0], *(np.append(x, 0.0) for x in shared.value[1:])
+
+        def find(wanted: np.ndarray) -> np.ndarray:
+            if not len(keys):
+                return np.zeros(len(wanted), np.int64)
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            return np.where(keys[at] == wanted, at, len(keys))
+
         for batch, hashes, lengths in _batches(batches):
-            words, ends = automaton.words(hashes), np.cumsum(lengths)
-            base = np.add.reduceat(automaton.root[words], ends - lengths)
-            scores = [automaton.traverse(w.tolist(), root, fail) for w in np.split(words, ends[:-1])]
-            missing = words == 0
-            offsets = np.concatenate([[0], np.cumsum(missing)[ends - 1]]).astype(np.int32)
+            wanted = np.stack([hashes, _arcs(hashes)[1]], axis=1)
+            words, arcs = find(wanted[:, 0]), find(wanted[:, 1])
+            ends = np.cumsum(lengths)
+            per_text = lambda x: np.add.reduceat(x, ends - lengths)
+            missing = np.stack([words, arcs], axis=1) == len(keys)
+            known = per_text((~missing[:, 0]).astype(np.int64))
+            missing &= not everything
+            offsets = np.concatenate([[0], np.cumsum(missing.sum(axis=1))[ends - 1]]).astype(np.int32)
             columns = [
                 pa.array(np.arange(row, row + len(lengths))), batch.column("doc_id"), batch.column("held_out"),
-                pa.array(lengths), pa.array(base), pa.array(scores, pa.float64()),
-                pa.ListArray.from_arrays(offsets, pa.array(hashes[missing])),
+                pa.array(lengths), pa.array(known), pa.array(per_text(root[words])), pa.array(per_text(fail[words] + fail[arcs])),
+                pa.ListArray.from_arrays(offsets, pa.array(wanted[missing])),
             ]
             row += len(lengths)
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "held_out", "n_tokens", "base", "model", "rest"])
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "held_out", "n_tokens", "known", "base", "more", "rest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, held_out boolean, n_tokens long, base double, model double, rest array<long>"
+    schema = f"row long, doc_id {kind}, held_out boolean, n_tokens long, known long, base double, more double, rest array<long>"
     scored = stored(rows.mapInArrow(run, schema), "scored")
-    rest = scored.select("row", F.explode("rest").alias("word")).join(counts, F.col("word") == F.col("key"), "left")
-    n = F.coalesce("n", F.lit(0))
-    rest = rest.groupBy(F.col("row").alias("of")).agg(
-        F.sum(F.log10((n + 0.5) / F.lit(tokens + 0.5 * (distinct + 1)))).alias("rest_score"),
-        F.count_if(n == 0).alias("unknown"),
+    unsent = weights.filter(F.col("n") < least).select("key", "root", "fail", "is_word")
+    rest = scored.select(F.col("row").alias("of"), F.explode("rest").alias("wanted")).join(unsent, F.col("wanted") == F.col("key"))
+    rest = rest.groupBy("of").agg(*(F.sum(c).alias(f"rest_{c}") for c in ("root", "fail", "is_word")))
+    plus = lambda c, other: F.col(c) + F.coalesce(other, F.lit(0))
+    total = scored.join(rest, F.col("row") == F.col("of"), "left").select(
+        "doc_id", "held_out", "n_tokens", plus("known", "rest_is_word").alias("n_known"),
+        plus("base", "rest_root").alias("base"), plus("more", "rest_fail").alias("more"),
     )
-    more = F.coalesce("rest_score", F.lit(0.0))
-    return scored.join(rest, F.col("row") == F.col("of"), "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
-        (F.col("model") + more).alias("score"),
+    unseen = (F.col("n_tokens") - F.col("n_known")) * F.log10(_share(0, tokens, distinct))
+    return total.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + unseen).alias("base_score"), (F.col("base") + unseen + F.col("more")).alias("score"),
     )
 
 

@@ -168,6 +168,36 @@ def test_model_scores_are_probabilities(spark):
     assert rows[0]["score"] > rows[0]["base_score"]
 
 
+@pytest.mark.parametrize("sent", [2_000_000, 3, 0])
+def test_model_keeps_rare_pairs_of_a_large_corpus(spark, monkeypatch, sent):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(language_model, "SENT", sent)
+    train = ["w " * 1_600_000, "rare pair", "a rare pair", "a b", "b a b", "pair", ""]
+    probes = ["rare pair", "a b c", "b rare w w", "", "zz a"]
+    split = lambda t: ["", *t.split(), ""]
+    words = Counter(w for t in train for w in split(t)[1:])
+    pairs = Counter(p for t in train for p in zip(split(t), split(t)[1:]))
+    arcs = {p: n for p, n in pairs.items() if n >= 2}
+    share = lambda w: (words[w] + 0.5) / (words.total() + 0.5 * (len(words) + 1))
+
+    def chance(a, b):
+        if (a, b) in arcs:
+            return (arcs[a, b] - 0.5) / words[a]
+        after = {w: n for (x, w), n in arcs.items() if x == a}
+        spare = 1 - sum(n - 0.5 for n in after.values()) / max(words[a], 1)
+        return spare / (1 - sum(map(share, after))) * share(b)
+
+    rows = [*((i, t, False) for i, t in enumerate(train)), *((100 + i, t, True) for i, t in enumerate(probes))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, out boolean")
+    got = {r["doc_id"]: r for r in language_model.score_texts(frame, F.col("out")).collect()}
+    for i, text in enumerate(probes):
+        said = split(text)
+        assert got[100 + i]["score"] == pytest.approx(sum(np.log10(chance(*p)) for p in zip(said, said[1:])))
+        assert got[100 + i]["base_score"] == pytest.approx(sum(np.log10(share(w)) for w in said[1:]))
+        assert got[100 + i]["n_known"] == sum(w in words for w in said[1:])
+
+
 def test_toxicity_learns_words_and_finds_sentences():
     clean = [toxicity.sentences(prose(i, 40) + " " + prose(i + 500, 30)) for i in range(60)]
     toxic = [toxicity.sentences(prose(i + 900, 40) + " You vile thing. " + prose(i + 700, 30)) for i in range(60)]
