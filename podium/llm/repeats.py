@@ -31,10 +31,8 @@ WIDTH = ANCHOR + 2 * REACH
 CHUNK_BYTES = 1_000_000
 # Suffixes that are merged at a time.
 MERGED = 40_000
-# An anchor with more places than this is split by what stands next to it.
+# The places of an anchor with more than this are never gathered; their strings are counted.
 OFTEN = 5_000
-# A string of LENGTH bytes has at least this many on one side of its anchor.
-SIDE = REACH // 2
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 WHOLE = 2**31 - 1
 
@@ -128,12 +126,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each anchor of each text; copies that follow each other count once.
-
-    Places of one anchor form a group. For a frequent anchor, a repeated string also has
-    the SIDE bytes before or after the anchor in common, so each place joins two groups,
-    one for either side, and no group has to hold all places.
-    """
+    """The bytes around each anchor of each text; copies that follow each other count once."""
     before = None
     for batch in batches:
         keys, groups, spots, rows = [], [], [], []
@@ -142,23 +135,40 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 continue
             before, padded = key, b"\xfe" * REACH + text.as_py().encode() + b"\xff" * REACH
             for place in places.as_py():
-                around, sides = padded[place["at"]:place["at"] + WIDTH], [b""]
-                if place["often"]:
-                    sides = [b"<" + around[REACH - SIDE:REACH], b">" + around[REACH + ANCHOR:REACH + ANCHOR + SIDE]]
-                for side in sides:
-                    keys.append(key)
-                    groups.append(xxhash.xxh64_intdigest(side, place["anchor"] % 2**64) - 2**63)
-                    spots.append(place["at"])
-                    rows.append(around)
+                keys.append(key)
+                groups.append(place["anchor"])
+                spots.append(place["at"])
+                rows.append(padded[place["at"]:place["at"] + WIDTH])
         columns = [pa.array(groups, pa.int64()), pa.array(keys, pa.binary()), pa.array(spots, pa.int32()), pa.array(rows, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["group", "key", "at", "around"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of all strings of LENGTH bytes around an anchor, by their first column.
+
+    The column is part of the digest: a string that holds its anchor twice is there
+    for two places, and must not match itself.
+    """
+    digest = xxhash.xxh3_128_digest
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            rows, columns, digests = [], [], []
+            for row, around in enumerate(part.column("around").to_pylist()):
+                low, high = WIDTH - len(around.lstrip(b"\xfe")), len(around.rstrip(b"\xff"))
+                inside = range(low, min(REACH, high - LENGTH) + 1)
+                rows.extend([row] * len(inside))
+                columns.extend(inside)
+                digests.extend(digest(around[c:c + LENGTH], c) for c in inside)
+            taken = [part.column(c).take(pa.array(rows, pa.int64())) for c in ("same", "n")]
+            yield pa.RecordBatch.from_arrays([*taken, pa.array(columns, pa.int32()), pa.array(digests, pa.binary())], ["same", "n", "column", "digest"])
+
+
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated ranges of the texts, from places sorted by group."""
 
     def ranges(table: pa.Table) -> pa.RecordBatch:
-        # A place can be there for two groups, and must not match itself.
+        # Copies of a text can bring a place twice.
         table = table.group_by(["key", "at"]).aggregate([("around", "min")])
         around = np.frombuffer(b"".join(table.column("around_min").to_pylist()), np.uint8).reshape(-1, WIDTH)
         first, last = merge_suffixes(around)
@@ -185,6 +195,34 @@ def _key() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
+def _around(texts: DataFrame, places: DataFrame) -> DataFrame:
+    spots = places.groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
+    return texts.join(spots, F.col("key") == F.col("of")).select("key", "text", "places").mapInArrow(
+        _surroundings, "group long, key binary, at int, around binary"
+    )
+
+
+def _counted_ranges(around: DataFrame) -> DataFrame:
+    """Repeated ranges around frequent anchors, found without gathering an anchor's places.
+
+    Equal surroundings are counted as one first, then equal strings within them. Both
+    are summed in every task before the shuffle, however many texts share a passage.
+    """
+    around = stored(around.withColumn("same", F.unhex(F.md5("around"))), "surroundings")
+    strings = around.groupBy("same", "around").agg(F.count("*").alias("n")).mapInArrow(
+        _strings, "same binary, n long, column int, digest binary"
+    )
+    often = strings.groupBy(F.col("digest").alias("repeated")).agg(F.sum("n").alias("times")).filter("times > 1")
+    often = stored(often.select("repeated"), "repeated-strings")
+    found = strings.join(often, F.col("digest") == F.col("repeated")).groupBy(F.col("same").alias("of")).agg(
+        F.min("column").alias("first"), F.max("column").alias("last")
+    )
+    start = F.col("at") - REACH
+    return around.join(stored(found, "repeated-surroundings"), F.col("same") == F.col("of")).select(
+        "key", (start + F.col("first")).alias("start"), (start + F.col("last") + LENGTH).alias("end")
+    )
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``key`` (digest of a text) and ``ranges`` of its bytes that lie in repeated strings."""
     texts = docs.select(_key().alias("key"), "text").filter(F.octet_length("text") >= LENGTH)
@@ -192,17 +230,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     copies = found.groupBy("key").agg(F.count("*").alias("n"), F.first(F.arrays_zip("at", "anchor")).alias("found"))
     copies = stored(copies, "texts")
     places = copies.select("key", F.inline("found")).select("key", "at", "anchor")
-    often = places.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("places")).filter("places > 1")
+    shared = places.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("places")).filter("places > 1")
     # Written first, so that the join shuffles both sides itself and can split a frequent anchor.
-    shared = places.join(stored(often, "shared-anchors"), F.col("anchor") == F.col("of"))
-    place = F.struct("at", "anchor", (F.col("places") > OFTEN).alias("often"))
-    spots = shared.groupBy(F.col("key").alias("of")).agg(F.collect_list(place).alias("places"))
-    around = texts.join(spots, F.col("key") == F.col("of")).select("key", "text", "places").mapInArrow(
-        _surroundings, "group long, key binary, at int, around binary"
+    shared = stored(shared, "shared-anchors")
+    at_anchors = lambda some: _around(texts, places.join(shared.filter(some), F.col("anchor") == F.col("of")).select("key", "at", "anchor"))
+    ranges = at_anchors(F.col("places") <= OFTEN).repartition("group").sortWithinPartitions("group").mapInArrow(
+        _merged, "key binary, start int, end int"
     )
-    merged = around.repartition("group").sortWithinPartitions("group").mapInArrow(_merged, "key binary, start int, end int")
+    if not shared.filter(F.col("places") > OFTEN).isEmpty():
+        ranges = ranges.union(_counted_ranges(at_anchors(F.col("places") > OFTEN)))
     whole = copies.filter("n > 1").select("key", F.lit(0).alias("start"), F.lit(WHOLE).alias("end"))
-    ranges = merged.union(whole).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    ranges = ranges.union(whole).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     return stored(ranges, "repeated-ranges")
 
 

@@ -130,6 +130,23 @@ def test_repeats_match_brute_force(docs, plain, monkeypatch, often):
     assert repeats.remove_repeats(docs).columns == docs.columns
 
 
+def test_shared_passage_is_not_gathered(spark, monkeypatch):
+    passage = prose(50, 200)
+    rows = [(i, f"{prose(1000 + i, 60)} {passage} {prose(2000 + i, 60)}") for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    expected = bag(repeats.repeat_report(frame).collect())
+    assert min(r[2] for r in expected) >= len(passage.encode())
+    merge = repeats.merge_suffixes
+
+    def merge_few(around):
+        assert len(around) <= 100, "places of a frequent passage were gathered"
+        return merge(around)
+
+    monkeypatch.setattr(repeats, "OFTEN", 50)
+    monkeypatch.setattr(repeats, "merge_suffixes", merge_few)
+    assert bag(repeats.repeat_report(frame).collect()) == expected
+
+
 def test_packing_round_trip(docs, plain):
     from tokenizers import Tokenizer
 
