@@ -37,7 +37,7 @@ def canonical_text(text: Column) -> Column:
 def bundled_licences(spark: SparkSession) -> DataFrame:
     """The licence texts shipped with the library: ``license_id`` and ``license_text``."""
     files = sorted((Path(__file__).parent / "licences").glob("*.txt"))
-    return spark.createDataFrame([(p.stem, p.read_text()) for p in files], "license_id string, license_text string")
+    return spark.createDataFrame([(p.stem, p.read_text("utf-8")) for p in files], "license_id string, license_text string")
 
 
 def license_scan(docs: DataFrame, licences: DataFrame) -> DataFrame:
@@ -57,6 +57,12 @@ def license_scan(docs: DataFrame, licences: DataFrame) -> DataFrame:
     return scanned.join(known, F.col("digest") == F.col("known_digest"), "left").select("doc_id", "digest", "license_id")
 
 
-def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Which rows of the ``documents`` table are, as a whole, a known licence text."""
-    return license_scan(read_table(spark, folder, "documents"), bundled_licences(spark))
+def document_licences(spark: SparkSession, folder: str, further: DataFrame | None = None) -> DataFrame:
+    """Which rows of the ``documents`` table are, as a whole, a known licence text.
+
+    ``further`` has licences beyond the bundled ones: ``license_id`` and ``license_text``.
+    """
+    licences = bundled_licences(spark)
+    if further is not None:
+        licences = licences.union(further.select("license_id", "license_text"))
+    return license_scan(read_table(spark, folder, "documents"), licences)

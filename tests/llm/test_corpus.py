@@ -248,6 +248,17 @@ def test_licences_match_in_other_spellings(spark):
     assert {r["doc_id"]: r["license_id"] for r in got.collect()} == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None}
 
 
+def test_common_and_further_licences_are_found(spark, scratch):
+    texts = dict(licenses.bundled_licences(spark).collect())
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    own = "Made up for this test: do as you like."
+    rows = [*texts.items(), ("own", own)]
+    spark.createDataFrame(rows, "doc_id string, text string").write.parquet(f"{scratch}/documents.parquet")
+    further = spark.createDataFrame([("own", own)], "license_id string, license_text string")
+    got = licenses.document_licences(spark, str(scratch), further).collect()
+    assert len(got) == len(rows) and all(r["license_id"] == r["doc_id"] for r in got)
+
+
 def test_every_speaker_sees_the_dialogue(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (1, 1, "ann", "Hi"), (None, None, None, "?")]
