@@ -20,14 +20,27 @@ SPELLINGS = (
     ("copyright owner", "copyright holder"),
 )
 
+# A copyright notice names a sign, a year or a placeholder for one. Sentences can also be
+# wrapped before the word "copyright" or an item "(c)"; those lines are no notices.
+_NOTICE = (
+    r"[ \t]*+(?:copyright[ \t:]*+(?:\(c\)|©|\d\d|yyyy|year\b|[<\[{])"
+    r"|\(c\)[ \t]*+(?:copyright\b|\d{4}|[<\[{])|©)[^\n]*+"
+)
+# A line after a comma or a word like "are" goes on with a sentence, unless that line is
+# a notice too. A paragraph's first line is not wrapped, so there the word alone tells.
+NOTICES = (
+    rf"(?mi)^(?<!(?:,|\b(?:are|is|by|the|of|and))[ \t\r]{{0,9}}\n){_NOTICE}(?:\n{_NOTICE})*+"
+    r"|(?:\A|(?<=\n[ \t\r]{0,9}\n))[ \t]*+copyright\b[^\n]*+"
+)
+
 
 def canonical_text(text: Column) -> Column:
     """Licence text without what may differ between copies of one licence.
 
-    Lines that start with a copyright notice are dropped, A-Z is lower-cased,
+    Lines that are a copyright notice are dropped, A-Z is lower-cased,
     punctuation and white space become single spaces, and spellings are unified.
     """
-    kept = F.regexp_replace(text, r"(?mi)^[ \t]*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    kept = F.regexp_replace(text, NOTICES, "")
     plain = F.trim(F.regexp_replace(ascii_lower(F.replace(kept, F.lit("&"), F.lit(" and "))), r"[^\p{L}\p{N}]++", " "))
     for variant, form in SPELLINGS:
         plain = F.replace(plain, F.lit(variant), F.lit(form))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -259,6 +260,21 @@ def test_common_and_further_licences_are_found(spark, scratch):
     assert len(got) == len(rows) and all(r["license_id"] == r["doc_id"] for r in got)
 
 
+def test_licences_match_however_they_are_wrapped(spark):
+    bundled = licenses.bundled_licences(spark)
+    notice = re.compile(r"\s*copyright (\(c\)|[<\[])", re.I)
+
+    def wrapped(text, width):
+        lines = text.split("\n")
+        return "\n".join(line if notice.match(line) else textwrap.fill(line, width, break_long_words=False, break_on_hyphens=False) for line in lines)
+
+    rows = [(f"{name} {width}", wrapped(text, width)) for name, text in bundled.collect() for width in (*range(44, 80, 3), 100)]
+    isc = dict(bundled.collect())["ISC"].replace("the above copyright", "the above\ncopyright")
+    rows += [("ISC -", isc), ("ISC -", isc.replace("(c) <year> <copyright holders>", "A. Person and others"))]
+    got = licenses.license_scan(spark.createDataFrame(rows, "doc_id string, text string"), bundled).collect()
+    assert [r["doc_id"] for r in got if r["license_id"] != r["doc_id"].split()[0]] == []
+
+
 def test_every_speaker_sees_the_dialogue(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (1, 1, "ann", "Hi"), (None, None, None, "?")]
