@@ -53,18 +53,20 @@ def candidates(items: DataFrame, index: DataFrame, length: int = PHRASE, slop: i
     Subtracting a term's place in the item from its postings gives where the item
     would start. Lists of a window's two rarest terms that give the same start make
     an exact candidate; starts within ``slop`` words of each other are a proximity match.
+    So are equal starts: all rare terms keep their distance if another word is replaced.
     """
     rare = stored(_rare_terms(items, index, length), "rare-terms")
     starts = index.join(rare, F.col("term") == F.col("rare_term"))
-    starts = starts.select("doc", "item", "place", (F.col("at") - F.col("place")).alias("start"))
+    starts = starts.select("doc", "item", "place", "term", (F.col("at") - F.col("place")).alias("start"))
     order = Window.partitionBy("doc", "item").orderBy("start", "place")
-    meets = lambda shift: (F.col("start") - F.lag("start", shift).over(order), F.col("place") != F.lag("place", shift).over(order))
+    meets = lambda shift: (F.col("start") - F.lag("start", shift).over(order), F.col("term") != F.lag("term", shift).over(order))
     (back, other), (ahead, _) = meets(1), meets(-1)
     met = starts.select("doc", "item", "start", back.alias("back"), ahead.alias("ahead"), other.alias("other"))
     single = items.filter(F.size("words") == 1).select(F.col("item").alias("single"))
     met = met.join(single, F.col("item") == F.col("single"), "left")
     exact = (F.col("back") == 0) | (F.col("ahead") == 0) | F.col("single").isNotNull()
-    near = (F.col("back") > 0) & (F.col("back") <= slop) & F.col("other")
+    # One word can stand for two places of an item, but only with different starts.
+    near = exact | ((F.col("back") <= slop) & F.col("other"))
     pairs = met.groupBy("doc", "item").agg(
         F.collect_set(F.when(exact, F.col("start"))).alias("starts"), F.max(F.coalesce(near, F.lit(False))).alias("near")
     )
@@ -95,8 +97,9 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, length: int = PHRASE, sl
     A window is ``length`` consecutive words of an item of ``benchmark`` (``item_id``,
     ``text``), or all words of a shorter one. ``found`` holds ``n_words``, ``n_hit``
     (words inside an occurrence of any window), ``item_ids`` (sorted as text; items
-    without an id are found but not named) and ``n_near_items``, the items whose
-    rarest terms come within ``slop`` words of where the item has them.
+    without an id are found but not named) and ``n_near_items``, the items of which
+    two rare terms stand as far apart as in the item, or two different ones do within
+    ``slop`` words. Items that are found exactly are among them.
 
     Null and empty texts have no words and match nothing. Repeated documents are each
     judged, repeated items count once. Candidates come from the index and are read

@@ -67,6 +67,19 @@ def test_phrases_match_brute_force(spark, docs, plain):
     items = [(7, prose(2, 120)[40:300]), (8, "one"), (9, None), (9, ", ."), (None, SHARED), (7, SHARED)]
     bench = spark.createDataFrame(items, "item_id long, text string")
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    counts = Counter(w for _, text in plain for w in words(text))
+    kinds = {(i, *words(t)) for i, t in items if words(t)}
+
+    def near_item(text, kind):
+        item, rare = kind[1:], set()
+        for s in range(max(len(item) - 13, 0) + 1):
+            window = sorted((counts[w], s + k, w) for k, w in enumerate(item[s:s + 13]))[:2]
+            rare |= set(window) if window[0][0] else set()
+        starts = [(at - place, place, w) for _, place, w in rare for at, word in enumerate(text) if word == w]
+        return bool(starts) and len(item) == 1 or any(
+            a == b and p != q or abs(a - b) <= 20 and v != w for a, p, v in starts for b, q, w in starts
+        )
+
     expected = []
     for doc, text in plain:
         w, hit, found = words(text), set(), set()
@@ -80,9 +93,19 @@ def test_phrases_match_brute_force(spark, docs, plain):
                         found.add(item)
         ids = sorted(str(i) for i in found if i is not None)
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
-        expected.append((doc, len(w), len(hit), len(ids), digest, bool(hit) and 20 * len(hit) >= len(w)))
-    got = phrases.contamination_report(docs, bench).drop("n_near_items")
-    assert bag(got.collect()) == bag(expected)
+        near = sum(near_item(w, p) for p in kinds)
+        expected.append((doc, len(w), len(hit), len(ids), digest, bool(hit) and 20 * len(hit) >= len(w), near))
+    assert bag(phrases.contamination_report(docs, bench).collect()) == bag(expected)
+
+
+def test_phrase_with_a_replaced_word_is_near(spark):
+    phrase = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu".split()
+    swapped = [*phrase[:6], "other", *phrase[7:]]
+    texts = [" ".join(phrase), " ".join(swapped), "alpha", "eta eta"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    got = {r["doc_id"]: (r["n_hit"], r["n_near_items"]) for r in phrases.contamination_report(frame, bench).collect()}
+    assert got == {0: (13, 1), 1: (0, 1), 2: (0, 0), 3: (0, 0)}
 
 
 def test_simhash_groups_match_all_pairs(docs, plain):
