@@ -1,11 +1,10 @@
-"""Removes passages that repeat anywhere in a corpus, by merging sorted suffixes of all shards.
+"""Removes passages that repeat anywhere in a corpus, by sorting what stands around shared anchors.
 
 Sorting every suffix of a corpus is out of reach, and needless: two places can only
 share a long string if they share an anchor, a short string picked by its content.
-Suffixes around anchors that occur twice or more are brought together, and their
-order is refined one preceding byte at a time, as when Burrows-Wheeler transforms
-are merged: a stable partition of the interleaved suffixes by that byte sorts them
-one byte deeper. Neighbours with a common prefix of full length are repeats.
+The bytes around anchors that occur twice or more are brought together and radix-sorted
+from the last column to the first. Neighbours with a common prefix of full length are
+repeats. Around very frequent anchors, equal strings are counted instead.
 """
 
 from __future__ import annotations
