@@ -307,6 +307,16 @@ def test_every_speaker_sees_the_dialogue(spark):
         ("system", None, False), ("user", "ann", False), ("assistant", None, True), ("user", "ann", False)]
 
 
+def test_every_part_of_a_dialogue_has_its_opening(spark):
+    # Made-up chat turns.
+    turns = [(1, 0, "system", "Be kind."), *((1, i, ("ann", "bob")[i % 2], f"t{i}") for i in range(1, 150))]
+    got = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert len(got) == 6
+    for r in got:
+        first = max(64 * r["part"], 1)
+        assert [m["content"] for m in r["messages"]] == ["Be kind.", *(f"t{i}" for i in range(first, min(64 * r["part"] + 64, 150)))]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for frame in (
