@@ -317,6 +317,14 @@ def test_every_part_of_a_dialogue_has_its_opening(spark):
         assert [m["content"] for m in r["messages"]] == ["Be kind.", *(f"t{i}" for i in range(first, min(64 * r["part"] + 64, 150)))]
 
 
+def test_turns_without_a_number_are_kept_in_parts(spark):
+    # Made-up chat turns.
+    turns = [*((1, None, "ann", f"t{i}") for i in range(1000)), *[(1, None, "ann", "Yes")] * 1000]
+    got = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert Counter(m["content"] for r in got for m in r["messages"]) == Counter(t[3] for t in turns)
+    assert max(len(r["messages"]) for r in got) < 500
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for frame in (
