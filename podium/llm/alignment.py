@@ -22,8 +22,8 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # How the byte-level tokenizer splits a text before it merges bytes.
 SPLITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNK_BYTES = 1_000_000
-# Pairs that are counted in a task before they are handed on.
-PAIRS = 2_000_000
+# Texts whose links are read at a time, and pairs that are counted in a task before they are handed on.
+TEXTS, PAIRS = 200, 1_000_000
 # Pair counts sent to every task: the most frequent ones. Others are joined.
 SENT = 2_000_000
 # Digits of a pair's second id in the pair's number.
@@ -119,7 +119,7 @@ def align(texts: list[str | None], tokenizers: Tokenizers) -> dict[str, pa.Array
         raw = [t if ok else b"" for t, ok in zip(raw, spelled, strict=True)]
         a, b = (Side.of([t if ok else [] for t, ok in zip(x, spelled, strict=True)], v) for x, v in zip(lists, vocabularies, strict=True))
     starts = np.cumsum([0, *map(len, raw)])
-    links = a.ends("a", starts).join(b.ends("b", starts), "end", join_type="inner").sort_by("end")
+    links = a.ends("a", starts).join(b.ends("b", starts), "end", join_type="inner", use_threads=False).sort_by("end")
     at_a, at_b = links.column("a").to_numpy(), links.column("b").to_numpy()
     # Texts end where the next one starts, so no link ends at a text's start.
     per_text = np.diff(np.searchsorted(links.column("end").to_numpy(), starts, side="right"))
@@ -154,6 +154,11 @@ def aligned_tokens(docs: DataFrame, byte_json: bytes, piece_model: bytes) -> Dat
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, TEXTS) for start in range(0, batch.num_rows, TEXTS))
+
+
 def _pairs(batch: pa.RecordBatch) -> np.ndarray:
     """The number of each link's pair of ids."""
     a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("a", "b"))
@@ -167,9 +172,9 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
         held: list[pa.Table] = []
 
         def merged() -> pa.Table:
-            return pa.concat_tables(held).group_by("pair").aggregate([("n", "sum")]).rename_columns(["pair", "n"])
+            return pa.concat_tables(held).group_by("pair", use_threads=False).aggregate([("n", "sum")]).rename_columns(["pair", "n"])
 
-        for batch in batches:
+        for batch in _parts(batches):
             pairs = _pairs(batch)
             held.append(pa.table({"pair": pairs, "n": np.ones(len(pairs), np.int64)}))
             if sum(t.num_rows for t in held) >= PAIRS:
@@ -217,7 +222,7 @@ def alignment_report(docs: DataFrame, byte_json: bytes, piece_model: bytes) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One more pair, of no link, is for what was not sent.
         keys, n, best = np.append(shared.value[0], -1), *(np.append(x, 0).astype(np.int64) for x in shared.value[1:])
-        for batch in batches:
+        for batch in _parts(batches):
             pairs = _pairs(batch)
             at = np.searchsorted(keys[:-1], pairs)
             at = np.where(keys[at] == pairs, at, len(keys) - 1)
