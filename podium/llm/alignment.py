@@ -108,6 +108,22 @@ def _spelled_groups(side: Side, last: np.ndarray) -> pa.Array:
     return pc.binary_join(_lists(side.ids.cast(pa.string()), np.diff(last, prepend=-1)), ",")
 
 
+def _packed(a: np.ndarray, b: np.ndarray, per_text: np.ndarray) -> Iterator[bytes]:
+    """The linked ids of each text as one compressed value, which Spark stores as it is."""
+    cuts = np.cumsum(per_text)[:-1]
+    for pair in zip(np.split(a, cuts), np.split(b, cuts), strict=True):
+        yield pa.compress(np.concatenate(pair).astype(np.int32).tobytes(), codec="zstd", asbytes=True)
+
+
+def _pairs(batch: pa.RecordBatch) -> np.ndarray:
+    """The number of each link's pair of ids, for all texts."""
+    found = [np.empty(0, np.int64)]
+    for n, links in zip(batch.column("n_links").to_pylist(), batch.column("links").to_pylist(), strict=True):
+        a, b = np.frombuffer(pa.decompress(links, 8 * n, codec="zstd"), np.int32).astype(np.int64).reshape(2, n)
+        found.append((a << SHIFT) | b)
+    return np.concatenate(found)
+
+
 def align(texts: list[str | None], tokenizers: Tokenizers) -> dict[str, pa.Array]:
     """Token counts, links and the digest of the groups of each text."""
     raw = [b" " + t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
@@ -127,14 +143,15 @@ def align(texts: list[str | None], tokenizers: Tokenizers) -> dict[str, pa.Array
     joined = pc.binary_join(_lists(groups, per_text), ";").to_pylist()
     return {
         "n_a": pa.array(a.sizes.astype(np.int64)), "n_b": pa.array(b.sizes.astype(np.int64)),
-        "a": _lists(a.ids.take(pa.array(at_a)), per_text), "b": _lists(b.ids.take(pa.array(at_b)), per_text),
+        "n_links": pa.array(per_text.astype(np.int64)),
+        "links": pa.array(_packed(a.ids.to_numpy()[at_a], b.ids.to_numpy()[at_b], per_text), pa.binary()),
         "groups_sha256": pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in joined], pa.string()),
     }
 
 
 def aligned_tokens(docs: DataFrame, byte_json: bytes, piece_model: bytes) -> DataFrame:
-    """The rows ``doc_id`` of ``docs`` with their token counts, and lists ``a``, ``b`` of linked ids."""
-    names = ["n_a", "n_b", "a", "b", "groups_sha256"]
+    """The rows ``doc_id`` of ``docs`` with their token counts and linked ids."""
+    names = ["n_a", "n_b", "n_links", "links", "groups_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = load_tokenizers(byte_json, piece_model)
@@ -150,7 +167,7 @@ def aligned_tokens(docs: DataFrame, byte_json: bytes, piece_model: bytes) -> Dat
                     start, size, texts = row + 1, 0, []
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_a long, n_b long, a array<int>, b array<int>, groups_sha256 string"
+    schema = f"doc_id {kind}, n_a long, n_b long, n_links long, links binary, groups_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -159,12 +176,6 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, TEXTS) for start in range(0, batch.num_rows, TEXTS))
 
 
-def _pairs(batch: pa.RecordBatch) -> np.ndarray:
-    """The number of each link's pair of ids."""
-    a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("a", "b"))
-    return (a << SHIFT) | b
-
-
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """``pair``, its second id ``b``, how many links hold it (``n``), and whether no pair of ``b`` has more (``best``)."""
 
@@ -184,7 +195,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
         if held:
             yield from merged().to_batches()
 
-    counts = aligned.select("a", "b").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = aligned.select("n_links", "links").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counts = stored(counts.withColumn("b", F.col("pair").bitwiseAND((1 << SHIFT) - 1)), "pairs")
     most = counts.groupBy(F.col("b").alias("of")).agg(F.max("n").alias("most"))
     return counts.join(most, F.col("b") == F.col("of")).select("pair", "b", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -226,17 +237,17 @@ def alignment_report(docs: DataFrame, byte_json: bytes, piece_model: bytes) -> D
             pairs = _pairs(batch)
             at = np.searchsorted(keys[:-1], pairs)
             at = np.where(keys[at] == pairs, at, len(keys) - 1)
-            ends = np.cumsum(pc.list_value_length(batch.column("a")).to_numpy(zero_copy_only=False))
+            ends = np.cumsum(batch.column("n_links").to_numpy())
             per_text = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[ends], prepend=0).astype(np.int64)
             missing = (at == len(keys) - 1) & (not everything)
-            plain = [batch.column(c) for c in ("doc_id", "n_a", "n_b", "groups_sha256")]
-            sums = [pa.array(per_text(x)) for x in (np.ones(len(at)), best[at], n[at])]
+            plain = [batch.column(c) for c in ("doc_id", "n_a", "n_b", "groups_sha256", "n_links")]
+            sums = [pa.array(per_text(x)) for x in (best[at], n[at])]
             rest = _lists(pa.array(pairs[missing]), per_text(missing))
             yield pa.RecordBatch.from_arrays([*plain, *sums, rest], ["doc_id", "n_a", "n_b", "groups_sha256", "n_links", "n_best", "count_sum", "rest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_a long, n_b long, groups_sha256 string, n_links long, n_best long, count_sum long, rest array<long>"
-    judged = aligned.select("doc_id", "n_a", "n_b", "a", "b", "groups_sha256").mapInArrow(run, schema)
+    judged = aligned.mapInArrow(run, schema)
     names = ["doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"]
     if everything:
         return judged.select(*names)
