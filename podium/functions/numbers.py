@@ -17,8 +17,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_outer_space(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (tabs, no-break spaces, line breaks)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing Unicode white space (tabs, no-break spaces, line breaks).
+
+    Inner white space is tried once, at its first character, however long it is.
+    """
+    return F.regexp_replace(_col(c), r"(?U)^\s++|(?<!\s)\s++$", "")
 
 
 def decimal_or_zero(c: Column | str) -> Column:

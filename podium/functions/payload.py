@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Follows a payload while it is parsed, to show where the JSON value ends.
 END_MARK = "end-of-payload"
+# What stands between two numbers, strings included, and the number after it.
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def empty_variant_array() -> Column:
@@ -88,6 +90,16 @@ def _number_as_written(value: Column) -> Column:
     return F.when(fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
+def with_quoted_numbers(payload: Column | str) -> Column:
+    """JSON text whose numbers are strings, so that they keep the form they were written in."""
+    return F.regexp_replace(_col(payload), BARE_NUMBER, '$1"$2"')
+
+
+def item_text(item: Column, field: str) -> Column:
+    """The ``field`` member of an array element as text; null if the element has none."""
+    return _number_as_written(F.try_variant_get(item, f"$.{field}", "variant"))
+
+
 def json_array_or_empty(doc: Column, path: str) -> Column:
     """The value at ``path`` as an array of variants when it is a JSON array, else ``[]``."""
     return F.coalesce(F.try_variant_get(doc, path, "array<variant>"), empty_variant_array())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.payload import json_path_text, payload_is_valid
+from podium.functions.payload import item_text, json_path_text, payload_is_valid
 from podium.operators.scoring import filter_event_types, filter_time_window
 from podium.rules import ContestRules
 
@@ -33,7 +33,7 @@ def invalid_payloads(events: DataFrame, rules: ContestRules) -> DataFrame:
         F.try_variant_get(F.col("doc"), rules.items_path, "array<variant>"), F.array().cast("array<variant>")
     )
     rarity_bad = F.exists(
-        items, lambda x: F.coalesce(bad_int(F.try_variant_get(x, f"$.{rules.item_field}", "string"), "int"), F.lit(False))
+        items, lambda x: F.coalesce(bad_int(item_text(x, rules.item_field), "int"), F.lit(False))
     )
     reason = (
         F.when(F.col("valid") == F.lit(False), "malformed_json")

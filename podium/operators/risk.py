@@ -22,10 +22,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.profiles import player_profiles
 from podium.rules import ContestRules
 from podium.session import shared_dir
 
+ACCOUNT_FEATURES = ("has_account", "log_usernames", "log_account_days", "log_longest_stretch")
 FEATURES = (
+    *ACCOUNT_FEATURES,
     "log_events",
     "reward_share",
     "draw_share",
@@ -44,9 +47,11 @@ FEATURES = (
 def player_features(events: DataFrame, rules: ContestRules) -> DataFrame:
     """One row of activity features per non-null player id."""
     doc = F.try_parse_json("payload")
-    is_reward = F.col("name").isin(list(rules.reward_types))
-    is_draw = F.col("name").isin(list(rules.draw_types))
+    # An event without a name is of another type, one without a time outside the window.
+    is_reward = F.coalesce(F.col("name").isin(list(rules.reward_types)), F.lit(False))
+    is_draw = F.coalesce(F.col("name").isin(list(rules.draw_types)), F.lit(False))
     in_window = (F.col("created_at") >= F.lit(rules.start)) & (F.col("created_at") < F.lit(rules.end))
+    in_window = F.coalesce(in_window, F.lit(False))
     lag = F.unix_micros("received_at") - F.unix_micros("created_at")
     items = F.coalesce(F.try_variant_get(doc, rules.items_path, "array<variant>"), F.array().cast("array<variant>"))
     def is_bonus(item):
@@ -63,7 +68,7 @@ def player_features(events: DataFrame, rules: ContestRules) -> DataFrame:
         is_reward.cast("int").alias("reward"),
         is_draw.cast("int").alias("draw"),
         in_window.cast("int").alias("in_window"),
-        (lag > 3_600_000_000).cast("int").alias("late"),
+        F.coalesce(lag > 3_600_000_000, F.lit(False)).cast("int").alias("late"),
         (F.col("payload").isNotNull() & doc.isNull()).cast("int").alias("bad_payload"),
         F.greatest(lag, F.lit(0)).cast("double").alias("lag"),
         F.when(is_draw, F.size(items)).alias("items"),
@@ -105,6 +110,16 @@ def player_features(events: DataFrame, rules: ContestRules) -> DataFrame:
     )
 
 
+def account_features(events: DataFrame, accounts: DataFrame, banned: DataFrame) -> DataFrame:
+    """Per player: whether there is an account, its names, its age at the first event, the longest play."""
+    profiles = player_profiles(events, accounts, banned)
+    log = lambda c: F.log1p(F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).cast("double"))
+    return profiles.select(
+        "user_id", F.col("has_account").cast("double").alias("has_account"), log(F.col("usernames")).alias("log_usernames"),
+        log(F.col("account_age_s") / 86_400).alias("log_account_days"), log(F.col("longest_stretch_s")).alias("log_longest_stretch"),
+    )
+
+
 def labelled_players(features: DataFrame, banned: DataFrame) -> DataFrame:
     """Features with ``label`` 1 for banned ids, and a class weight that balances the two labels."""
     flags = banned.select("user_id", F.lit(1.0).alias("label"))
@@ -152,11 +167,11 @@ def train_ban_risk(features: DataFrame, banned: DataFrame) -> BanRiskModel:
     return BanRiskModel(risk_pipeline().fit(data), auc)
 
 
-def ban_risk(events: DataFrame, banned: DataFrame, rules: ContestRules) -> tuple[DataFrame, float]:
+def ban_risk(events: DataFrame, accounts: DataFrame, banned: DataFrame, rules: ContestRules) -> tuple[DataFrame, float]:
     """Risk of every player who is not banned, and the AUC on held-out labelled players."""
     # Written once to the checkpoint folder: training, evaluation and scoring all reuse it.
     shared_dir(events.sparkSession)
-    features = player_features(events, rules).checkpoint(eager=True)
+    features = player_features(events, rules).join(account_features(events, accounts, banned), "user_id").checkpoint(eager=True)
     fitted = train_ban_risk(features, banned)
     unbanned = features.join(banned.select("user_id"), "user_id", "left_anti")
     scored = fitted.score(unbanned).select("user_id", "events", F.col("risk").cast("double").alias("risk"))

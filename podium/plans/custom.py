@@ -1,7 +1,7 @@
 """Scoring and eligibility written as Spark SQL, for ``custom_scoring``.
 
-These two queries compute the same rows as the built-in operators, in the form
-a contest organiser would hand in their own: SQL over ``{events}`` and
+These two queries compute the same rows as the built-in operators for every payload
+that those accept, in the form a contest organiser would hand in their own: SQL over ``{events}`` and
 ``{accounts}``, returning the required columns. Every contest constant is a named
 parameter; ``sql_args`` binds them from a ``ContestRules``, so
 ``spark.sql(SCORING_SQL, args=sql_args(rules), events=events)`` runs it.

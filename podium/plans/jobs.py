@@ -27,6 +27,7 @@ from podium.functions.payload import (
     json_type,
     payload_is_valid,
     strict_amount,
+    with_quoted_numbers,
 )
 from podium.functions.text import age_label as age_label_expr
 from podium.functions.text import escape_html as escape_html_expr
@@ -147,24 +148,18 @@ def route_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each payload is valid JSON, and the JSON type of its output member."""
     events = _tables(spark, tables_dir).game_events
-    doc = F.try_parse_json("payload")
-    output = json_member(doc, "$.output")
-    return events.select(
-        "event_id",
-        payload_is_valid("payload").alias("valid"),
-        json_type(output).alias("output_type"),
+    typed = events.select(
+        "event_id", payload_is_valid("payload").alias("valid"), json_member(F.try_parse_json("payload"), "$.output").alias("output")
     )
+    return typed.select("event_id", "valid", F.when(F.col("valid"), json_type(F.col("output"))).alias("output_type"))
 
 
 def json_path_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The text at both amount paths of every counted reward event."""
+    """The text at both amount paths of every counted reward event, numbers as written."""
     rewards = _counted_rewards(_tables(spark, tables_dir))
-    direct, nested = RULES.amount_paths
-    return rewards.select(
-        "event_id",
-        json_path_text(F.col("doc"), direct).alias("direct"),
-        json_path_text(F.col("doc"), nested).alias("nested"),
-    )
+    written = F.when(F.col("doc").isNotNull(), F.parse_json(with_quoted_numbers("payload")))
+    direct, nested = (json_path_text(F.col("written"), path) for path in RULES.amount_paths)
+    return rewards.withColumn("written", written).select("event_id", direct.alias("direct"), nested.alias("nested"))
 
 
 def strict_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,15 +222,13 @@ def merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_missing_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged metrics with a missing side as zero."""
-    return scoring.fill_missing_metrics(merge_metrics(spark, tables_dir))
+    """Points and bonus items per player, a missing metric as zero, from one scan of the log."""
+    return _raw(_tables(spark, tables_dir)).select("user_id", "points", "bonus_items")
 
 
 def boosted_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged metrics with the boosted score."""
-    return scoring.boosted_score(fill_missing_metrics(spark, tables_dir), RULES).select(
-        "user_id", "points", "bonus_items", "score"
-    )
+    """Points, bonus items and the boosted score per player."""
+    return _raw(_tables(spark, tables_dir)).select("user_id", "points", "bonus_items", "score")
 
 
 def raw_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -805,6 +798,6 @@ def approx_heaviest_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ban_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every unbanned player's ban risk with a model learned from the ban list."""
     t = _tables(spark, tables_dir)
-    scored, auc = risk.ban_risk(t.game_events, _banned(t), RULES)
+    scored, auc = risk.ban_risk(t.game_events, t.accounts, _banned(t), RULES)
     log.info("ban risk model: held-out AUC %.3f", auc)
     return scored.withColumn("held_out_auc", F.lit(auc))

@@ -94,7 +94,7 @@ def detect_delimiter(text: Column) -> Column:
 def normalized_content(content: Column) -> Column:
     """Text with carriage returns removed and outer white space (byte-order mark included) trimmed."""
     text = F.replace(content, F.lit("\r"), F.lit(""))
-    return F.regexp_replace(text, r"(?U)^[\s\x{FEFF}]+|[\s\x{FEFF}]+$", "")
+    return F.regexp_replace(text, r"(?U)^[\s\x{FEFF}]++|(?<![\s\x{FEFF}])[\s\x{FEFF}]++$", "")
 
 
 def read_delimited(uploads: DataFrame) -> DataFrame:

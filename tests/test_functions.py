@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from podium.functions import numbers, payload, text
 from podium.operators import scoring
 from podium.rules import DEFAULT_RULES
+from podium.sources import uploads
 
 from . import builders as b
 
@@ -154,6 +155,7 @@ TRICKY = [
     b.direct(True), b.direct("abc"), b.direct(2**63), b.direct({"a": 1}), b.nested("7"), b.nested("x"),
     '{"output":[1,2]}', '{"output":null}', "{bad", "", "null", "[]", None,
     b.items(2, "2", None), b.items(""), b.items("x"), b.items(2.5), b.items({"a": 1}), b.items(" 3 "),
+    b.items(2.0), '{"output":[{"rarity":1e2}]}', '{"output":{"points":{"amount":1e2}}}', b.direct(5) + " x",
     '{"output":[7,null,{"itemId":"a"}]}', '{"output":{"rarity":"x"}}', '{"output":[{"rarity":true}]}',
 ]
 
@@ -185,3 +187,27 @@ def test_amounts_with_a_fraction_are_not_integers(spark):
     assert df.select(text).first()[0] == "5.0"
     with pytest.raises(Exception, match="invalid amount"):
         df.select(payload.strict_amount(text)).collect()
+
+
+def test_numbers_stay_as_written(spark):
+    written = ["1e2", "5.00", "-1.50", "0", "12345678901234567890123", "true"]
+    texts = ['{"note":"a\\\\\\" 7, :8","output":{"points":{"amount":%s}, "n":[1,-2,"3"]}}' % w for w in written]
+    df = spark.createDataFrame([(t,) for t in texts], "p string")
+    doc = payload.parse_payload(payload.with_quoted_numbers("p"))
+    found = df.select(payload.json_path_text(doc, "$.output.points.amount"), payload.json_path_text(doc, "$.note")).collect()
+    assert [tuple(r) for r in found] == [(w, 'a\\" 7, :8') for w in written]
+
+
+def test_output_type_only_of_valid_payloads(spark, scratch):
+    from podium.plans import jobs
+
+    b.events(spark, [("1", "x", '{"output":{}} x'), ("1", "x", '{"output":{}}')]).write.parquet(f"{scratch}/game_events.parquet")
+    rows = {(r["valid"], r["output_type"]) for r in jobs.parse_payload(spark, str(scratch)).collect()}
+    assert rows == {(False, None), (True, "object")}
+
+
+def test_trimming_takes_time_in_proportion(spark):
+    inner = "a" + " " * 300_000 + "b"
+    df = spark.createDataFrame([(f"\t {inner} \n",)], "t string")
+    assert df.select(numbers.strip_outer_space("t")).first()[0] == inner
+    assert df.select(uploads.normalized_content(F.col("t"))).first()[0] == inner

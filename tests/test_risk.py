@@ -24,11 +24,12 @@ def test_model_separates_a_learnable_pattern(spark):
                 rows.append((user, "SpendLootAction", b.items(*([2] * 10 if cheater else [rng.randint(0, 4)])), when))
             else:
                 rows.append((user, "ClaimQuestAction", b.direct(rng.randint(1, 100)), when))
-    rows += [(None, "ClaimQuestAction", b.direct(1)), ("u1", "LoginAction", "{bad"), ("u2", None, None)]  # odd rows
+    rows += [(None, "ClaimQuestAction", b.direct(1)), ("u1", "LoginAction", "{bad"), ("u2", None, None), ("nameless", None, None, None)]  # odd rows
     events = b.events(spark, rows)
-    scored, auc = risk.ban_risk(events, b.bans(spark, banned).selectExpr("userid as user_id"), DEFAULT_RULES)
+    accounts = b.accounts(spark, [(f"u{p}", f"name {p}", b.OLD) for p in range(200)])
+    scored, auc = risk.ban_risk(events, accounts, b.bans(spark, banned).selectExpr("userid as user_id"), DEFAULT_RULES)
     assert auc > 0.9
     out = scored.collect()
     assert {r["user_id"] for r in out}.isdisjoint(banned)
-    assert len(out) == 300 - len(banned)
+    assert len(out) == 301 - len(banned)
     assert all(0.0 <= r["risk"] <= 1.0 for r in out)
