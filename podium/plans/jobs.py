@@ -33,9 +33,9 @@ from podium.functions.text import age_label as age_label_expr
 from podium.functions.text import escape_html as escape_html_expr
 from podium.functions.text import utc_instant
 from podium.operators import audit, eligibility, profiles, ranking, risk, scoring
-from podium.plans import contest, custom, payouts
+from podium.plans import contest, custom, incremental, payouts
 from podium.rules import DEFAULT_RULES, UTC, ContestRules
-from podium.session import configure, job_dir, shared_dir
+from podium.session import configure, job_dir, new_run_dir, shared_dir
 from podium.sources import archive, sinks, uploads
 from podium.sources.tables import ContestTables
 
@@ -248,6 +248,16 @@ def scores_as_of_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.raw_scores(events, RULES)
 
 
+def incremental_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores after two deliveries of the log: what arrived by the contest's end, and the rest."""
+    events = _tables(spark, tables_dir).game_events
+    store = sinks.Publication(spark, new_run_dir(spark, "incremental_scores"))
+    in_time = F.col("received_at") < F.lit(AS_OF)
+    incremental.add_delivery(store, "in time", events.where(in_time), RULES)
+    incremental.add_delivery(store, "late", events.where(~in_time | in_time.isNull()), RULES)
+    return incremental.current_scores(store, RULES)
+
+
 # ---------------------------------------------------------------- eligibility
 
 
