@@ -7,18 +7,13 @@ window is decided by ``created_at``, not by arrival). The aggregation's state
 lives in the checkpoint, so a restarted query resumes from the last committed
 batch without losing or counting a row twice.
 
-Each micro-batch's changed keys are upserted into a keyed table kept as
-versions under a ``Publication``: the newest version is merged with the
-changed rows and written as the next version, named by batch id. A batch that
-is replayed after a failure finds its version already committed and is
-skipped, so the table is exactly-once. The live leaderboard is recomputed from
-the upserted scores after every batch and published the same way.
+Each micro-batch adds the rows of its changed keys to a keyed table
+(``podium.streaming.changes``), which takes every batch exactly once. The live
+leaderboard is made from that table after every batch and published whole.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +26,7 @@ from podium.rules import DEFAULT_RULES, ContestRules
 from podium.session import configure, new_run_dir
 from podium.sources.sinks import Publication
 from podium.sources.tables import GAME_EVENTS_SCHEMA, ContestTables
+from podium.streaming.changes import apply_batches, current_rows, is_applied
 
 SCORE_KEYS = ("user_id", "null_side")
 COUNT_KEYS = ("hour", "name")
@@ -75,55 +71,11 @@ def scores_from_metrics(metrics: DataFrame, rules: ContestRules) -> DataFrame:
     return scores_from_sums(metrics, rules)
 
 
-def _version_for(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
-def upsert(table: Publication, changed: DataFrame, keys: tuple[str, ...], version: str) -> DataFrame:
-    """Writes the next version of a keyed table: previous rows for other keys, plus ``changed``.
-
-    Keys match null-safely, so a null key is a key like any other.
-    """
-    spark = changed.sparkSession
-    previous = table.latest()
-    merged = changed
-    if previous is not None:
-        old = spark.read.parquet(table.folder(previous))
-        condition = [old[k].eqNullSafe(changed[k]) for k in keys]
-        merged = old.join(changed.select(*keys), condition, "left_anti").unionByName(changed)
-    merged.write.mode("errorifexists").parquet(table.folder(version))
-    return spark.read.parquet(table.folder(version))
-
-
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _attempt(version: str) -> str:
-    import uuid
-
-    return f"{version}-{uuid.uuid4().hex[:8]}"
-
-
-def upsert_batches(
-    table: Publication, keys: tuple[str, ...], after: Callable[[DataFrame, str], None] | None = None
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch once, then calls ``after``."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = _version_for(batch_id)
-        if table.committed().where(F.col("version").startswith(version)).limit(1).count() > 0:
-            return
-        attempt = _attempt(version)
-        current = upsert(table, batch, keys, attempt)
-        if after is not None:
-            after(current, attempt)
-        table.commit(attempt)
-
-    return handle
-
-
 def start_live_scores(
     events: DataFrame,
     scores_table: Publication,
@@ -141,22 +93,24 @@ def start_live_scores(
     if board is not None:
         board_table, accounts, banned_ids = board
         # Accounts and bans are static for the stream: written once here, read by every batch.
-        static = f"{board_table.root}/_static/{_attempt('start')}"
+        static = f"{board_table.root}/_static/{board_table.new_version()}"
         eligible = _written(eligibility.eligible_accounts(accounts, rules), f"{static}/eligible.parquet")
         banned = _written(eligibility.distinct_ids(banned_ids), f"{static}/banned.parquet")
 
-        def after(current: DataFrame, attempt: str) -> None:
-            scores = scores_from_metrics(current, rules)
-            top = contest.leaderboard_from_scores(scores, eligible, banned, rules)
-            top.write.mode("errorifexists").parquet(board_table.folder(attempt))
-            board_table.commit(attempt)
+        def after(batch_id: int) -> None:
+            if is_applied(board_table, batch_id):
+                return
+            scores = scores_from_metrics(current_rows(scores_table), rules)
+            version = f"{batch_id:012d}-{board_table.new_version()}"
+            _written(contest.leaderboard_from_scores(scores, eligible, banned, rules), board_table.folder(version))
+            board_table.commit(version)
 
     use_disk_state(events.sparkSession)
     writer = (
         player_metrics(events, rules)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batches(scores_table, SCORE_KEYS, after))
+        .foreachBatch(apply_batches(scores_table, SCORE_KEYS, after))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -173,19 +127,15 @@ def start_live_event_counts(
         event_counts_by_hour(events, rules)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batches(counts_table, COUNT_KEYS))
+        .foreachBatch(apply_batches(counts_table, COUNT_KEYS))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_table(table: Publication) -> DataFrame | None:
-    latest = table.latest()
-    return None if latest is None else table.spark.read.parquet(table.folder(latest))
-
-
-def _stream_source(t: ContestTables) -> DataFrame:
+def table_stream(t: ContestTables) -> DataFrame:
+    """The stored event log as a stream."""
     # A stream's path must be a folder or a pattern; this pattern matches the table
     # alone, whether it is one file or a folder of part files.
     return event_stream(t.spark, t.path("game_events")[:-1] + "[t]", below=False)
@@ -197,8 +147,8 @@ def live_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ContestTables(spark, tables_dir)
     root = new_run_dir(spark, "live_scores")
     table = Publication(spark, f"{root}/metrics")
-    start_live_scores(_stream_source(t), table, f"{root}/checkpoint").awaitTermination()
-    current = current_table(table)
+    start_live_scores(table_stream(t), table, f"{root}/checkpoint").awaitTermination()
+    current = current_rows(table)
     if current is None:
         return spark.createDataFrame([], "user_id string, score decimal(38,2), points decimal(29,0), bonus_items bigint")
     return scores_from_metrics(current, DEFAULT_RULES)
@@ -212,10 +162,10 @@ def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores_table = Publication(spark, f"{root}/metrics")
     board_table = Publication(spark, f"{root}/leaderboard")
     query = start_live_scores(
-        _stream_source(t), scores_table, f"{root}/checkpoint", board=(board_table, t.accounts, t.banned_ids)
+        table_stream(t), scores_table, f"{root}/checkpoint", board=(board_table, t.accounts, t.banned_ids)
     )
     query.awaitTermination()
-    current = current_table(board_table)
+    current = board_table.read_latest()
     if current is None:
         schema = "position int, username string, score decimal(38,2), points decimal(29,0), bonus_items bigint, user_id string"
         return spark.createDataFrame([], schema)
@@ -228,8 +178,8 @@ def live_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ContestTables(spark, tables_dir)
     root = new_run_dir(spark, "live_event_counts")
     table = Publication(spark, f"{root}/counts")
-    start_live_event_counts(_stream_source(t), table, f"{root}/checkpoint").awaitTermination()
-    current = current_table(table)
+    start_live_event_counts(table_stream(t), table, f"{root}/checkpoint").awaitTermination()
+    current = current_rows(table)
     if current is None:
         return spark.createDataFrame([], "hour timestamp, name string, events bigint")
     return current.select("hour", "name", "events")
