@@ -32,7 +32,7 @@ from podium.functions.payload import (
 from podium.functions.text import age_label as age_label_expr
 from podium.functions.text import escape_html as escape_html_expr
 from podium.functions.text import utc_instant
-from podium.operators import audit, eligibility, profiles, ranking, risk, scoring
+from podium.operators import audit, eligibility, history, profiles, ranking, risk, scoring
 from podium.plans import contest, custom, incremental, payouts
 from podium.rules import DEFAULT_RULES, UTC, ContestRules
 from podium.session import configure, job_dir, new_run_dir, shared_dir
@@ -748,6 +748,18 @@ def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.player_profiles(t.game_events, t.accounts, _banned(t))
 
 
+def standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaderboard place and score that every eligible, unbanned player had at each log-in."""
+    t = _tables(spark, tables_dir)
+    players = _eligible(t).select("user_id").join(_banned(t), "user_id", "left_anti")
+    logins = t.game_events.where((F.col("name") == "LoginAction") & F.col("created_at").isNotNull())
+    logins = logins.join(players, "user_id", "left_semi").select("event_id", "user_id", "created_at")
+    logins = _materialize(logins.withColumn("question", F.monotonically_increasing_id()), f"{new_run_dir(spark, 'standings_history')}/logins")
+    questions = logins.select("question", "user_id", F.unix_micros("created_at").alias("at"))
+    places = history.places_at(t.game_events, questions, players, RULES)
+    return logins.join(places, "question", "left").select("event_id", "user_id", "created_at", "position", "score")
+
+
 def late_event_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How rows received after the window end move players on the leaderboard."""
     t = _tables(spark, tables_dir)
