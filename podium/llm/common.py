@@ -41,13 +41,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+# Whether Spark deletes a query's shuffle files as soon as it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes a table to the shared folder and reads it back.
 
     This cuts the lineage, so a lost executor never recomputes what came before,
-    and it gives the planner the table's true size when it picks a join.
+    and it gives the planner the table's true size when it picks a join. What was
+    shuffled on the way is not needed any more, so Spark deletes it at once.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/podium-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

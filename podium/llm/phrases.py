@@ -11,6 +11,9 @@ from podium.llm.common import ascii_lower, let, read_table, split_words, stored
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASE = 13
 SLOP = 20
+# Bits that tell which documents may have candidates, 64 to a row. They are sent to every
+# task, whatever the size of the corpus.
+MARKS = 1 << 24
 
 
 def _words(text: Column) -> Column:
@@ -91,6 +94,20 @@ def _occurrences(words: Column, item: Column, length: int) -> Column:
     return F.flatten(F.flatten(F.transform(item["starts"], at)))
 
 
+def _marked(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Marks all rows whose key ``of`` is a ``doc`` of ``found``, and by chance a few others.
+
+    Only marked texts need to be shuffled to their candidates.
+    """
+    place = lambda key: F.pmod(key, F.lit(MARKS))
+    bit = lambda key: F.call_function("shiftleft", F.lit(1).cast("long"), (place(key) % 64).cast("int"))
+    word = lambda key: F.floor(place(key) / 64)
+    marks = found.groupBy(word(F.col("doc")).alias("word")).agg(F.bit_or(bit(F.col("doc"))).alias("marks"))
+    marks = F.broadcast(stored(marks, "marks"))
+    marked = F.coalesce(F.col("marks").bitwiseAND(bit(F.col("of"))) != 0, F.lit(False))
+    return rows.join(marks, word(F.col("of")) == F.col("word"), "left").select("row", "of", marked.alias("marked"))
+
+
 def find_phrases(docs: DataFrame, benchmark: DataFrame, length: int = PHRASE, slop: int = SLOP) -> DataFrame:
     """The rows of ``docs``, all columns kept, with a struct column ``found``.
 
@@ -123,8 +140,11 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, length: int = PHRASE, sl
         ))
 
     # Documents travel as one struct, so that no column of theirs clashes with ours.
-    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("of")).join(found, F.col("of") == F.col("doc"), "left")
-    return rows.select("row.*", let(_words(F.col("row.text")), judged).alias("found"))
+    rows = _marked(docs.select(F.struct("*").alias("row"), _row_key().alias("of")), found)
+    likely = rows.filter("marked").join(found, F.col("of") == F.col("doc"), "left").select("row", "exact", "n_near_items")
+    none = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in ("exact", "n_near_items")]
+    every = likely.union(rows.filter("NOT marked").select("row", *none))
+    return every.select("row.*", let(_words(F.col("row.text")), judged).alias("found"))
 
 
 def is_contaminated(found: Column) -> Column:
