@@ -18,6 +18,8 @@ SEEN = 2
 # Weights sent to every task: those of the most frequent words and pairs. All others
 # are joined to the texts that need them.
 SENT = 2_000_000
+# Bits that tell which keys may have a weight that is not sent; most pairs have none.
+MARKS = 1 << 27
 DISCOUNT = 0.5
 TEXTS = 500
 # The token after a text's last word. It is also the state in which the next text starts.
@@ -128,6 +130,16 @@ def _least_sent(weights: DataFrame) -> int:
     return 2**bits
 
 
+def _marks(weights: DataFrame) -> np.ndarray:
+    """Bits set for all keys of ``weights``, of a size that does not depend on how many there are."""
+    place = F.pmod("key", F.lit(MARKS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    found = weights.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return marks
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """One row per document: its log10-probability under a model of the other documents.
 
@@ -144,12 +156,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     least = _least_sent(weights)
     sent = weights.filter(F.col("n") >= least).select("key", "root", "fail").toArrow().sort_by("key")
     everything = least == 1
-    shared = docs.sparkSession.sparkContext.broadcast([sent.column(k).to_numpy() for k in range(3)])
+    unsent = weights.filter(F.col("n") < least).select("key", "root", "fail", "is_word")
+    arrays = [sent.column(k).to_numpy() for k in range(3)]
+    shared = docs.sparkSession.sparkContext.broadcast([*arrays, None if everything else _marks(unsent)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         # One more weight, of nothing, is for what was not sent.
-        keys, root, fail = shared.value[0], *(np.append(x, 0.0) for x in shared.value[1:])
+        keys, root, fail = shared.value[0], *(np.append(x, 0.0) for x in shared.value[1:3])
+        marks = shared.value[3]
 
         def find(wanted: np.ndarray) -> np.ndarray:
             if not len(keys):
@@ -164,7 +179,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             per_text = lambda x: np.add.reduceat(x, ends - lengths)
             missing = np.stack([words, arcs], axis=1) == len(keys)
             known = per_text((~missing[:, 0]).astype(np.int64))
-            missing &= not everything
+            if everything:
+                missing[:] = False
+            else:
+                place = wanted[missing] % MARKS
+                missing[missing] = (marks[place // 64] >> (place % 64)) & 1 == 1
             offsets = np.concatenate([[0], np.cumsum(missing.sum(axis=1))[ends - 1]]).astype(np.int32)
             columns = [
                 pa.array(np.arange(row, row + len(lengths))), batch.column("doc_id"), batch.column("held_out"),
@@ -177,7 +196,6 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {kind}, held_out boolean, n_tokens long, known long, base double, more double, rest array<long>"
     scored = stored(rows.mapInArrow(run, schema), "scored")
-    unsent = weights.filter(F.col("n") < least).select("key", "root", "fail", "is_word")
     rest = scored.select(F.col("row").alias("of"), F.explode("rest").alias("wanted")).join(unsent, F.col("wanted") == F.col("key"))
     rest = rest.groupBy("of").agg(*(F.sum(c).alias(f"rest_{c}") for c in ("root", "fail", "is_word")))
     plus = lambda c, other: F.col(c) + F.coalesce(other, F.lit(0))
