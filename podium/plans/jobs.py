@@ -32,7 +32,7 @@ from podium.functions.payload import (
 from podium.functions.text import age_label as age_label_expr
 from podium.functions.text import escape_html as escape_html_expr
 from podium.functions.text import utc_instant
-from podium.operators import audit, eligibility, history, profiles, ranking, risk, scoring
+from podium.operators import audit, changes, eligibility, history, profiles, ranking, retention, risk, scoring
 from podium.plans import contest, custom, incremental, payouts
 from podium.rules import DEFAULT_RULES, UTC, ContestRules
 from podium.session import configure, job_dir, new_run_dir, shared_dir
@@ -748,6 +748,24 @@ def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.player_profiles(t.game_events, t.accounts, _banned(t))
 
 
+def retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many players come back on each later day, by the day they first played."""
+    return retention.retention_by_cohort(_tables(spark, tables_dir).game_events)
+
+
+def daily_player_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores a summary of each day's players and estimates the players of every range of days."""
+    t = _tables(spark, tables_dir)
+    store = sinks.Publication(spark, new_run_dir(spark, "daily_player_sketches"))
+    retention.summarize_players(store, t.game_events)
+    return retention.players_by_range(store)
+
+
+def score_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each player's hourly points changed most, strong changes flagged."""
+    return changes.score_change_points(_tables(spark, tables_dir).game_events, RULES)
+
+
 def standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaderboard place and score that every eligible, unbanned player had at each log-in."""
     t = _tables(spark, tables_dir)
