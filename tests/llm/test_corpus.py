@@ -317,6 +317,19 @@ def test_every_part_of_a_dialogue_has_its_opening(spark):
         assert [m["content"] for m in r["messages"]] == ["Be kind.", *(f"t{i}" for i in range(first, min(64 * r["part"] + 64, 150)))]
 
 
+def test_parts_are_rendered_for_those_who_speak_in_them(spark):
+    # Made-up chat turns: each speaker has one turn, but for the host.
+    turns = [(1, i, "host" if i % 2 else f"guest {i}", f"t{i}") for i in range(100)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    expected = Counter()
+    for start in range(0, 100, 10):
+        part = turns[start:start + 10]
+        for me in {t[2] for t in part}:
+            expected[me, start // 10, tuple((("assistant", None) if t[2] == me else ("user", t[2])) + (t[3],) for t in part)] += 1
+    found = chat.perspectives(frame, turns_per_part=10).collect()
+    assert Counter((r["participant"], r["part"], tuple((m["role"], m["name"], m["content"]) for m in r["messages"])) for r in found) == expected
+
+
 def test_turns_without_a_number_are_kept_in_parts(spark):
     # Made-up chat turns.
     turns = [*((1, None, "ann", f"t{i}") for i in range(1000)), *[(1, None, "ann", "Yes")] * 1000]
