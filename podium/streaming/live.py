@@ -15,7 +15,6 @@ leaderboard is made from that table after every batch and published whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.operators import eligibility

@@ -16,7 +16,7 @@ from podium.session import configure, new_run_dir
 from podium.sources.sinks import Publication
 from podium.sources.tables import ContestTables
 from podium.streaming.changes import apply_batch, current_rows, is_applied
-from podium.streaming.live import event_stream, table_stream
+from podium.streaming.live import table_stream
 
 GAP_SECONDS = 30 * 60
 SCHEMA = "user_id string, started_at timestamp, ended_at timestamp, events bigint"
