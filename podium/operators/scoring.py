@@ -15,6 +15,9 @@ they are public so each rule can be inspected and checked on its own.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,20 +72,18 @@ def score_event_rows(events: DataFrame, rules: ContestRules, keep: tuple[str, ..
     reward event or a bad amount in a draw is not an error. ``keep`` names input
     columns to carry along.
     """
+    return with_parsed_payload(counted_events(events, rules)).select("event_id", "user_id", *keep, *_event_metrics(rules))
+
+
+def _event_metrics(rules: ContestRules) -> list[Column]:
     doc = F.col("doc")
     items = json_array_or_empty(doc, rules.items_path)
-    return (
-        with_parsed_payload(counted_events(events, rules))
-        .select(
-            "event_id",
-            "user_id",
-            *keep,
-            _is_reward(rules).alias("is_reward"),
-            F.when(_is_reward(rules), event_points(doc, rules.amount_paths)).alias("points"),
-            F.when(_is_draw(rules), F.size(items)).alias("n_items"),
-            F.when(_is_draw(rules), count_matching_items(items, rules.item_field, rules.item_value)).alias("bonus"),
-        )
-    )
+    return [
+        _is_reward(rules).alias("is_reward"),
+        F.when(_is_reward(rules), event_points(doc, rules.amount_paths)).alias("points"),
+        F.when(_is_draw(rules), F.size(items)).alias("n_items"),
+        F.when(_is_draw(rules), count_matching_items(items, rules.item_field, rules.item_value)).alias("bonus"),
+    ]
 
 
 def route_event_types(events: DataFrame, rules: ContestRules) -> DataFrame:
@@ -169,6 +170,28 @@ def raw_scores(events: DataFrame, rules: ContestRules) -> DataFrame:
     return scores_from_sums(split_null_group(sums), rules)
 
 
+def raw_scores_of_series(events: DataFrame, series: dict[str, ContestRules]) -> dict[str, DataFrame]:
+    """The raw scores of several contests, each under its own rules, from one pass over the log.
+
+    An event gives one row for each contest that counts it. The sums by contest and
+    player are written to the checkpoint folder, from which every contest reads its own.
+    """
+
+    def counts(rules: ContestRules) -> Column:
+        time = F.col("created_at")
+        return (time >= F.lit(rules.start)) & (time < F.lit(rules.end)) & F.col("name").isin(list(rules.scoring_types))
+
+    counted = with_parsed_payload(events.where(reduce(or_, map(counts, series.values()))))
+    by_contest = F.array_compact(F.array(*(
+        F.when(counts(rules), F.struct(F.lit(name).alias("contest"), *_event_metrics(rules))) for name, rules in series.items()
+    )))
+    shared_dir(events.sparkSession)
+    sums = counted.select("user_id", F.inline(by_contest)).groupBy("contest", "user_id").agg(*metric_sums()).checkpoint()
+    return {
+        name: scores_from_sums(split_null_group(sums.where(F.col("contest") == name)), rules) for name, rules in series.items()
+    }
+
+
 def raw_scores_before_and_after(events: DataFrame, rules: ContestRules, received_before) -> tuple[DataFrame, DataFrame]:
     """Scores counting only rows received before a time, and scores over all rows.
 
@@ -183,15 +206,15 @@ def raw_scores_before_and_after(events: DataFrame, rules: ContestRules, received
     return scores_from_sums(sums, rules, "early_"), scores_from_sums(sums, rules)
 
 
-def explode_items(events: DataFrame, rules: ContestRules) -> DataFrame:
-    """One row per element of each counted draw's item array, positions from 1."""
+def explode_items(events: DataFrame, rules: ContestRules, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of each counted draw's item array, positions from 1, with the columns ``keep``."""
     draws = with_parsed_payload(filter_event_types(filter_time_window(events, rules), rules.draw_types))
     exploded = draws.select(
-        "event_id", "user_id",
+        "event_id", "user_id", *keep,
         F.posexplode(json_array_or_empty(F.col("doc"), rules.items_path)).alias("pos0", "item"),
     )
     return exploded.select(
-        "event_id", "user_id",
+        "event_id", "user_id", *keep,
         (F.col("pos0") + 1).cast("int").alias("pos"),
         json_item_int(F.col("item"), rules.item_field).alias(rules.item_field),
     )

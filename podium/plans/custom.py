@@ -9,9 +9,13 @@ parameter; ``sql_args`` binds them from a ``ContestRules``, so
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.eligibility import distinct_ids
+from podium.plans.contest import custom_scoring
 from podium.rules import ContestRules
+from podium.sources.tables import ContestTables
 
 SCORING_SQL = """
 SELECT user_id,
@@ -52,6 +56,38 @@ WHERE row.created_at < CAST(:created_before AS TIMESTAMP_NTZ)
   AND lower(left(user_id, :prefix_length)) <> :excluded_prefix
 """
 
+# The scoring query with every redelivered event counted once: copies differ only in
+# when they were received.
+SCORING_ONCE_SQL = SCORING_SQL.replace(
+    "{events}", "(SELECT DISTINCT event_id, user_id, created_at, name, payload, platform FROM {events})"
+)
+
+
+def report_from_queries(
+    t: ContestTables, rules: ContestRules, prizes: DataFrame, scoring: str = SCORING_SQL, eligibility: str = ELIGIBILITY_SQL
+) -> DataFrame:
+    """The payout report of a scoring and an eligibility query, both given as text.
+
+    Fails if either result lacks a column that the report needs. Nothing is published.
+    """
+    args = sql_args(rules)
+    scores = t.spark.sql(scoring, args=args, events=t.game_events)
+    eligible = t.spark.sql(eligibility, args=args, accounts=t.accounts)
+    return custom_scoring(scores, eligible, distinct_ids(t.banned_ids), prizes, rules)
+
+
+def prize_changes(now: DataFrame, trial: DataFrame) -> DataFrame:
+    """Players whose prize differs between two payout reports; one who is missing gets nothing there."""
+
+    def side(report: DataFrame, name: str) -> DataFrame:
+        return report.select("user_id", *(F.col(c).alias(f"{c}_{name}") for c in ("rank", "tokens", "usd")))
+
+    both = side(now, "now").join(side(trial, "trial"), "user_id", "full")
+    none = F.lit(0).cast("decimal(38,6)")
+    both = both.withColumns({c: F.coalesce(c, none) for c in ("tokens_now", "tokens_trial", "usd_now", "usd_trial")})
+    changed = both.where("tokens_now != tokens_trial OR usd_now != usd_trial")
+    return changed.select("user_id", "rank_now", "rank_trial", "tokens_now", "tokens_trial", "usd_now", "usd_trial")
+
 
 def sql_args(rules: ContestRules) -> dict:
     """Named parameters of the two queries, taken from ``rules``."""

@@ -32,7 +32,9 @@ from podium.functions.payload import (
 from podium.functions.text import age_label as age_label_expr
 from podium.functions.text import escape_html as escape_html_expr
 from podium.functions.text import utc_instant
-from podium.operators import audit, changes, eligibility, history, profiles, ranking, retention, risk, scoring
+from podium.operators import (
+    audit, changes, eligibility, fairness, history, lateness, lookalikes, profiles, ranking, retention, risk, scoring,
+)
 from podium.plans import contest, custom, incremental, payouts
 from podium.rules import DEFAULT_RULES, UTC, ContestRules
 from podium.session import configure, job_dir, new_run_dir, shared_dir
@@ -695,6 +697,15 @@ def run_contest(
     """
     version = pub.new_version()
     scores = scoring.raw_scores(t.game_events if events is None else events, rules)
+    board, counts = _write_contest(t, pub, version, rules, scores)
+    pub.commit(version, **counts)
+    return board
+
+
+def _write_contest(
+    t: ContestTables, pub: sinks.Publication, version: str, rules: ContestRules, scores: DataFrame
+) -> tuple[DataFrame, dict[str, int]]:
+    """Writes a version's raw scores and leaderboard; returns the leaderboard and the stage counts."""
     labels = eligibility.label_scores(scores, _eligible(t, rules), _banned(t))
     labelled = _materialize(labels, pub.folder(version, "_work/labels.parquet"))
     write_raw_export(labelled, pub.folder(version, "raw_scores"))
@@ -702,8 +713,7 @@ def run_contest(
     write_leaderboard_export(board, pub.folder(version, "leaderboard"))
     counts = {r["stage"]: r["row_count"] for r in contest_stage_counts(t, labelled, board, rules).collect()}
     log.info("contest run %s stage counts: %s", version, counts)
-    pub.commit(version, **counts)
-    return board
+    return board, counts
 
 
 def contest_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -712,13 +722,20 @@ def contest_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_series(t: ContestTables, folder: str, series: dict[str, ContestRules]) -> DataFrame:
-    """Publishes every contest in a place of its own below ``folder``, where a rerun replaces it."""
-    boards = [
-        run_contest(t, sinks.Publication(t.spark, f"{folder}/{name}"), rules).select(
-            F.lit(name).alias("contest"), *contest.LEADERBOARD_COLUMNS
-        )
-        for name, rules in series.items()
-    ]
+    """Publishes every contest in a place of its own below ``folder``, where a rerun replaces it.
+
+    The event log is read once for all of them, and none is published before all are written.
+    """
+    scores = scoring.raw_scores_of_series(t.game_events, series)
+    boards, written = [], []
+    for name, rules in series.items():
+        pub = sinks.Publication(t.spark, f"{folder}/{name}")
+        version = pub.new_version()
+        board, counts = _write_contest(t, pub, version, rules, scores[name])
+        boards.append(board.select(F.lit(name).alias("contest"), *contest.LEADERBOARD_COLUMNS))
+        written.append((pub, version, counts))
+    for pub, version, counts in written:
+        pub.commit(version, **counts)
     return reduce(DataFrame.unionByName, boards)
 
 
@@ -766,6 +783,26 @@ def score_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.score_change_points(_tables(spark, tables_dir).game_events, RULES)
 
 
+def draw_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether item draws were equally lucky on every platform and day."""
+    return fairness.draw_fairness(_tables(spark, tables_dir).game_events, RULES)
+
+
+def lateness_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many points of each day are still to arrive when the contest ends."""
+    return lateness.lateness_forecast(_tables(spark, tables_dir).game_events, RULES, AS_OF)
+
+
+def name_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose name is at most two edits from a prize winner's."""
+    t = _tables(spark, tables_dir)
+    named = F.col("username").isNotNull() & ~F.col("username").isin("", *RULES.placeholder_names)
+    names = eligibility.last_value_per_key(t.accounts).where(named)
+    paid = _report(t).where("tokens != 0 OR usd != 0").select("user_id")
+    winners = _materialize(names.join(paid, "user_id"), f"{new_run_dir(spark, 'name_lookalikes')}/winners")
+    return lookalikes.name_lookalikes(winners, names)
+
+
 def standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaderboard place and score that every eligible, unbanned player had at each log-in."""
     t = _tables(spark, tables_dir)
@@ -796,10 +833,15 @@ def late_event_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def custom_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaderboard and report steps run on SQL scoring and eligibility queries."""
     t = _tables(spark, tables_dir)
-    args = custom.sql_args(RULES)
-    scores = spark.sql(custom.SCORING_SQL, args=args, events=t.game_events)
-    eligible = spark.sql(custom.ELIGIBILITY_SQL, args=args, accounts=t.accounts)
-    return contest.custom_scoring(scores, eligible, _banned(t), _prizes(t), RULES)
+    return custom.report_from_queries(t, RULES, _prizes(t))
+
+
+def scoring_trial(
+    spark: SparkSession, tables_dir: str, scoring_query: str = custom.SCORING_ONCE_SQL, eligibility_query: str = custom.ELIGIBILITY_SQL
+) -> DataFrame:
+    """Whose prize would change if another scoring query had been used, by default one that counts redelivered events once."""
+    t = _tables(spark, tables_dir)
+    return custom.prize_changes(_report(t), custom.report_from_queries(t, RULES, _prizes(t), scoring_query, eligibility_query))
 
 
 # ---------------------------------------------------------------- audits

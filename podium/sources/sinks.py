@@ -98,7 +98,9 @@ class Publication:
         schema = "version string, committed_at double, facts string"
         try:
             return self.spark.read.schema(schema).json(self.log_path)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def latest(self) -> str | None:
