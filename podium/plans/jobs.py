@@ -747,6 +747,15 @@ def event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.day_report(archive.filed_events(filed))
 
 
+def archived_contest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brings the archive of filed days up to date and runs the contest on the days of its window alone."""
+    t = _tables(spark, tables_dir)
+    filed = sinks.Publication(spark, job_dir(spark, "event_archive", tables_dir))
+    archive.file_events(filed, t.game_events)
+    published = sinks.Publication(spark, job_dir(spark, "archived_contest", tables_dir))
+    return run_contest(t, published, RULES, archive.filed_events(filed, RULES))
+
+
 def score_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event by event, how each prize winner's score came about."""
     t = _tables(spark, tables_dir)

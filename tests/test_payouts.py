@@ -143,3 +143,9 @@ def test_current_accounts_follow_a_shrunken_export(spark, scratch):
     for ids in ("123", "12"):
         b.accounts(spark, [(u, u, b.OLD, early) for u in ids]).write.mode("overwrite").parquet(f"{folder}/accounts.parquet")
         assert sorted(r["user_id"] for r in jobs.current_accounts(spark, folder).collect()) == list(ids)
+
+
+def test_contest_on_filed_days_equals_the_log(spark, sf_small):
+    t = ContestTables(spark, sf_small)
+    board = contest.contest_leaderboard(t.game_events, t.accounts, t.banned_ids, DEFAULT_RULES)
+    assert rows_of(jobs.archived_contest(spark, sf_small)) == rows_of(board)
