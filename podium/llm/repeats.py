@@ -1,10 +1,11 @@
-"""Removes passages that repeat anywhere in a corpus, by sorting what stands around shared anchors.
-
-Sorting every suffix of a corpus is out of reach, and needless: two places can only
-share a long string if they share an anchor, a short string picked by its content.
-The bytes around anchors that occur twice or more are brought together and radix-sorted
-from the last column to the first. Neighbours with a common prefix of full length are
-repeats. Around very frequent anchors, equal strings are counted instead.
+"""Removes passages that repeat anywhere in a corpus, by counting only the strings that may repeat.
+
+Every string of full length is filed under its anchor, the part of it with the least
+hash. Neighbouring strings mostly have the same anchor and form a stretch. An anchor
+that occurs once rules out its whole stretch; equal stretches repeat as a whole. Only
+where an anchor's stretches differ are their strings counted one by one. All counts are
+summed in every task before the shuffle, so no task holds the places of a passage, and
+the work for a place is the same however often it repeats.
 """
 
 from __future__ import annotations
@@ -14,232 +15,170 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.common import read_table, stored
 
 LENGTH = 200
-ANCHOR = 64
-# Every string of LENGTH bytes holds this many anchor positions, one of which is picked.
+ANCHOR = 128
+# The anchor positions in a string of LENGTH bytes, one of which is picked.
 SPAN = LENGTH - ANCHOR + 1
-# The bytes that strings around an anchor can reach on either side.
-REACH = LENGTH - ANCHOR
-WIDTH = ANCHOR + 2 * REACH
-CHUNK_BYTES = 1_000_000
-# Suffixes that are merged at a time.
-MERGED = 40_000
-# The places of an anchor with more than this are never gathered; their strings are counted.
-OFTEN = 5_000
+# Long texts are read in sections that begin this many bytes apart.
+SECTION = 500_000
+# Low bits that hold a position within the sections read at once, at most 2 * SECTION + LENGTH.
+POSITION = np.uint64(2**20 - 1)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-WHOLE = 2**31 - 1
-
 
-def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The least or greatest of every ``width`` neighbouring values."""
-    size = 1
-    while 2 * size <= width:
-        values, size = pick(values[:-size], values[size:]), 2 * size
-    return pick(values[:len(values) - (width - size)], values[width - size:])
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left ^ (left >> np.uint64(29))) * FACTOR + right
 
-def anchors(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Positions and hashes of each text's anchors.
 
-    An anchor's hash is the least of some window of SPAN neighbours, so every string
-    of LENGTH bytes has one and equal strings have the same ones.
-    """
-    raw = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.cumsum([len(t) for t in texts])
-    if len(raw) < LENGTH:
-        return [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(texts)
-    # A string's hash by doubling: two halves make the hash of the whole.
+def string_hashes(raw: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every string of ``length`` bytes, by joining those of its halves."""
     hashes, size = (raw.astype(np.uint64) + np.uint64(1)) * FACTOR, 1
-    while size < ANCHOR:
-        left, right = hashes[:-size], hashes[size:]
-        hashes = (left ^ (left >> np.uint64(29))) * FACTOR + right
-        size *= 2
-    hashes = (hashes ^ (hashes >> np.uint64(32))) | np.uint64(1)
-    least = _extreme(hashes, SPAN, np.minimum)
-    end = np.repeat(ends, np.diff(ends, prepend=0))
-    least[end[:len(least)] - np.arange(len(least)) < LENGTH] = 0  # windows that cross into the next text
-    edge = np.zeros(SPAN - 1, np.uint64)
-    picked = np.flatnonzero(_extreme(np.concatenate([edge, least, edge]), SPAN, np.maximum) == hashes)
-    cuts = np.searchsorted(picked, ends)
-    starts = np.concatenate([[0], ends[:-1]])
-    return [(p - s, hashes[p].view(np.int64)) for p, s in zip(np.split(picked, cuts[:-1]), starts, strict=True)]
-
-
-def merge_suffixes(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last column where a row's string of LENGTH bytes is also in another row.
-
-    ``around`` has a row of WIDTH bytes for each place, the anchor in the middle; bytes
-    beyond a text are over 0xF7. Rows without a repeat get a first column of WIDTH.
-    """
-    n = len(around)
-    first, last, order = np.full(n, WIDTH), np.full(n, -1), np.arange(n)
-    columns, wide = np.ascontiguousarray(around.T), around.view(np.uint64)
-    inside = around <= 0xF7
-    low, high = inside.argmax(axis=1), WIDTH - inside[:, ::-1].argmax(axis=1)
-    for column in range(WIDTH - 1, -1, -1):
-        order = order[np.argsort(columns[column][order], kind="stable")]
-        if column > REACH:
-            continue
-        a, b = order[:-1], order[1:]
-        start, stop = -(-column // 8), (column + LENGTH) // 8
-        # The last whole word decides most pairs; only the rest are compared in full.
-        pair = np.flatnonzero(wide[a, stop - 1] == wide[b, stop - 1])
-        a, b = a[pair], b[pair]
-        same = (wide[a, start:stop] == wide[b, start:stop]).all(axis=1)
-        a, b = a[same], b[same]
-        for edge in (*range(column, 8 * start), *range(8 * stop, column + LENGTH)):
-            same = columns[edge][a] == columns[edge][b]
-            a, b = a[same], b[same]
-        rows = np.concatenate([a, b])
-        rows = rows[(low[rows] <= column) & (high[rows] >= column + LENGTH)]
-        first[rows] = column
-        last[rows] = np.maximum(last[rows], column)
-    return first, last
-
-
-def _found_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for keys, texts in _chunks(batches):
-        found = anchors(texts)
-        offsets = np.cumsum([0, *(len(at) for at, _ in found)]).astype(np.int32)
-        columns = [np.concatenate([x[k] for x in found]).astype(kind) for k, kind in ((0, np.int32), (1, np.int64))]
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns]
-        yield pa.RecordBatch.from_arrays([keys, *lists], ["key", "at", "anchor"])
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """The keys and texts of each batch, about CHUNK_BYTES at a time."""
+    while 2 * size <= length:
+        hashes, size = _joined(hashes[:-size], hashes[size:]), 2 * size
+    if size < length:
+        hashes = _joined(hashes[:size - length], hashes[length - size:])
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
+    size = 1
+    while 2 * size <= width:
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
+    return np.minimum(values[:len(values) - (width - size)], values[width - size:])
+
+
+def _inside(lengths: np.ndarray) -> np.ndarray:
+    """Whether the string that starts at each byte of joined texts ends in the same text."""
+    ends = np.repeat(np.cumsum(lengths), lengths)
+    return (ends - np.arange(len(ends)) >= LENGTH)[:len(ends) - LENGTH + 1]
+
+
+def stretches(raw: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First string, number of strings, anchor hash and hash of each stretch of joined texts."""
+    anchors, strings, inside = string_hashes(raw, ANCHOR), string_hashes(raw, LENGTH), _inside(lengths)
+    # The leftmost of equal anchors is picked, so equal strings have theirs at the same place.
+    places = (anchors & ~POSITION) | np.arange(len(anchors), dtype=np.uint64)
+    at = (_least(places, SPAN) & POSITION).astype(np.int64)
+    change = (at[1:] != at[:-1]) | (inside[1:] != inside[:-1])
+    first = np.flatnonzero(inside & np.concatenate([[True], change]))
+    last = np.flatnonzero(inside & np.concatenate([change, [True]]))
+    size = last - first + 1
+    return first, size, anchors[at[first]], _joined(strings[first], strings[last]) + size.astype(np.uint64)
+
+
+def _found_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(sections: list[tuple[bytes, int, bytes]]) -> pa.RecordBatch:
+        keys, offsets, pieces = zip(*sections, strict=True)
+        lengths = np.array([len(p) for p in pieces])
+        ends = np.cumsum(lengths)
+        first, size, anchor, stretch = stretches(np.frombuffer(b"".join(pieces), np.uint8), lengths)
+        row = np.searchsorted(ends, first, "right")
+        start = first - (ends - lengths)[row] + np.array(offsets)[row]
+        columns = [start.astype(np.int32), size.astype(np.int32), anchor.view(np.int64), stretch.view(np.int64)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.binary()).take(pa.array(row)), *map(pa.array, columns)], ["key", "start", "size", "anchor", "stretch"]
+        )
+
+    sections, held = [], 0
     for batch in batches:
-        start, size, texts = 0, 0, []
-        for row, text in enumerate(batch.column("text")):
-            texts.append((text.as_py() or "").encode())
-            size += len(texts[-1])
-            if size >= CHUNK_BYTES or row == batch.num_rows - 1:
-                yield batch.column("key").slice(start, len(texts)), texts
-                start, size, texts = row + 1, 0, []
-
-
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each anchor of each text; copies that follow each other count once."""
-    before = None
+        for key, text in zip(batch.column("key"), batch.column("text"), strict=True):
+            raw = text.as_py().encode()
+            for start in range(0, len(raw) - LENGTH + 1, SECTION):
+                sections.append((key.as_py(), start, raw[start:start + SECTION + LENGTH - 1]))
+                held += len(sections[-1][2])
+                if held >= SECTION:
+                    yield found(sections)
+                    sections, held = [], 0
+    if sections:
+        yield found(sections)
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of all strings in the wanted stretches of each text."""
+
+    def hashed(wanted: list[dict], pieces: list[bytes]) -> pa.RecordBatch:
+        raw, lengths = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
+        strings = string_hashes(raw, LENGTH)[_inside(lengths)].view(np.int64)
+        offsets = np.cumsum([0, *(lengths - LENGTH + 1)]).astype(np.int32)
+        columns = [pa.array([w[c] for w in wanted], pa.int64()) for c in ("anchor", "stretch", "n")]
+        return pa.RecordBatch.from_arrays(
+            [*columns, pa.ListArray.from_arrays(offsets, pa.array(strings))], ["anchor", "stretch", "n", "strings"]
+        )
+
+    before, wanted, pieces, held = None, [], [], 0
     for batch in batches:
-        keys, groups, spots, rows = [], [], [], []
         for key, text, places in zip(*(batch.column(c) for c in ("key", "text", "places")), strict=True):
+            # Copies of a text follow each other. Their stretches repeat anyway, so one copy is enough.
             if (key := key.as_py()) == before:
                 continue
-            before, padded = key, b"\xfe" * REACH + text.as_py().encode() + b"\xff" * REACH
+            before, raw = key, text.as_py().encode()
             for place in places.as_py():
-                keys.append(key)
-                groups.append(place["anchor"])
-                spots.append(place["at"])
-                rows.append(padded[place["at"]:place["at"] + WIDTH])
-        columns = [pa.array(groups, pa.int64()), pa.array(keys, pa.binary()), pa.array(spots, pa.int32()), pa.array(rows, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["group", "key", "at", "around"])
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digests of all strings of LENGTH bytes around an anchor, by their first column.
-
-    The column is part of the digest: a string that holds its anchor twice is there
-    for two places, and must not match itself.
-    """
-    digest = xxhash.xxh3_128_digest
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            rows, columns, digests = [], [], []
-            for row, around in enumerate(part.column("around").to_pylist()):
-                low, high = WIDTH - len(around.lstrip(b"\xfe")), len(around.rstrip(b"\xff"))
-                inside = range(low, min(REACH, high - LENGTH) + 1)
-                rows.extend([row] * len(inside))
-                columns.extend(inside)
-                digests.extend(digest(around[c:c + LENGTH], c) for c in inside)
-            taken = [part.column(c).take(pa.array(rows, pa.int64())) for c in ("same", "n")]
-            yield pa.RecordBatch.from_arrays([*taken, pa.array(columns, pa.int32()), pa.array(digests, pa.binary())], ["same", "n", "column", "digest"])
-
-
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated ranges of the texts, from places sorted by group."""
-
-    def ranges(table: pa.Table) -> pa.RecordBatch:
-        # Copies of a text can bring a place twice.
-        table = table.group_by(["key", "at"]).aggregate([("around", "min")])
-        around = np.frombuffer(b"".join(table.column("around_min").to_pylist()), np.uint8).reshape(-1, WIDTH)
-        first, last = merge_suffixes(around)
-        hit = np.flatnonzero(last >= 0)
-        start = table.column("at").to_numpy()[hit] - REACH
-        columns = [table.column("key").combine_chunks().take(pa.array(hit)), pa.array((start + first[hit]).astype(np.int32)), pa.array((start + last[hit] + LENGTH).astype(np.int32))]
-        return pa.RecordBatch.from_arrays(columns, ["key", "start", "end"])
-
-    held = None
-    for batch in batches:
-        new = pa.Table.from_batches([batch])
-        held = new if held is None else pa.concat_tables([held, new])
-        if held.num_rows >= MERGED:
-            groups = held.column("group").to_numpy()
-            cut = int(np.flatnonzero(groups == groups[-1])[0])  # the last group may go on
-            if cut:
-                yield ranges(held.slice(0, cut))
-                held = held.slice(cut)
-    if held is not None and held.num_rows:
-        yield ranges(held)
+                wanted.append(place)
+                pieces.append(raw[place["start"]:place["start"] + place["size"] + LENGTH - 1])
+                held += len(pieces[-1])
+                if held >= SECTION:
+                    yield hashed(wanted, pieces)
+                    wanted, pieces, held = [], [], 0
+    if wanted:
+        yield hashed(wanted, pieces)
 
 
 def _key() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
-def _around(texts: DataFrame, places: DataFrame) -> DataFrame:
-    spots = places.groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
-    return texts.join(spots, F.col("key") == F.col("of")).select("key", "text", "places").mapInArrow(
-        _surroundings, "group long, key binary, at int, around binary"
-    )
-
-
-def _counted_ranges(around: DataFrame) -> DataFrame:
-    """Repeated ranges around frequent anchors, found without gathering an anchor's places.
-
-    Equal surroundings are counted as one first, then equal strings within them. Both
-    are summed in every task before the shuffle, however many texts share a passage.
-    """
-    around = stored(around.withColumn("same", F.unhex(F.md5("around"))), "surroundings")
-    strings = around.groupBy("same", "around").agg(F.count("*").alias("n")).mapInArrow(
-        _strings, "same binary, n long, column int, digest binary"
+def _partly_repeated(texts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Repeated ranges in stretches that occur once, but whose anchor has others."""
+    mixed = kinds.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"))
+    mixed = stored(mixed.filter("kinds > 1 AND fewest = 1").select("of"), "mixed-anchors")
+    wanted = kinds.join(mixed, F.col("anchor") == F.col("of"), "left_semi").groupBy(F.col("place.key").alias("of")).agg(
+        F.collect_list(F.struct("place.start", "place.size", "anchor", "stretch", "n")).alias("places")
     )
-    often = strings.groupBy(F.col("digest").alias("repeated")).agg(F.sum("n").alias("times")).filter("times > 1")
-    often = stored(often.select("repeated"), "repeated-strings")
-    found = strings.join(often, F.col("digest") == F.col("repeated")).groupBy(F.col("same").alias("of")).agg(
-        F.min("column").alias("first"), F.max("column").alias("last")
+    strings = texts.join(wanted, F.col("key") == F.col("of")).select("key", "text", "places").mapInArrow(
+        _strings, "anchor long, stretch long, n long, strings array<long>"
     )
-    start = F.col("at") - REACH
-    return around.join(stored(found, "repeated-surroundings"), F.col("same") == F.col("of")).select(
-        "key", (start + F.col("first")).alias("start"), (start + F.col("last") + LENGTH).alias("end")
+    strings = stored(strings, "strings")
+    repeated = strings.select(F.col("anchor").alias("of"), "n", F.explode("strings").alias("repeated")).groupBy(
+        "of", "repeated"
+    ).agg(F.sum("n").alias("times")).filter("times > 1").select("of", "repeated")
+    found = strings.filter("n = 1").select("anchor", "stretch", F.posexplode("strings").alias("at", "string")).join(
+        stored(repeated, "repeated-strings"), (F.col("anchor") == F.col("of")) & (F.col("string") == F.col("repeated")), "left_semi"
+    ).groupBy("anchor", "stretch").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    # A stretch has fewer than LENGTH strings, so what lies between two of them is covered too.
+    start = F.col("place.start")
+    return stored(found, "partly-repeated").join(kinds.filter("n = 1"), ["anchor", "stretch"]).select(
+        "place.key", (start + F.col("first")).alias("start"), (start + F.col("last") + LENGTH).alias("end")
     )
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``key`` (digest of a text) and ``ranges`` of its bytes that lie in repeated strings."""
+    """``key`` (digest of a text) and ``ranges`` of its bytes that lie in repeated strings.
+
+    Strings are compared by two 64-bit hashes, their anchor's and their own.
+    """
     texts = docs.select(_key().alias("key"), "text").filter(F.octet_length("text") >= LENGTH)
-    found = stored(texts.mapInArrow(_found_anchors, "key binary, at array<int>, anchor array<long>"), "anchors")
-    copies = found.groupBy("key").agg(F.count("*").alias("n"), F.first(F.arrays_zip("at", "anchor")).alias("found"))
-    copies = stored(copies, "texts")
-    places = copies.select("key", F.inline("found")).select("key", "at", "anchor")
+    # Found twice rather than stored: there is a stretch for about every 40 bytes.
+    places = texts.mapInArrow(_found_stretches, "key binary, start int, size int, anchor long, stretch long")
     shared = places.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("places")).filter("places > 1")
-    # Written first, so that the join shuffles both sides itself and can split a frequent anchor.
-    shared = stored(shared, "shared-anchors")
-    at_anchors = lambda some: _around(texts, places.join(shared.filter(some), F.col("anchor") == F.col("of")).select("key", "at", "anchor"))
-    ranges = at_anchors(F.col("places") <= OFTEN).repartition("group").sortWithinPartitions("group").mapInArrow(
-        _merged, "key binary, start int, end int"
+    shared = stored(shared.select("of"), "shared-anchors")
+    places = stored(places.join(shared, F.col("anchor") == F.col("of"), "left_semi"), "shared-stretches")
+    kinds = places.groupBy("anchor", "stretch").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "start", "size")).alias("place")
+    )
+    kinds = stored(kinds, "kinds-of-stretches")
+    whole = places.join(kinds.filter("n > 1"), ["anchor", "stretch"], "left_semi").select(
+        "key", "start", (F.col("start") + F.col("size") + (LENGTH - 1)).alias("end")
     )
-    if not shared.filter(F.col("places") > OFTEN).isEmpty():
-        ranges = ranges.union(_counted_ranges(at_anchors(F.col("places") > OFTEN)))
-    whole = copies.filter("n > 1").select("key", F.lit(0).alias("start"), F.lit(WHOLE).alias("end"))
-    ranges = ranges.union(whole).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    # Strings that start less than LENGTH apart leave no gap, so many ranges become one.
+    ranges = whole.union(_partly_repeated(texts, kinds)).groupBy("key", F.expr(f"start div {LENGTH}").alias("part")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    ).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return stored(ranges, "repeated-ranges")
 
 

@@ -136,10 +136,9 @@ def test_near_pairs_find_every_pair(spark):
     assert found == close
 
 
-@pytest.mark.parametrize("often", [5_000, 0])
-def test_repeats_match_brute_force(docs, plain, monkeypatch, often):
-    monkeypatch.setattr(repeats, "OFTEN", often)
-    raws = [(i, t.encode()) for i, t in plain]
+def expected_repeats(rows):
+    """What is left of each text, by counting every string of 200 bytes."""
+    raws = [(i, t.encode()) for i, t in rows]
     counts = Counter(raw[s:s + 200] for _, raw in raws for s in range(len(raw) - 199))
     expected = []
     for doc, raw in raws:
@@ -150,25 +149,30 @@ def test_repeats_match_brute_force(docs, plain, monkeypatch, often):
         runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         left = np.frombuffer(raw, np.uint8)[~gone].tobytes()
         expected.append((doc, len(raw), int(gone.sum()), runs, hashlib.sha256(left).hexdigest()))
-    assert bag(repeats.repeat_report(docs).collect()) == bag(expected)
+    return bag(expected)
+
+
+@pytest.mark.parametrize("section", [500_000, 333])
+def test_repeats_match_brute_force(docs, plain, monkeypatch, section):
+    monkeypatch.setattr(repeats, "SECTION", section)
+    assert bag(repeats.repeat_report(docs).collect()) == expected_repeats(plain)
     assert repeats.remove_repeats(docs).columns == docs.columns
 
 
-def test_shared_passage_is_not_gathered(spark, monkeypatch):
+def test_passages_shared_in_part_match_brute_force(spark):
     passage = prose(50, 200)
-    rows = [(i, f"{prose(1000 + i, 60)} {passage} {prose(2000 + i, 60)}") for i in range(300)]
+    rows = [(i, f"{prose(1000 + i, 60)} {passage[i % 90:len(passage) - i % 70]} {prose(2000 + i, 60)}") for i in range(150)]
+    # Exactly 200 shared bytes, one byte fewer, a text that repeats itself, and periods that differ in one byte.
+    edge, period = prose(51, 80)[:200], "ab" * 200
+    rows += [(200, "1" + edge + "2"), (201, "3" + edge + "4"), (202, "5" + prose(52, 80)[:199] + "6"), (203, "7" + prose(52, 80)[:199] + "8")]
+    rows += [(204, prose(53, 50) + prose(53, 50)), (205, period + "c" + period), (206, "é" * 150 + period[:150])]
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    expected = bag(repeats.repeat_report(frame).collect())
-    assert min(r[2] for r in expected) >= len(passage.encode())
-    merge = repeats.merge_suffixes
+    assert bag(repeats.repeat_report(frame).collect()) == expected_repeats(rows)
 
-    def merge_few(around):
-        assert len(around) <= 100, "places of a frequent passage were gathered"
-        return merge(around)
 
-    monkeypatch.setattr(repeats, "OFTEN", 50)
-    monkeypatch.setattr(repeats, "merge_suffixes", merge_few)
-    assert bag(repeats.repeat_report(frame).collect()) == expected
+def test_long_run_of_one_character(spark):
+    frame = spark.createDataFrame([(1, "x" * 2_000_000), (2, "y" * 199)], "doc_id long, text string")
+    assert [r[1:4] for r in repeats.repeat_report(frame).orderBy("doc_id").collect()] == [(2_000_000, 2_000_000, 1), (199, 0, 0)]
 
 
 def test_packing_round_trip(docs, plain):
