@@ -43,11 +43,11 @@ def perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system",), tur
 
     A conversation comes in parts of consecutive turns (``part`` is the turn number
     divided by ``turns_per_part``), so that one of any length is never gathered in one
-    task. A part is rendered for those who speak in it; others have nothing to learn
-    there, and many speakers would multiply a long dialogue. Exact
-    repeats of a turn count once; turns that share a number are ordered by speaker
-    and text; turns without a number are all kept
-    and form the last parts, of about as many turns each; a null text is empty.
+    task. Every participant gets all parts, also those in which they are silent, so the
+    output has as many messages as turns times participants. Exact repeats of a turn
+    count once; turns that share a number are ordered by speaker and text; turns without
+    a number are all kept and form the last parts, of about as many turns each; a null
+    text is empty.
     """
     rows = turns.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").alias("speaker"),
@@ -63,9 +63,10 @@ def perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system",), tur
     openings = parts.filter(F.col("part") < UNNUMBERED).groupBy(F.col("conv_id").alias("opened")).agg(
         F.min(F.struct("part", opening.alias("said"))).alias("opening")
     )
-    spoke = F.filter(F.array_distinct(F.col("said")["speaker"]), lambda x: x.isNotNull() & ~x.isin(*narrators))
-    seen = parts.select("*", F.explode(spoke).alias("participant"))
-    seen = seen.join(openings, F.col("conv_id").eqNullSafe(F.col("opened")), "left")
+    speakers = rows.filter(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*narrators))
+    speakers = speakers.select(F.col("conv_id").alias("of"), F.col("speaker").alias("participant")).distinct()
+    speakers = speakers.join(openings, F.col("of").eqNullSafe(F.col("opened")), "left")
+    seen = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
 
     def as_seen(x: Column) -> Column:
         own = F.coalesce(x["speaker"] == F.col("participant"), F.lit(False))

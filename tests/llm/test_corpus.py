@@ -328,12 +328,21 @@ def test_parts_are_rendered_for_those_who_speak_in_them(spark):
     expected = Counter()
     for start in range(0, 100, 10):
         part = turns[start:start + 10]
-        for me in {t[2] for t in part}:
+        for me in {t[2] for t in turns}:
             expected[me, start // 10, tuple((("assistant", None) if t[2] == me else ("user", t[2])) + (t[3],) for t in part)] += 1
     found = chat.perspectives(frame, turns_per_part=10).collect()
     assert Counter((r["participant"], r["part"], tuple((m["role"], m["name"], m["content"]) for m in r["messages"])) for r in found) == expected
 
 
+def test_silent_participants_see_the_whole_dialogue(spark):
+    # Made-up chat turns: cat speaks once, in the first part, and dan only in a turn without a number.
+    turns = [(1, 0, "cat", "t0"), *((1, i, ("ann", "bob")[i % 2], f"t{i}") for i in range(1, 200)), (1, None, "dan", "Bye")]
+    got = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    for me in ("ann", "bob", "cat", "dan"):
+        seen = [m for r in sorted(got, key=lambda r: r["part"]) if r["participant"] == me for m in r["messages"]]
+        assert [(m["content"], m["train"]) for m in seen] == [(t[3], t[2] == me) for t in turns]
+
+
 def test_turns_without_a_number_are_kept_in_parts(spark):
     # Made-up chat turns.
     turns = [*((1, None, "ann", f"t{i}") for i in range(1000)), *[(1, None, "ann", "Yes")] * 1000]
