@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,8 @@ GROUP = 512
 DOCUMENTS = 100
 # Distinct words whose token ids one Python worker remembers.
 REMEMBERED = 700_000
+# Marks that the tokenizer parts from letters before them; apostrophes may belong to a word.
+MARKS = string.punctuation.replace("'", "")
 
 
 class Piece(NamedTuple):
@@ -38,8 +41,10 @@ class Piece(NamedTuple):
     crc: int
 
 
-def difference(lengths: list[int], windows: int) -> np.ndarray:
-    """Karmarkar-Karp multiway differencing: the window of each length.
+def difference(lengths: list[int], windows: int, capacity: int) -> tuple[np.ndarray | None, int]:
+    """Karmarkar-Karp multiway differencing: the window of each length, and the fullest one's sum.
+
+    If that sum is above ``capacity``, the windows are not worked out.
 
     Every length starts as a partition of its own with one filled window. The two
     partitions with the largest imbalance are merged, the fullest windows of one
@@ -60,6 +65,10 @@ def difference(lengths: list[int], windows: int) -> np.ndarray:
         merged -= merged[-1]
         merges.append((a, b, order))
         heapq.heappush(heap, (-int(merged[0]), len(lengths) + len(merges) - 1, merged))
+    above = heap[0][2]
+    most = int(above[0]) + (sum(lengths) - int(above.sum())) // windows
+    if most > capacity:
+        return None, most
     # Back from the last merge to the single lengths: where each partition's windows went.
     places = {heap[0][1]: np.arange(windows)}
     found = np.zeros(len(lengths), np.int64)
@@ -72,16 +81,15 @@ def difference(lengths: list[int], windows: int) -> np.ndarray:
                 found[child] = at[0]
             else:
                 places[child] = at
-    return found
+    return found, most
 
 
 def level(lengths: list[int], capacity: int) -> tuple[np.ndarray, int]:
     """Windows for all lengths: as few as hold them when their sums are near-equal."""
     windows = -(-sum(lengths) // capacity)
     while True:
-        found = difference(lengths, windows)
-        most = int(np.bincount(found, lengths, windows).max())
-        if most <= capacity:
+        found, most = difference(lengths, windows, capacity)
+        if found is not None:
             return found, windows
         windows += max(1, (most - capacity) * windows // (2 * capacity))
 
@@ -90,9 +98,10 @@ class WordIds:
     """Token ids of texts as little-endian 32-bit integers, by way of distinct words.
 
     The tokenizer lower-cases and never joins text across a space, a newline, or a
-    letter and a punctuation mark. So texts are split there, and each distinct piece
-    is encoded once. Texts that may spell a special token are encoded whole, since such
-    tokens are matched before anything is lower-cased.
+    letter and a punctuation mark. So texts are split at spaces and newlines, and each
+    distinct word is encoded once, apart from the marks at its end. Texts that may spell
+    a special token are encoded whole, since such tokens are matched before anything is
+    lower-cased.
     """
 
     def __init__(self, tokenizer: str):
@@ -101,39 +110,53 @@ class WordIds:
 
         self.tokenizer, self.bytes = Tokenizer.from_str(tokenizer), ByteLevel(add_prefix_space=False, use_regex=False)
         self.model, self.words = self.tokenizer.model, {"": b""}
-        self.marks = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
-
-    def split(self, text: str) -> list[str]:
-        # The tokenizer lower-cases each character alone, without a form for word ends.
-        plain = text.replace("\u03a3", "\u03c3").lower()
-        return self.marks.sub(r" \1", plain).replace("\n", " ").split(" ")
 
     def learn(self, new: list[str]) -> None:
         """Encodes new words: plain letters by the model alone, others by the whole tokenizer."""
-        tokenize, other = self.model.tokenize, []
+        words, marked, letters, other = self.words, [], {}, set()
         for word in new:
-            if word.isascii() and word.isalpha():
-                self.words[word] = array("I", [t.id for t in tokenize(word)]).tobytes()
-            elif word.isalpha() and is_normalized("NFC", word):
-                letters = self.bytes.pre_tokenize_str(word)[0][0]
-                self.words[word] = array("I", [t.id for t in tokenize(letters)]).tobytes()
+            plain = word.rstrip(MARKS)
+            if plain != word and plain.isalpha():
+                end = word[len(plain):]
+                marked.append((word, plain, end))
+                if end not in words:
+                    other.add(end)
+                if plain in words:
+                    continue
+                word = plain
+            if word.isalpha() and is_normalized("NFC", word):
+                letters[word] = None
             else:
-                other.append(word)
+                other.add(word)
+        if letters:
+            # All words as the model sees their bytes; a space becomes another letter.
+            seen, space = (self.bytes.pre_tokenize_str(t)[0][0] for t in (" ".join(letters), " "))
+            tokenize = self.model.tokenize
+            for word, text in zip(letters, seen.split(space), strict=True):
+                words[word] = array("I", [t.id for t in tokenize(text)]).tobytes()
+        other = list(other)
         encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        self.words.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, encoded, strict=True))
+        words.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, encoded, strict=True))
+        words.update((word, words[plain] + words[end]) for word, plain, end in marked)
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        whole = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if "<|" in t}
-        split = [[] if i in whole else self.split(text) for i, text in enumerate(texts)]
-        distinct = set().union(*split)
-        new = [w for w in distinct if w not in self.words]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        # The tokenizer lower-cases each character alone, without a form for word ends.
+        plain = ["" if "<|" in t else t.replace("\u03a3", "\u03c3").lower().replace("\n", " ") for t in texts]
+        split = pc.split_pattern(pa.array(plain, pa.large_string()), " ")
+        found = split.flatten().dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.words.get, distinct))
+        new = [w for w, known in zip(distinct, ids) if known is None]
         if len(self.words) + len(new) > REMEMBERED:
-            self.words, new = {"": b""}, [w for w in distinct if w]
+            self.words = {"": b""}
         self.learn(new)
-        return (
-            array("I", whole[i]).tobytes() if i in whole else b"".join(map(self.words.__getitem__, words))
-            for i, words in enumerate(split)
-        )
+        ids = [self.words[w] if known is None else known for w, known in zip(distinct, ids)]
+        ids = pa.array(ids, pa.large_binary()).take(found.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
+        return [
+            array("I", self.tokenizer.encode(t, add_special_tokens=False).ids).tobytes() if "<|" in t else raw
+            for t, raw in zip(texts, joined, strict=True)
+        ]
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> DataFrame:

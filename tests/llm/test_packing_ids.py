@@ -16,3 +16,17 @@ def test_ids_equal_the_whole_tokenizer():
     expected = [array("I", ids.tokenizer.encode(t, add_special_tokens=False).ids).tobytes() for t in TEXTS]
     assert list(ids.encode(TEXTS)) == expected
     assert list(ids.encode(TEXTS)) == expected  # words known by now
+
+
+def test_marks_after_a_word_are_encoded_apart():
+    ids, encoded = WordIds(read_tokenizer()), []
+    whole = ids.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, words, **options):
+            encoded.extend(words)
+            return whole.encode_batch_fast(words, **options)
+
+    ids.tokenizer, text = Recorder(), "été*** Été; été, été!? été"
+    assert list(ids.encode([text])) == [array("I", whole.encode(text, add_special_tokens=False).ids).tobytes()]
+    assert sorted(encoded) == ["!?", "***", ",", ";"]
